@@ -36,12 +36,13 @@ def _data_value(data: Column) -> tuple[Column, Column]:
     return present, F.coalesce(from_number, from_text)
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
+def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct ``seq``: its routing branch, reject reason and normalised fields.
 
     Columns: seq, received_at, arrival (received_at in whole seconds), msg_type, branch, reason,
     sensor_id, gateway_id, gateway_name, value, gathered_at, message, devices (array of variant,
-    identifications only).
+    identifications only). ``dedupe=False`` skips collapsing landing copies, for streams that
+    collapse them against stored state instead.
     """
     text = J.decode_utf8(F.col("payload"))
     parsed = raw.select("seq", "received_at", text.alias("_text")).select(
@@ -99,7 +100,7 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     )
     # Rows sharing a seq are identical copies; keep one. Partial aggregation drops copies that
     # share a partition before the shuffle.
-    return out.dropDuplicates(["seq"])
+    return out.dropDuplicates(["seq"]) if dedupe else out
 
 
 def route_messages(decoded: DataFrame) -> DataFrame:
@@ -126,13 +127,18 @@ def readings(decoded: DataFrame) -> DataFrame:
     )
 
 
-def gateway_logs(decoded: DataFrame) -> DataFrame:
-    """Valid log messages; ``created_at`` is the device time of the log."""
+def gateway_logs(decoded: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """Valid log messages; ``created_at`` is the device time of the log.
+
+    ``with_arrival`` keeps the arrival second too, which partitions the stored logs.
+    """
+    extra = ["arrival"] if with_arrival else []
     return valid(decoded).filter(F.col("branch") == "log").select(
         F.col("seq").alias("id"),
         "gateway_id",
         "message",
         F.col("gathered_at").alias("created_at"),
+        *extra,
     )
 
 
