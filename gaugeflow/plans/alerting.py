@@ -114,3 +114,157 @@ def ingest_then_alert(spark: SparkSession, root: str) -> DataFrame:
     tick = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     out = jobs.alert_tick(store, ru, la, su, store.read_fact("readings"), C.contract_sensors(store.read_dim("sensors")), tick)
     return out.select("rule_id", "code", "message")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), stating the results of the queries above over the tables by name.
+# ---------------------------------------------------------------------------------------------
+
+_NUM = r"""CASE WHEN regexp_full_match(regexp_replace({v}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'),
+             '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND isfinite(TRY_CAST(regexp_replace({v}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS DOUBLE))
+        THEN TRY_CAST(regexp_replace({v}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS DOUBLE) END"""
+
+TYPED_READINGS_SQL = """
+SELECT r.id, r.sensor_id, s.type_id, s.name AS sensor_name, r.value, r.gathered_at, r.created_at
+FROM readings r JOIN sensors s ON s.id = r.sensor_id WHERE s.type_id IS NOT NULL
+"""
+
+LATEST_PER_TYPE_SQL = f"""
+SELECT type_id, id AS reading_id, sensor_id, sensor_name, value, created_at FROM ({TYPED_READINGS_SQL}) t
+QUALIFY row_number() OVER (PARTITION BY type_id ORDER BY created_at DESC, id DESC) = 1
+"""
+
+LATEST_PER_SENSOR_SQL = """
+SELECT sensor_id, id AS reading_id, value, gathered_at, created_at,
+       count(*) OVER (PARTITION BY sensor_id) AS readings
+FROM readings QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY created_at DESC, id DESC) = 1
+"""
+
+ACTIVE_SUBSCRIBERS_SQL = "SELECT id, code FROM subscribers WHERE active IS TRUE"
+
+CURRENT_CONDITIONS_SQL = f"""
+WITH l AS ({LATEST_PER_TYPE_SQL}),
+one AS (SELECT (SELECT value FROM l WHERE type_id = 1) AS temperature,
+               (SELECT value FROM l WHERE type_id = 2) AS humidity,
+               (SELECT value FROM l WHERE type_id = 6) AS wind,
+               (SELECT created_at FROM l WHERE type_id = 1) AS t1)
+SELECT strftime(t1, '%d-%m-%Y') AS reading_date, strftime(t1, '%H:%M') AS reading_time, temperature, humidity, wind,
+       strftime(t1, '%d-%m-%Y') || ' às ' || strftime(t1, '%H:%M') || chr(10) || chr(10) ||
+       'Temperatura: ' || CAST(temperature AS VARCHAR) || '°C' || chr(10) ||
+       'Umidade: ' || CAST(humidity AS VARCHAR) || '%' || chr(10) ||
+       'Vento: ' || CAST(wind AS VARCHAR) || ' km/h' AS message
+FROM one
+"""
+
+_EVALUATION_SQL = f"""
+WITH l AS ({LATEST_PER_TYPE_SQL}),
+c AS (SELECT upper(sensor_name) AS name_key, arg_min(type_id, type_id) AS type_id, arg_min(value, type_id) AS value
+      FROM l WHERE type_id IN (1, 2, 6) AND sensor_name IS NOT NULL GROUP BY 1),
+r AS (SELECT a.id AS rule_id, a.sensor_id, a.condition, a.value AS threshold, b.label,
+             {_NUM.format(v='a.value')} AS thr
+      FROM alert_rules a LEFT JOIN sensor_labels b ON b.sensor_id = a.sensor_id),
+e AS (SELECT r.*, c.name_key, c.type_id, c.value FROM r LEFT JOIN c ON c.name_key = r.label)
+SELECT *, CASE
+    WHEN label IS NULL THEN 'no_label'
+    WHEN name_key IS NULL THEN 'no_candidate'
+    WHEN condition IS NULL OR condition NOT IN ('IGUAL', 'MENOR_QUE', 'MAIOR_QUE') THEN 'bad_condition'
+    WHEN thr IS NULL THEN 'bad_threshold'
+    WHEN value IS NULL THEN 'null_value'
+    WHEN (condition = 'IGUAL' AND value = thr) OR (condition = 'MENOR_QUE' AND value < thr)
+         OR (condition = 'MAIOR_QUE' AND value > thr) THEN 'fired'
+    ELSE 'not_met' END AS outcome
+FROM e
+"""
+
+FIRED_RULES_SQL = f"""
+SELECT rule_id, sensor_id, label, type_id, condition, threshold, value FROM ({_EVALUATION_SQL}) WHERE outcome = 'fired'
+"""
+
+RULE_EVALUATION_TRACE_SQL = f"""
+SELECT rule_id, outcome,
+       CASE WHEN outcome IN ('no_label', 'no_candidate') THEN NULL ELSE type_id END AS type_id,
+       CASE WHEN outcome IN ('no_label', 'no_candidate') THEN NULL ELSE value END AS value
+FROM ({_EVALUATION_SQL})
+"""
+
+DEAD_RULES_SQL = f"""
+SELECT a.id AS rule_id, CASE
+    WHEN b.label IS NULL THEN 'no_label'
+    WHEN a.condition IS NULL OR a.condition NOT IN ('IGUAL', 'MENOR_QUE', 'MAIOR_QUE') THEN 'bad_condition'
+    WHEN ({_NUM.format(v='a.value')}) IS NULL THEN 'bad_threshold' END AS reason
+FROM alert_rules a LEFT JOIN sensor_labels b ON b.sensor_id = a.sensor_id
+WHERE b.label IS NULL OR a.condition IS NULL OR a.condition NOT IN ('IGUAL', 'MENOR_QUE', 'MAIOR_QUE')
+   OR ({_NUM.format(v='a.value')}) IS NULL
+"""
+
+ALERT_NOTIFICATIONS_SQL = f"""
+WITH f AS ({FIRED_RULES_SQL}),
+t AS (SELECT * FROM (VALUES (1, 'Temperatura', '°C'), (2, 'Umidade', '%'), (6, 'Vento', ' km/h')) v(type_id, n, u)),
+m AS (SELECT f.rule_id, CASE WHEN f.condition = 'IGUAL'
+          THEN 'Alerta acionado!' || chr(10) || chr(10) || t.n || ' está igual a ' || f.threshold || t.u || '.'
+          ELSE 'Alerta acionado!' || chr(10) || chr(10) || t.n ||
+               CASE WHEN f.condition = 'MENOR_QUE' THEN ' está abaixo dos ' ELSE ' está acima dos ' END ||
+               f.threshold || t.u || '.' || chr(10) || t.n || ' no momento é de ' || CAST(f.value AS VARCHAR) || t.u || '.'
+          END AS message
+      FROM f JOIN t ON t.type_id = f.type_id)
+SELECT m.rule_id, s.code, m.message FROM m CROSS JOIN ({ACTIVE_SUBSCRIBERS_SQL}) s
+"""
+
+_TICK_STATES_SQL = f"""
+WITH tr AS (SELECT * FROM ({TYPED_READINGS_SQL}) x WHERE type_id IN (1, 2, 6)),
+b AS (SELECT *, CAST(ceil(epoch_us(created_at) / 600000000.0) AS BIGINT) * 600 AS bucket FROM tr),
+per AS (SELECT type_id, bucket, id AS reading_id, sensor_name, value FROM b
+        QUALIFY row_number() OVER (PARTITION BY type_id, bucket ORDER BY created_at DESC, id DESC) = 1),
+ticks AS (SELECT unnest(generate_series((SELECT min(bucket) FROM b), (SELECT max(bucket) FROM b), 600)) AS tick_s),
+grid AS (SELECT tick_s, type_id FROM ticks CROSS JOIN (SELECT DISTINCT type_id FROM per) ty),
+st AS (SELECT g.tick_s, g.type_id, p.reading_id, p.sensor_name, p.value
+       FROM grid g ASOF JOIN per p ON p.type_id = g.type_id AND g.tick_s >= p.bucket)
+SELECT make_timestamp(tick_s * 1000000) AS tick, type_id, reading_id, sensor_name, value FROM st
+"""
+
+ALERT_REPLAY_SQL = f"""
+WITH st AS ({_TICK_STATES_SQL}),
+c AS (SELECT tick, upper(sensor_name) AS name_key, arg_min(type_id, type_id) AS type_id, arg_min(value, type_id) AS value
+      FROM st WHERE sensor_name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT a.id AS rule_id, a.condition, b.label, {_NUM.format(v='a.value')} AS thr
+      FROM alert_rules a JOIN sensor_labels b ON b.sensor_id = a.sensor_id)
+SELECT c.tick, r.rule_id, c.type_id, r.condition, c.value FROM c JOIN r ON r.label = c.name_key
+WHERE c.value IS NOT NULL AND r.thr IS NOT NULL AND (
+      (r.condition = 'IGUAL' AND c.value = r.thr) OR (r.condition = 'MENOR_QUE' AND c.value < r.thr)
+   OR (r.condition = 'MAIOR_QUE' AND c.value > r.thr))
+"""
+
+RULE_FIRE_SUMMARY_SQL = f"""
+SELECT rule_id, count(*) AS ticks_fired, min(tick) AS first_tick, max(tick) AS last_tick
+FROM ({ALERT_REPLAY_SQL}) GROUP BY rule_id
+"""
+
+ALERT_EPISODES_SQL = f"""
+WITH f AS ({ALERT_REPLAY_SQL}),
+g AS (SELECT rule_id, tick, CASE WHEN lag(tick) OVER (PARTITION BY rule_id ORDER BY tick) = tick - INTERVAL 600 SECOND
+                          THEN 0 ELSE 1 END AS starts FROM f),
+h AS (SELECT *, sum(starts) OVER (PARTITION BY rule_id ORDER BY tick) AS ep FROM g)
+SELECT rule_id, min(tick) AS start_tick, max(tick) AS end_tick, count(*) AS ticks FROM h GROUP BY rule_id, ep
+"""
+
+CONDITIONS_REPLAY_SQL = f"""
+SELECT tick, max(value) FILTER (WHERE type_id = 1) AS temperature, max(value) FILTER (WHERE type_id = 2) AS humidity,
+       max(value) FILTER (WHERE type_id = 6) AS wind
+FROM ({_TICK_STATES_SQL}) GROUP BY tick
+"""
+
+REPLAY_OUTBOX_VOLUME_SQL = f"""
+WITH t AS (SELECT DISTINCT tick FROM ({_TICK_STATES_SQL})),
+f AS (SELECT tick, count(*) AS fired FROM ({ALERT_REPLAY_SQL}) GROUP BY tick)
+SELECT t.tick, coalesce(f.fired, 0) AS fired,
+       coalesce(f.fired, 0) * (SELECT count(*) FROM subscribers WHERE active IS TRUE) AS notifications
+FROM t LEFT JOIN f USING (tick)
+"""
+
+LATEST_PER_ENVIRONMENT_TYPE_SQL = f"""
+SELECT g.environment_id, t.type_id, t.id AS reading_id, t.sensor_id, t.value, t.created_at
+FROM ({TYPED_READINGS_SQL}) t JOIN sensors s ON s.id = t.sensor_id JOIN gateways g ON g.id = s.gateway_id
+WHERE g.environment_id IN (SELECT id FROM environments)
+QUALIFY row_number() OVER (PARTITION BY g.environment_id, t.type_id ORDER BY t.created_at DESC, t.id DESC) = 1
+"""

@@ -82,3 +82,68 @@ def environment_inventory(spark: SparkSession, root: str) -> DataFrame:
 def label_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, "sensor_labels", "sensors")
     return G.label_name_mismatches(t["sensor_labels"], t["sensors"])
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), stating the results of the queries above over the tables by name.
+# ---------------------------------------------------------------------------------------------
+
+ORPHAN_ROWS_SQL = """
+SELECT 'gateways' AS child_table, 'environment_id' AS fk_column, id AS child_id, CAST(environment_id AS VARCHAR) AS missing_value
+FROM gateways WHERE environment_id IS NOT NULL AND environment_id NOT IN (SELECT id FROM environments)
+UNION ALL SELECT 'sensors', 'gateway_id', id, gateway_id FROM sensors
+WHERE gateway_id IS NOT NULL AND gateway_id NOT IN (SELECT id FROM gateways)
+UNION ALL SELECT 'sensors', 'type_id', id, CAST(type_id AS VARCHAR) FROM sensors
+WHERE type_id IS NOT NULL AND type_id NOT IN (SELECT id FROM sensor_types)
+UNION ALL SELECT 'readings', 'sensor_id', CAST(id AS VARCHAR), sensor_id FROM readings
+WHERE sensor_id IS NOT NULL AND sensor_id NOT IN (SELECT id FROM sensors)
+UNION ALL SELECT 'alert_rules', 'sensor_id', CAST(id AS VARCHAR), sensor_id FROM alert_rules
+WHERE sensor_id IS NOT NULL AND sensor_id NOT IN (SELECT id FROM sensors)
+UNION ALL SELECT 'alert_rules', 'type_id', CAST(id AS VARCHAR), CAST(type_id AS VARCHAR) FROM alert_rules
+WHERE type_id IS NOT NULL AND type_id NOT IN (SELECT id FROM sensor_types)
+"""
+
+CASCADE_DELETE_SQL = """
+WITH e AS (SELECT id FROM environments WHERE id IN (1, 2, 3)),
+g AS (SELECT id FROM gateways WHERE environment_id IN (SELECT id FROM e)),
+s AS (SELECT id FROM sensors WHERE gateway_id IN (SELECT id FROM g))
+SELECT 'environments' AS table_name, CAST(id AS VARCHAR) AS row_id FROM e
+UNION ALL SELECT 'gateways', id FROM g
+UNION ALL SELECT 'sensors', id FROM s
+UNION ALL SELECT 'readings', CAST(id AS VARCHAR) FROM readings WHERE sensor_id IN (SELECT id FROM s)
+UNION ALL SELECT 'alert_rules', CAST(id AS VARCHAR) FROM alert_rules WHERE sensor_id IN (SELECT id FROM s)
+"""
+
+RETIRE_SENSOR_TYPE_SQL = """
+SELECT 'sensor_types' AS table_name, CAST(id AS VARCHAR) AS row_id, 'deleted' AS action FROM sensor_types WHERE id = 6
+UNION ALL SELECT 'sensors', id, 'untyped' FROM sensors WHERE type_id = 6
+UNION ALL SELECT 'alert_rules', CAST(id AS VARCHAR), 'deleted' FROM alert_rules WHERE type_id = 6
+"""
+
+SEED_DIMENSIONS_SQL = """
+SELECT 'sensor_types' AS table_name, id, name FROM sensor_types
+UNION ALL SELECT 'environments', id, name FROM environments
+"""
+
+PLACEHOLDER_DEVICES_SQL = """
+SELECT 'gateways' AS table_name, id, CAST(NULL AS INTEGER) AS type_id, created_at FROM gateways WHERE name = 'temporary_name_' || id
+UNION ALL SELECT 'sensors', id, type_id, created_at FROM sensors WHERE name = 'temporary_name_' || id
+"""
+
+SENSOR_TYPE_CENSUS_SQL = "SELECT gateway_id, type_id, count(*) AS sensors FROM sensors GROUP BY 1, 2"
+
+ENVIRONMENT_INVENTORY_SQL = """
+SELECT e.id AS environment_id, e.name,
+       (SELECT count(*) FROM gateways g WHERE g.environment_id = e.id) AS gateways,
+       (SELECT count(*) FROM sensors s JOIN gateways g ON g.id = s.gateway_id WHERE g.environment_id = e.id) AS sensors,
+       (SELECT count(*) FROM readings r JOIN sensors s ON s.id = r.sensor_id JOIN gateways g ON g.id = s.gateway_id
+        WHERE g.environment_id = e.id) AS readings
+FROM environments e
+"""
+
+LABEL_NAME_MISMATCHES_SQL = """
+SELECT l.sensor_id, l.label, s.name AS sensor_name, CASE
+    WHEN s.id IS NULL THEN 'missing_sensor' WHEN s.name IS NULL THEN 'no_name' ELSE 'name_differs' END AS problem
+FROM sensor_labels l LEFT JOIN sensors s ON s.id = l.sensor_id
+WHERE s.id IS NULL OR s.name IS NULL OR upper(s.name) <> l.label
+"""

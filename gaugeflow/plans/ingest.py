@@ -133,3 +133,9 @@ def reingest_day(spark: SparkSession, root: str, day: str = "2026-02-25") -> Dat
     rows = I.readings(decoded(spark, root))
     store.replace_fact_day("readings", rows, day, batch=1, date_col="created_at")
     return store.read_fact("readings").filter(F.to_date("created_at") == F.lit(day).cast("date"))
+
+
+# Reference SQL (DuckDB) for the one landed-message query plain SQL states without decoding.
+DUPLICATE_LANDINGS_SQL = """
+SELECT seq, count(*) AS copies, min(received_at) AS received_at FROM raw_messages GROUP BY seq HAVING count(*) > 1
+"""

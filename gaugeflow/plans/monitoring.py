@@ -59,3 +59,65 @@ def late_readings_by_sensor(spark: SparkSession, root: str) -> DataFrame:
 
 def suspect_device_clocks(spark: SparkSession, root: str) -> DataFrame:
     return M.suspect_device_clocks(*_rs(spark, root))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), stating the results of the exact queries above over the tables by name.
+# ---------------------------------------------------------------------------------------------
+
+UNTYPED_READING_SHARE_SQL = """
+SELECT CAST(r.created_at AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE s.type_id IS NULL) AS untyped,
+       count(*) FILTER (WHERE s.type_id IS NULL) / count(*) AS share
+FROM readings r LEFT JOIN sensors s ON s.id = r.sensor_id GROUP BY 1
+"""
+
+SENSOR_READING_STATS_SQL = """
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE value IS NULL) AS null_values, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS mean_value, min(created_at) AS first_created_at, max(created_at) AS last_created_at
+FROM readings GROUP BY sensor_id
+"""
+
+DAILY_TYPE_STATS_SQL = """
+SELECT s.type_id, CAST(r.created_at AS DATE) AS day, count(*) AS readings, count(r.value) AS with_value,
+       count(DISTINCT r.sensor_id) AS sensors, min(r.value) AS min_value, max(r.value) AS max_value, avg(r.value) AS mean_value
+FROM readings r JOIN sensors s ON s.id = r.sensor_id WHERE s.type_id IS NOT NULL GROUP BY 1, 2
+"""
+
+STALE_SENSORS_SQL = """
+WITH ref AS (SELECT max(created_at) AS t FROM readings),
+l AS (SELECT sensor_id, max(created_at) AS last_created_at FROM readings GROUP BY 1)
+SELECT s.id AS sensor_id, s.gateway_id, s.type_id, l.last_created_at,
+       (epoch_us((SELECT t FROM ref)) - epoch_us(l.last_created_at)) / 3600000000.0 AS silent_hours
+FROM sensors s LEFT JOIN l ON l.sensor_id = s.id
+WHERE s.type_id IS NOT NULL AND (l.last_created_at IS NULL OR l.last_created_at < (SELECT t FROM ref) - INTERVAL 24 HOUR)
+"""
+
+REPORTING_GAPS_SQL = """
+WITH o AS (SELECT sensor_id, created_at, lead(created_at) OVER (PARTITION BY sensor_id ORDER BY created_at, id) AS nxt
+           FROM readings)
+SELECT sensor_id, created_at AS gap_start, nxt AS gap_end, CAST(floor((epoch_us(nxt) - epoch_us(created_at)) / 1000000) AS BIGINT) AS gap_seconds
+FROM o WHERE nxt IS NOT NULL AND epoch_us(nxt) - epoch_us(created_at) > 1200000000
+"""
+
+SENSOR_UPTIME_DAILY_SQL = """
+SELECT sensor_id, CAST(created_at AS DATE) AS day,
+       count(DISTINCT CAST(floor((epoch_us(created_at) % 86400000000) / 600000000) AS INTEGER)) AS slots,
+       count(*) AS readings,
+       count(DISTINCT CAST(floor((epoch_us(created_at) % 86400000000) / 600000000) AS INTEGER)) / 144.0 AS coverage
+FROM readings GROUP BY 1, 2
+"""
+
+LATE_READINGS_BY_SENSOR_SQL = """
+WITH r AS (SELECT sensor_id, CAST(floor((epoch_us(created_at) - epoch_us(gathered_at)) / 1000000) AS BIGINT) AS lag
+           FROM readings WHERE gathered_at IS NOT NULL)
+SELECT sensor_id, count(*) FILTER (WHERE lag > 600) AS late, count(*) AS readings, max(lag) AS max_lag_seconds
+FROM r GROUP BY 1 HAVING count(*) FILTER (WHERE lag > 600) > 0
+"""
+
+SUSPECT_DEVICE_CLOCKS_SQL = """
+SELECT s.gateway_id, count(*) AS readings, count(*) FILTER (WHERE r.gathered_at > r.created_at) AS ahead,
+       count(*) FILTER (WHERE r.gathered_at < TIMESTAMP '2001-01-01 00:00:00') AS reset
+FROM readings r LEFT JOIN sensors s ON s.id = r.sensor_id WHERE r.gathered_at IS NOT NULL
+GROUP BY 1 HAVING count(*) FILTER (WHERE r.gathered_at > r.created_at) + count(*) FILTER (WHERE r.gathered_at < TIMESTAMP '2001-01-01 00:00:00') > 0
+"""
