@@ -1,7 +1,8 @@
 """Device times, arrival seconds and alert ticks on zone-naive timestamps.
 
-All arithmetic is done in microseconds from 1970-01-01 00:00 with ``timestamp_diff`` and
-``timestamp_add``, which keep TIMESTAMP_NTZ values naive: the session time zone never applies.
+All arithmetic is done in microseconds from 1970-01-01 00:00, computed from the date and
+time-of-day fields of the TIMESTAMP_NTZ value itself, so the session time zone (and its daylight
+saving shifts) never applies.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ MICROS = 1_000_000
 
 
 def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    secs = F.hour(ts).cast("long") * 3600 + F.minute(ts).cast("long") * 60
+    frac = F.extract(F.lit("SECOND"), ts) * F.lit(MICROS)
+    return days * F.lit(86400 * MICROS) + secs * F.lit(MICROS) + frac.cast("long")
 
 
 def from_epoch_micros(us: Column) -> Column:
