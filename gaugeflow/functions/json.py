@@ -76,8 +76,12 @@ def is_json_string(v: Column) -> Column:
     return F.coalesce(json_kind(v) == F.lit("STRING"), F.lit(False))
 
 
+_INTEGRAL_OR_FLOAT = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
+
 def is_json_number(v: Column) -> Column:
-    return F.coalesce(json_kind(v).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"), F.lit(False))
+    kind = json_kind(v)
+    return F.coalesce(kind.isin(*_INTEGRAL_OR_FLOAT) | kind.startswith("DECIMAL"), F.lit(False))
 
 
 def is_json_null(v: Column) -> Column:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 # Optional sign, digits with an optional point (digits on at least one side), optional exponent.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# JSON/Python white space around a number: space, tab, line feed, carriage return, VT, FF.
-_EDGE_SPACE = r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$"
+# White space trimmed around a number: space, tab, line feed, carriage return, VT, FF.
+_EDGE_SPACE = " \t\n\r\x0b\x0c"
 
 _INF = float("inf")
 
 
 def strip_space(s: Column) -> Column:
-    return F.regexp_replace(s, _EDGE_SPACE, "")
+    return F.btrim(s, F.lit(_EDGE_SPACE))
 
 
 def is_finite(x: Column) -> Column:

@@ -49,7 +49,7 @@ def device_time(s: Column) -> Column:
     the first dot are ignored. The fields must form a real calendar date and time of years 1-9999.
     """
     ok = s.rlike(DEVICE_TIME)
-    parts = F.split(F.substring_index(s, ".", 1), "[-T:]")
+    parts = F.split(F.translate(F.substring_index(s, ".", 1), "-T:", ",,,"), ",")
     y, mo, d, h, mi, se = (F.get(parts, i).cast("int") for i in range(6))
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, se)
     return F.when(ok & (y >= F.lit(1)), ts)
