@@ -5,9 +5,9 @@ A rule's label is the label of its sensor id. Its candidate is the first of the
 upper-cased, equals the label; only that type is tested. ``IGUAL`` fires on equality,
 ``MENOR_QUE`` below and ``MAIOR_QUE`` above the threshold, the rule's value text read as a number.
 
-The latest-per-type side has at most one row per alert type (per tick in replays), so it is the
-side that is broadcast; rules, labels and subscribers are configuration tables whose join strategy
-adaptive execution picks from their measured size.
+The candidate side has at most one row per alert type, so it is broadcast explicitly; rules,
+labels and subscribers are configuration tables whose join strategy adaptive execution picks from
+their measured size.
 """
 
 from __future__ import annotations
@@ -133,13 +133,14 @@ def notifications(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Every fired rule addressed to every active subscriber row, with its text.
 
     The result is by definition the product of the two sets (each alert goes to each
-    subscriber), so it is planned as a broadcast nested-loop join: the fired side, at most one
-    row per rule, is shipped to the partitions of the subscribers side.
+    subscriber). No side is forced into a broadcast: the planner ships whichever side its measured
+    size allows (normally the fired side, at most one row per rule) to the other's partitions, and
+    falls back to a partitioned cartesian product when neither is small.
     """
     msgs = fired.select("rule_id", alert_message(F.col("type_id"), F.col("condition"), F.col("threshold"),
                                                  F.col("value")).alias("message"))
     subs = active_subscribers(subscribers).select("code")
-    return subs.join(F.broadcast(msgs), how="cross").select("rule_id", "code", "message")
+    return subs.crossJoin(msgs).select("rule_id", "code", "message")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -64,6 +64,7 @@ def test_pages_of_thirty(spark):
 
 
 def test_register_subscribers_once_per_code(spark):
+    # Chat codes below are made up for the test.
     su = spark.createDataFrame([(1, "100", False, T0), (2, "200", True, T0)], SUBSCRIBERS)
     sq = spark.createDataFrame([(5, T0, "300"), (3, T0, "400"), (4, T0, "300"), (6, T0, "100"), (7, T0, None)], SUBSCRIBER_REQUESTS)
     got = sorted(tuple(r) for r in R.register_subscribers(sq, su).collect())
