@@ -71,3 +71,15 @@ def slot_of_day(ts: Column, seconds: int) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (truncated toward negative infinity)."""
     return F.floor((epoch_micros(later) - epoch_micros(earlier)) / F.lit(MICROS))
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_now_second():
+    """The current UTC wall-clock time in whole seconds, as a naive datetime."""
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from gaugeflow.functions.times import ntz_literal
 from gaugeflow.operators.ingest import PLACEHOLDER_PREFIX
 from gaugeflow.sources.schemas import ENVIRONMENTS, SENSOR_TYPES
 
@@ -113,8 +113,8 @@ def seed_environments(spark: SparkSession, at) -> DataFrame:
     return ids.select(
         F.col("id").cast("int").alias("id"),
         F.concat(F.lit(SEED_ENVIRONMENT_PREFIX), F.col("id").cast("string")).alias("name"),
-        F.lit(at).cast(T.TimestampNTZType()).alias("created_at"),
-        F.lit(at).cast(T.TimestampNTZType()).alias("updated_at"),
+        ntz_literal(at).alias("created_at"),
+        ntz_literal(at).alias("updated_at"),
     ).select([F.col(f.name).cast(f.dataType) for f in ENVIRONMENTS.fields])
 
 

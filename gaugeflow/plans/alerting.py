@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import ntz_literal, utc_now_second
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import state as S
@@ -73,8 +71,8 @@ def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
     ru, la, su = _t(spark, root, "alert_rules", "sensor_labels", "subscribers")
     notes = A.notifications(A.fired_rules(ru, la, _latest(spark, root)), su)
     store = TableStore(spark, fresh_folder(spark, "alerts"))
-    tick = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    store.write_table("outbox", notes.select(F.lit(tick).cast("timestamp_ntz").alias("tick"), "rule_id", "code", "message"))
+    tick = utc_now_second()
+    store.write_table("outbox", notes.select(ntz_literal(tick).alias("tick"), "rule_id", "code", "message"))
     return store.read_table("outbox").select("rule_id", "code", "message")
 
 
@@ -111,7 +109,7 @@ def ingest_then_alert(spark: SparkSession, root: str) -> DataFrame:
     store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "ingest-alert"))
     jobs.ingest_batch(store, read_table(spark, root, "raw_messages"), batch=1)
     ru, la, su = _t(spark, root, "alert_rules", "sensor_labels", "subscribers")
-    tick = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    tick = utc_now_second()
     out = jobs.alert_tick(store, ru, la, su, store.read_fact("readings"), C.contract_sensors(store.read_dim("sensors")), tick)
     return out.select("rule_id", "code", "message")
 

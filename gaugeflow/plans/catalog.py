@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import utc_now_second
 from gaugeflow.operators import integrity as G
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.schemas import STORED_TABLES, TABLES
@@ -58,7 +59,7 @@ def seed_dimensions(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, fresh_folder(spark, "seed"))
     for name in ("sensor_types", "environments"):
         store.write_dim(name, read_table(spark, root, name), 0)
-    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    at = utc_now_second()
     seed_store(store, at)
     seed_store(store, at)
     return store.read_dim("sensor_types").select(F.lit("sensor_types").alias("table_name"), "id", "name").unionByName(

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import ntz_literal
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
@@ -88,7 +89,7 @@ def alert_tick(store: TableStore, rules: DataFrame, labels: DataFrame, subscribe
     """Evaluate the rules now and replace the outbox with this tick's notifications."""
     latest = S.latest_per_type(readings, sensors)
     notes = A.notifications(A.fired_rules(rules, labels, latest), subscribers)
-    out = notes.select(F.lit(tick).cast("timestamp_ntz").alias("tick"), "rule_id", "code", "message")
+    out = notes.select(ntz_literal(tick).alias("tick"), "rule_id", "code", "message")
     store.write_table("outbox", out)
     return store.read_table("outbox")
 

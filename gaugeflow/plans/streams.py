@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugeflow.operators import catalog as C
 from gaugeflow.plans import jobs
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.landing import land_files

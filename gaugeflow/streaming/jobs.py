@@ -8,10 +8,10 @@ watermark is used, because late device times must always be accepted.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from gaugeflow.functions.times import ntz_literal, utc_now_second
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.operators import alerts as A
@@ -127,10 +127,10 @@ def start_alerts(spark: SparkSession, store: TableStore, readings_folder: str, r
         state = _latest_state_merge(prev, new)
         store.write_dim("alert_state", state, b)
         state = store.read_dim("alert_state")
-        tick = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        tick = utc_now_second()
         latest = S.latest_per_type_from_sensor_state(state, sensors_of())
         notes = A.notifications(A.fired_rules(rules, labels, latest), subscribers)
-        store.write_table("outbox", notes.select(F.lit(tick).cast("timestamp_ntz").alias("tick"), "rule_id", "code", "message"))
+        store.write_table("outbox", notes.select(ntz_literal(tick).alias("tick"), "rule_id", "code", "message"))
 
     trig = trigger or {"processingTime": f"{interval_seconds} seconds"}
     return (both.writeStream.foreachBatch(run).option("checkpointLocation", store.path("_checkpoints/alerts"))

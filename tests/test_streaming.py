@@ -10,7 +10,6 @@ from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
 from gaugeflow.operators import state as S
 from gaugeflow.plans import jobs
-from gaugeflow.sources.schemas import RAW_MESSAGES
 from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
 from gaugeflow.streaming import jobs as SJ
