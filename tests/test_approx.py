@@ -21,13 +21,20 @@ def rel(a, b):
     return abs(a - b) / abs(b) if b else abs(a)
 
 
+class Tables:
+    def __init__(self, root):
+        self.root = root
+        self.db = duckdb.connect()
+        for t in ("readings", "sensors"):
+            self.db.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+
+    def execute(self, sql):
+        return self.db.execute(sql)
+
+
 @pytest.fixture()
 def con(data_dir, request):
-    c = duckdb.connect()
-    for t in ("readings", "sensors"):
-        c.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{request.param}/{t}.parquet'")
-    c.root = f"{data_dir}/{request.param}"
-    return c
+    return Tables(f"{data_dir}/{request.param}")
 
 
 @pytest.mark.parametrize("con", ["odd", "sf0.01"], indirect=True)
