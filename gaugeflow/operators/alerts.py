@@ -222,3 +222,22 @@ def episodes(fired: DataFrame, interval: int = TICK_SECONDS) -> DataFrame:
     return runs.groupBy("rule_id", "_island").agg(
         F.min("tick").alias("start_tick"), F.max("tick").alias("end_tick"), F.count(F.lit(1)).alias("ticks")
     ).drop("_island")
+
+
+def alert_load_per_code(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per active chat code, the notifications the replayed timer would have sent it.
+
+    A code on ``m`` active rows receives every alert ``m`` times, so its load is ``m`` times the
+    replayed alert volume; the product with subscribers is never materialised.
+    """
+    per_tick = fired.groupBy("tick").agg(F.count(F.lit(1)).alias("fired"))
+    totals = per_tick.agg(
+        F.sum("fired").alias("_total"), F.count(F.lit(1)).alias("_ticks"),
+        F.max(F.struct(F.col("fired"), (-epoch_micros(F.col("tick"))).alias("_neg"), F.col("tick"))).alias("_peak"))
+    codes = active_subscribers(subscribers).groupBy("code").agg(F.count(F.lit(1)).alias("_m"))
+    return codes.crossJoin(totals).select(
+        "code",
+        (F.col("_m") * F.coalesce(F.col("_total"), F.lit(0))).cast("long").alias("notifications"),
+        F.col("_ticks").cast("long").alias("ticks_alerted"),
+        F.col("_peak.tick").alias("peak_tick"),
+        (F.col("_m") * F.coalesce(F.col("_peak.fired"), F.lit(0))).cast("long").alias("peak_notifications"))

@@ -203,3 +203,33 @@ def announcement_history(announced: DataFrame, bucket_seconds: int = 86400) -> D
     n = with_next(announced, "sensor_id", ["seq", "pos"], bucket, ["arrival"])
     return n.select("sensor_id", "seq", "pos", "gateway_id", "type_id", "name",
                     F.col("arrival").alias("valid_from"), F.col("next_arrival").alias("valid_to"))
+
+
+# Largest plausible change between consecutive readings of one sensor, per type (unit of the type).
+JUMP_LIMITS = {1: 10.0, 2: 30.0, 3: 2000.0, 4: 2.0, 5: 5.0, 6: 50.0}
+
+
+def sensor_value_jumps(typed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Consecutive non-NULL readings of a typed sensor (by arrival, then id) whose values jump too far."""
+    v = typed.filter(F.col("value").isNotNull()).select("sensor_id", "type_id", "id", "value", "created_at")
+    bucket = F.floor(epoch_micros(F.col("created_at")) / F.lit(bucket_seconds * MICROS))
+    n = with_next(v, "sensor_id", ["created_at", "id"], bucket, ["id", "value", "created_at"])
+    limit = None
+    for k, lim in JUMP_LIMITS.items():
+        limit = F.when(F.col("type_id") == k, F.lit(lim)) if limit is None else limit.when(F.col("type_id") == k, F.lit(lim))
+    jump = F.abs(F.col("next_value") - F.col("value"))
+    return n.filter(F.col("next_id").isNotNull() & (jump > limit)).select(
+        "sensor_id", "type_id", "id", F.col("next_id").alias("next_id"), "value", "next_value", jump.alias("jump"),
+        "created_at", "next_created_at")
+
+
+def hourly_type_profile(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per sensor type and hour of day (of arrival): readings, values and their range and mean."""
+    per = readings.groupBy("sensor_id", F.hour("created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("value").alias("_nv"), F.sum("value").alias("_sum"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"))
+    j = per.join(typed_sensors(sensors).select("sensor_id", "type_id"), "sensor_id", "inner")
+    return j.groupBy("type_id", "hour").agg(
+        F.sum("_n").cast("long").alias("readings"), F.sum("_nv").cast("long").alias("with_value"),
+        F.min("_min").alias("min_value"), F.max("_max").alias("max_value"),
+        (F.sum("_sum") / F.sum("_nv")).alias("mean_value"))

@@ -104,6 +104,12 @@ def replay_outbox_volume(spark: SparkSession, root: str) -> DataFrame:
     return A.outbox_volume(states, A.replay_fired(states, ru, la), su)
 
 
+def alert_load_per_code(spark: SparkSession, root: str) -> DataFrame:
+    """Per active chat code, how many notifications the replayed timer would have sent it."""
+    ru, la, su = _t(spark, root, "alert_rules", "sensor_labels", "subscribers")
+    return A.alert_load_per_code(A.replay_fired(_states(spark, root), ru, la), su)
+
+
 def ingest_then_alert(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed batch, then alert over the updated readings and catalog."""
     store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "ingest-alert"))
@@ -260,6 +266,16 @@ SELECT t.tick, coalesce(f.fired, 0) AS fired,
 FROM t LEFT JOIN f USING (tick)
 """
 
+ALERT_LOAD_PER_CODE_SQL = f"""
+WITH f AS (SELECT tick, count(*) AS fired FROM ({ALERT_REPLAY_SQL}) GROUP BY tick),
+tot AS (SELECT sum(fired) AS total, count(*) AS ticks, arg_max(tick, fired * 1e12 - epoch(tick)) AS peak_tick,
+               max(fired) AS peak FROM f),
+c AS (SELECT code, count(*) AS m FROM subscribers WHERE active IS TRUE GROUP BY code)
+SELECT c.code, c.m * coalesce(tot.total, 0) AS notifications, tot.ticks AS ticks_alerted, tot.peak_tick,
+       c.m * coalesce(tot.peak, 0) AS peak_notifications
+FROM c CROSS JOIN tot
+"""
+
 LATEST_PER_ENVIRONMENT_TYPE_SQL = f"""
 SELECT g.environment_id, t.type_id, t.id AS reading_id, t.sensor_id, t.value, t.created_at
 FROM ({TYPED_READINGS_SQL}) t JOIN sensors s ON s.id = t.sensor_id JOIN gateways g ON g.id = s.gateway_id

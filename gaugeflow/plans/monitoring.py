@@ -121,3 +121,31 @@ SELECT s.gateway_id, count(*) AS readings, count(*) FILTER (WHERE r.gathered_at
 FROM readings r LEFT JOIN sensors s ON s.id = r.sensor_id WHERE r.gathered_at IS NOT NULL
 GROUP BY 1 HAVING count(*) FILTER (WHERE r.gathered_at > r.created_at) + count(*) FILTER (WHERE r.gathered_at < TIMESTAMP '2001-01-01 00:00:00') > 0
 """
+
+
+def sensor_value_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive readings of a sensor whose values differ by more than the type's jump limit."""
+    return M.sensor_value_jumps(S.typed_readings(*_rs(spark, root)))
+
+
+def hourly_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings per sensor type and hour of day of arrival."""
+    return M.hourly_type_profile(*_rs(spark, root))
+
+
+SENSOR_VALUE_JUMPS_SQL = """
+WITH t AS (SELECT r.id, r.sensor_id, s.type_id, r.value, r.created_at FROM readings r JOIN sensors s ON s.id = r.sensor_id
+           WHERE s.type_id IS NOT NULL AND r.value IS NOT NULL),
+n AS (SELECT *, lead(id) OVER w AS next_id, lead(value) OVER w AS next_value, lead(created_at) OVER w AS next_created_at
+      FROM t WINDOW w AS (PARTITION BY sensor_id ORDER BY created_at, id)),
+l AS (SELECT * FROM (VALUES (1, 10.0), (2, 30.0), (3, 2000.0), (4, 2.0), (5, 5.0), (6, 50.0)) v(type_id, lim))
+SELECT n.sensor_id, n.type_id, n.id, n.next_id, n.value, n.next_value, abs(n.next_value - n.value) AS jump,
+       n.created_at, n.next_created_at
+FROM n JOIN l USING (type_id) WHERE n.next_id IS NOT NULL AND abs(n.next_value - n.value) > l.lim
+"""
+
+HOURLY_TYPE_PROFILE_SQL = """
+SELECT s.type_id, CAST(hour(r.created_at) AS INTEGER) AS hour, count(*) AS readings, count(r.value) AS with_value,
+       min(r.value) AS min_value, max(r.value) AS max_value, avg(r.value) AS mean_value
+FROM readings r JOIN sensors s ON s.id = r.sensor_id WHERE s.type_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -25,6 +25,9 @@ ORACLES: dict[str, str] = {
     "conditions_replay": alerting.CONDITIONS_REPLAY_SQL,
     "replay_outbox_volume": alerting.REPLAY_OUTBOX_VOLUME_SQL,
     "latest_per_environment_type": alerting.LATEST_PER_ENVIRONMENT_TYPE_SQL,
+    "alert_load_per_code": alerting.ALERT_LOAD_PER_CODE_SQL,
+    "sensor_value_jumps": monitoring.SENSOR_VALUE_JUMPS_SQL,
+    "hourly_type_profile": monitoring.HOURLY_TYPE_PROFILE_SQL,
     "validate_rule_requests": rules.VALIDATE_RULE_REQUESTS_SQL,
     "create_rules": rules.CREATE_RULES_SQL,
     "list_rules": rules.LIST_RULES_SQL,
