@@ -23,7 +23,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -43,9 +43,24 @@ def rows_of_duck(con, sql, columns):
     return [tuple(_norm(r[i]) for i in idx) for r in got]
 
 
+def _key(r):
+    return tuple((x is None, str(type(x)), f"{x:.3f}" if isinstance(x, float) else str(x)) for x in r)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
 def same_rows(a, b):
-    key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
-    return sorted(a, key=key) == sorted(b, key=key)
+    """Equal as multisets of rows, floats compared with a relative tolerance of 1e-9."""
+    if len(a) != len(b):
+        return False
+    return all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+               for x, y in zip(sorted(a, key=_key), sorted(b, key=_key)))
 
 
 def diff(a, b, limit=5):
