@@ -129,7 +129,7 @@ def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def reingest_day(spark: SparkSession, root: str, day: str = "2026-02-25") -> DataFrame:
     """Rebuild one arrival day of readings from the landed messages, replacing only that day."""
-    store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "reingest"))
+    store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "reingest"), import_readings=True)
     rows = I.readings(decoded(spark, root))
     store.replace_fact_day("readings", rows, day, batch=1, date_col="created_at")
     return store.read_fact("readings").filter(F.to_date("created_at") == F.lit(day).cast("date"))

@@ -73,12 +73,17 @@ def ingest_counts(store: TableStore) -> DataFrame:
     return out
 
 
-def bootstrap_store(spark: SparkSession, root: str, store_root: str) -> TableStore:
-    """A store whose stored state is the given tables: readings history attached as a base path,
-    gateways and sensors as version 0."""
+def bootstrap_store(spark: SparkSession, root: str, store_root: str, import_readings: bool = False) -> TableStore:
+    """A store whose stored state is the given tables: gateways and sensors as version 0, and the
+    readings history either attached as a read-only base path or, with ``import_readings``,
+    copied into the store's own arrival-date partitions (batch 0) so that jobs may replace days."""
     from gaugeflow.sources.tables import read_table, table_path
 
-    store = TableStore(spark, store_root, base={"readings": table_path(root, "readings")})
+    if import_readings:
+        store = TableStore(spark, store_root)
+        store.write_fact("readings", read_table(spark, root, "readings"), 0, "created_at")
+    else:
+        store = TableStore(spark, store_root, base={"readings": table_path(root, "readings")})
     store.write_dim("gateways", C.with_provenance(read_table(spark, root, "gateways")), 0)
     store.write_dim("sensors", C.with_provenance(read_table(spark, root, "sensors")), 0)
     return store

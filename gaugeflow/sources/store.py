@@ -109,7 +109,9 @@ class TableStore:
         schema = FACT_SCHEMAS[name]
         out = df.filter(F.to_date(F.col(date_col)) == F.lit(day).cast("date")).select(
             *schema.fieldNames(), F.lit(batch).cast("long").alias("batch"))
-        out.write.mode("overwrite").partitionBy("batch").parquet(f"{self.path(name)}/arrival_date={day}")
+        # Static overwrite: the whole date folder is replaced, whichever batches wrote it before.
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch")
+         .parquet(f"{self.path(name)}/arrival_date={day}"))
 
     # -- dimensions ---------------------------------------------------------------------------
     def read_dim(self, name: str, before: int | None = None) -> DataFrame | None:
