@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,22 +42,32 @@ def ingest_batch(store: TableStore, raw: DataFrame, batch: int) -> dict[str, Dat
     """
     d = stage_decoded(store, raw, batch)
     new_readings = I.readings(d)
-    store.write_fact("messages", d.select("seq", "received_at", "branch", "reason"), batch, "received_at")
-    store.write_fact("readings", new_readings, batch, "created_at")
-    store.write_fact("logs", I.gateway_logs(d, with_arrival=True), batch, "arrival")
-    store.write_fact("rejects", I.rejected_messages(d), batch, "received_at")
     announced = I.announced_devices(d)
-    store.write_fact("announcements", announced, batch, "arrival")
-
     sensors_before = store.read_dim("sensors", before=batch)
     gateways_before = store.read_dim("gateways", before=batch)
     sensors = C.merge_sensors(sensors_before, announced, new_readings)
     gateways = C.merge_gateways(gateways_before, C.gateway_candidates(d))
-    store.write_dim("sensors", sensors, batch)
-    store.write_dim("gateways", gateways, batch)
+    # The writes are independent Spark jobs over the staged batch; submitting them together lets
+    # the scheduler overlap them instead of running small jobs back to back.
+    run_concurrently([
+        lambda: store.write_fact("messages", d.select("seq", "received_at", "branch", "reason"), batch, "received_at"),
+        lambda: store.write_fact("readings", new_readings, batch, "created_at"),
+        lambda: store.write_fact("logs", I.gateway_logs(d, with_arrival=True), batch, "arrival"),
+        lambda: store.write_fact("rejects", I.rejected_messages(d), batch, "received_at"),
+        lambda: store.write_fact("announcements", announced, batch, "arrival"),
+        lambda: store.write_dim("sensors", sensors, batch),
+        lambda: store.write_dim("gateways", gateways, batch),
+    ])
     return {"decoded": d, "sensors_before": sensors_before, "announced": announced}
 
 
+def run_concurrently(actions) -> None:
+    """Run independent Spark actions from parallel threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for f in [pool.submit(a) for a in actions]:
+            f.result()
+
+
 def ingest_counts(store: TableStore) -> DataFrame:
     """Row counts of the five ingest tables as they stand in the store."""
     frames = {
