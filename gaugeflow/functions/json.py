@@ -40,6 +40,9 @@ STRICT_JSON = {
 
 _REPLACEMENT = "�"
 
+# White space JSON allows around values: space, tab, line feed, carriage return.
+_JSON_SPACE = " \t\n\r"
+
 
 def decode_utf8(payload: Column) -> Column:
     """Bytes to text, dropping every invalid UTF-8 byte sequence.
@@ -63,7 +66,7 @@ def is_json_object(text: Column, env: Column) -> Column:
     return (
         env.isNotNull()
         & env[CORRUPT].isNull()
-        & F.rtrim(text).endswith("}")
+        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
     )
 
 

@@ -58,6 +58,9 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     identifications only). ``dedupe=False`` skips collapsing landing copies, for streams that
     collapse them against stored state instead.
     """
+    # Repeated keys in a JSON object keep their last value, as JSON readers generally do; without
+    # this setting the VARIANT parser would reject the whole message.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = J.decode_utf8(F.col("payload"))
     parsed = spread_for_parse(raw).select("seq", "received_at", text.alias("_text")).select(
         "seq", "received_at", "_text", J.parse_envelope(F.col("_text")).alias("_env")

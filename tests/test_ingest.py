@@ -29,7 +29,7 @@ def _outputs(spark, raw):
     }
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.1"])
 def test_matches_model_on_tables(spark, data_dir, folder):
     path = f"{data_dir}/{folder}/raw_messages.parquet"
     rows = [(r["seq"], r["received_at"], r["payload"]) for r in pq.read_table(path).to_pylist()]
@@ -108,3 +108,21 @@ def test_devices_and_logs(spark):
     assert dev == [(0, "s-1", "Temperatura", 1), (4, "s-3", None, 6)]
     logs = {r.id: r.message for r in I.gateway_logs(d).collect()}
     assert logs == {2: "battery low", 3: None}
+
+
+def test_whitespace_duplicate_keys_and_bom(spark):
+    # Made-up payloads probing the edges of strict JSON.
+    body = '"type":"log","gateway":{"uuid":"g-1"},"data":"x","gathered_at":"2026-1-1T0:0:0"'
+    cases = [
+        ("\n{" + body + "}\r\n", None),
+        ("\ufeff{" + body + "}", "malformed_json"),
+        ("{" + body + "}\u0000", "malformed_json"),
+        ('{"type":"log","gateway":{"uuid":"g-1","uuid":5},"data":"x","gathered_at":"2026-1-1T0:0:0"}', "missing_id"),
+        ('{"type":"x","type":"log","gateway":{"uuid":"g-1"},"data":"x","gathered_at":"2026-1-1T0:0:0"}', None),
+    ]
+    raw = raw_frame(spark, [c.encode() for c, _ in cases])
+    got = {r.seq: r.reason for r in I.decode_messages(raw).collect()}
+    assert [got[i + 1] for i in range(len(cases))] == [w for _, w in cases]
+    rows = [(r.seq, r.received_at, r.payload) for r in raw.collect()]
+    model = {seq: reason for seq, _, reason in M.model(rows)["rejects"]}
+    assert [model.get(i + 1) for i in range(len(cases))] == [w for _, w in cases]
