@@ -100,7 +100,7 @@ def model(rows):
     seen = {}
     for seq, received_at, payload in rows:
         seen.setdefault(seq, (received_at, payload))
-    out = {"route": [], "rejects": [], "readings": [], "logs": [], "devices": []}
+    out = {"route": [], "rejects": [], "readings": [], "logs": [], "devices": [], "valid": [], "elements": []}
     for seq in sorted(seen):
         received_at, payload = seen[seq]
         msg_type, branch, reason, obj = classify(payload)
@@ -108,6 +108,9 @@ def model(rows):
         if reason:
             out["rejects"].append((seq, received_at, reason))
             continue
+        g = obj.get("gateway")
+        gname = g.get("name") if isinstance(g, dict) and isinstance(g.get("name"), str) else None
+        out["valid"].append((seq, received_at, branch, gateway_uuid(obj), gname))
         if branch == "publication":
             x = obj.get("data")
             value = None if x is None else round_tenth(number(x))
@@ -119,10 +122,10 @@ def model(rows):
             devices = obj.get("devices")
             if isinstance(devices, list):
                 for pos, d in enumerate(devices):
-                    if not isinstance(d, dict) or not isinstance(d.get("uuid"), str):
-                        continue
-                    drv = d.get("driver")
-                    if not isinstance(drv, str) or drv not in DRIVERS:
+                    drv = d.get("driver") if isinstance(d, dict) else None
+                    ok = isinstance(d, dict) and isinstance(d.get("uuid"), str) and isinstance(drv, str) and drv in DRIVERS
+                    out["elements"].append((seq, drv if isinstance(drv, str) else None, ok))
+                    if not ok:
                         continue
                     name = d.get("name")
                     out["devices"].append((seq, pos, gateway_uuid(obj), d["uuid"],
