@@ -165,10 +165,13 @@ def tick_states(readings: DataFrame, sensors: DataFrame, interval: int = TICK_SE
     per = typed.groupBy("type_id", bucket.alias("bucket")).agg(
         F.max(F.struct("created_at", "id", "value", "sensor_name")).alias("_l")
     )
-    last_bucket = per.select(F.max("bucket")).scalar()
+    # The last tick overall, as a one-row aggregate over the same summary. It reads every column of
+    # the summary, so its plan matches the main branch's and the shuffle is shared rather than the
+    # readings being scanned twice.
+    last = per.agg(F.max(F.struct("bucket", "type_id", "_l"))["bucket"].alias("_last_bucket"))
     nxt = F.lead("bucket").over(Window.partitionBy("type_id").orderBy("bucket"))
-    until = F.coalesce(nxt - F.lit(interval), last_bucket)
-    spans = per.select("type_id", "bucket", until.alias("until"), "_l")
+    until = F.coalesce(nxt - F.lit(interval), F.col("_last_bucket"))
+    spans = per.crossJoin(F.broadcast(last)).select("type_id", "bucket", until.alias("until"), "_l")
     return spans.select(
         F.explode(F.sequence(F.col("bucket"), F.col("until"), F.lit(interval).cast("long"))).alias("_tick_s"),
         "type_id",
