@@ -174,10 +174,25 @@ def moved_sensors(announced: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def gateway_last_seen(decoded: DataFrame, gateways: DataFrame) -> DataFrame:
-    """Per catalogued gateway, its valid messages in the batch and the last arrival second."""
+def gateway_last_seen(decoded: DataFrame, stored_gateways: DataFrame) -> DataFrame:
+    """Per gateway of the merged catalog, its valid messages in the batch and the last arrival second.
+
+    One grouped pass over the batch gives, per gateway, the message count, the last arrival and
+    the first identification or log that would register it; the catalog merge and the result
+    both read that one summary, so the batch is decoded once.
+    """
     v = decoded.filter(F.col("reason").isNull() & F.col("gateway_id").isNotNull())
-    per = v.groupBy("gateway_id").agg(F.count(F.lit(1)).alias("messages"), F.max("arrival").alias("last_seen"))
-    return gateways.select(F.col("id").alias("gateway_id")).join(per, "gateway_id", "left").select(
+    registers = F.col("branch").isin("identification", "log")
+    name = F.when(F.col("branch") == "identification", F.col("gateway_name")).otherwise(placeholder_name(F.col("gateway_id")))
+    per = v.groupBy("gateway_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.max("arrival").alias("last_seen"),
+        F.min(F.when(registers, F.struct("seq", name.alias("name"), "arrival"))).alias("_first"),
+    )
+    cands = per.filter(F.col("_first").isNotNull()).select(
+        F.col("gateway_id").alias("id"), F.col("_first.name").alias("name"), F.col("_first.seq").alias("seq"),
+        F.col("_first.arrival").alias("arrival"))
+    catalog = merge_gateways(stored_gateways, cands).select(F.col("id").alias("gateway_id"))
+    return catalog.join(per.select("gateway_id", "messages", "last_seen"), "gateway_id", "left").select(
         "gateway_id", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages"), "last_seen"
     )

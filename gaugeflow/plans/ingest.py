@@ -87,9 +87,7 @@ def sensor_announcement_history(spark: SparkSession, root: str) -> DataFrame:
 
 def gateway_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """Per catalogued gateway, its valid messages in the batch and when it was last seen."""
-    d = decoded(spark, root)
-    gws = C.merge_gateways(read_table(spark, root, "gateways"), C.gateway_candidates(d))
-    return C.gateway_last_seen(d, gws)
+    return C.gateway_last_seen(decoded(spark, root), read_table(spark, root, "gateways"))
 
 
 def reject_counts_daily(spark: SparkSession, root: str) -> DataFrame:
