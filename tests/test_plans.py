@@ -47,3 +47,18 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<sensor_id:string,gathered_at:timestamp_ntz,created_at:timestamp_ntz>" in plan
     assert "IsNotNull(gathered_at)" in plan
+
+
+def _final_scans(df, table):
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return len(re.findall(r"FileScan parquet .*?/" + table + r"\.parquet\]", final))
+
+
+@pytest.mark.parametrize("fn, table", [
+    (monitoring.reporting_gaps, "readings"), (monitoring.stale_sensors, "readings"), (alerting.alert_replay, "readings"),
+    (alerting.conditions_replay, "readings"), (ingest.gateway_last_seen, "raw_messages"),
+    (ingest.sensor_catalog, "raw_messages"), (ingest.catalog_changes, "raw_messages"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_large_tables_are_read_once(spark, data_dir, fn, table):
+    assert _final_scans(fn(spark, f"{data_dir}/sf0.001"), table) == 1
