@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def land_files(df: DataFrame, folder: str, order_col: str, files: int) -> None:
-    """Write ``df`` into ``folder`` as ``files`` Parquet files holding consecutive ranges of ``order_col``.
+    """Write ``df`` into ``folder`` as about ``files`` Parquet files of consecutive ``order_col`` ranges.
 
-    Files are written one after another, so a file stream with ``maxFilesPerTrigger`` picks them
-    up in order. Range boundaries come from approximate quantiles of the order column.
+    One range-partitioned write. A file stream with ``maxFilesPerTrigger`` then replays the table
+    in several micro-batches; the jobs fed this way merge order-independently, so the order in
+    which the stream picks the files up does not change their results.
     """
-    cuts = df.approxQuantile(order_col, [i / files for i in range(1, files)], 0.0) if files > 1 else []
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col(order_col) > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col(order_col) <= F.lit(hi))
-        df.filter(cond).coalesce(1).write.mode("append").parquet(folder)
+    df.repartitionByRange(files, order_col).sortWithinPartitions(order_col).write.mode("append").parquet(folder)
