@@ -165,13 +165,13 @@ def tick_states(readings: DataFrame, sensors: DataFrame, interval: int = TICK_SE
     per = typed.groupBy("type_id", bucket.alias("bucket")).agg(
         F.max(F.struct("created_at", "id", "value", "sensor_name")).alias("_l")
     )
-    # The last tick overall, as a one-row aggregate over the same summary. It reads every column of
+    # The last tick overall, as a scalar subquery over the same summary. It reads every column of
     # the summary, so its plan matches the main branch's and the shuffle is shared rather than the
     # readings being scanned twice.
-    last = per.agg(F.max(F.struct("bucket", "type_id", "_l"))["bucket"].alias("_last_bucket"))
+    last = per.agg(F.max(F.struct("bucket", "type_id", "_l"))["bucket"]).scalar()
     nxt = F.lead("bucket").over(Window.partitionBy("type_id").orderBy("bucket"))
-    until = F.coalesce(nxt - F.lit(interval), F.col("_last_bucket"))
-    spans = per.crossJoin(F.broadcast(last)).select("type_id", "bucket", until.alias("until"), "_l")
+    until = F.coalesce(nxt - F.lit(interval), last)
+    spans = per.select("type_id", "bucket", until.alias("until"), "_l")
     return spans.select(
         F.explode(F.sequence(F.col("bucket"), F.col("until"), F.lit(interval).cast("long"))).alias("_tick_s"),
         "type_id",
@@ -234,13 +234,15 @@ def alert_load_per_code(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
     replayed alert volume; the product with subscribers is never materialised.
     """
     per_tick = fired.groupBy("tick").agg(F.count(F.lit(1)).alias("fired"))
-    totals = per_tick.agg(
-        F.sum("fired").alias("_total"), F.count(F.lit(1)).alias("_ticks"),
-        F.max(F.struct(F.col("fired"), (-epoch_micros(F.col("tick"))).alias("_neg"), F.col("tick"))).alias("_peak"))
+    # One row of totals, used as a scalar subquery by every code row.
+    totals = per_tick.select(F.struct(
+        F.sum("fired").alias("total"), F.count(F.lit(1)).alias("ticks"),
+        F.max(F.struct(F.col("fired"), (-epoch_micros(F.col("tick"))).alias("_neg"), F.col("tick"))).alias("peak"))
+    ).scalar()
     codes = active_subscribers(subscribers).groupBy("code").agg(F.count(F.lit(1)).alias("_m"))
-    return codes.crossJoin(totals).select(
+    return codes.select(
         "code",
-        (F.col("_m") * F.coalesce(F.col("_total"), F.lit(0))).cast("long").alias("notifications"),
-        F.col("_ticks").cast("long").alias("ticks_alerted"),
-        F.col("_peak.tick").alias("peak_tick"),
-        (F.col("_m") * F.coalesce(F.col("_peak.fired"), F.lit(0))).cast("long").alias("peak_notifications"))
+        (F.col("_m") * F.coalesce(totals["total"], F.lit(0))).cast("long").alias("notifications"),
+        totals["ticks"].cast("long").alias("ticks_alerted"),
+        totals["peak"]["tick"].alias("peak_tick"),
+        (F.col("_m") * F.coalesce(totals["peak"]["fired"], F.lit(0))).cast("long").alias("peak_notifications"))

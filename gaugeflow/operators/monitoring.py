@@ -97,12 +97,12 @@ def stale_sensors(readings: DataFrame, sensors: DataFrame, silence_hours: float
     # sensor_id is never NULL in stored readings; saying so keeps both uses of ``last`` identical.
     last = readings.filter(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(
         F.max("created_at").alias("last_created_at"))
-    # Reference time: the greatest arrival, taken from the per-sensor maxima so the readings are
-    # scanned once (the one-row aggregate reads the same summary the join reads).
-    ref = last.agg(F.max(F.struct("last_created_at", "sensor_id"))["last_created_at"].alias("_ref"))
+    # Reference time: the greatest arrival, a scalar subquery over the per-sensor maxima so the
+    # readings are scanned once (the one-row aggregate reads the same summary the join reads).
+    ref = last.agg(F.max(F.struct("last_created_at", "sensor_id"))["last_created_at"]).scalar()
     ts = typed_sensors(sensors).select("sensor_id", "gateway_id", "type_id")
-    j = ts.join(last, "sensor_id", "left").crossJoin(F.broadcast(ref))
-    silent_s = (epoch_micros(F.col("_ref")) - epoch_micros(F.col("last_created_at"))) / F.lit(MICROS)
+    j = ts.join(last, "sensor_id", "left")
+    silent_s = (epoch_micros(ref) - epoch_micros(F.col("last_created_at"))) / F.lit(MICROS)
     hours = silent_s / F.lit(3600.0)
     stale = F.col("last_created_at").isNull() | (silent_s > F.lit(silence_hours * 3600.0))
     return j.filter(stale).select("sensor_id", "gateway_id", "type_id", "last_created_at",

@@ -49,16 +49,50 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "IsNotNull(gathered_at)" in plan
 
 
+def _seq(scala_seq):
+    return [scala_seq.apply(i) for i in range(scala_seq.size())]
+
+
+def _scans_in(plan, table):
+    """File scans of ``table`` in an executed plan, walking adaptive stages and subqueries.
+
+    Reused exchanges and reused subqueries are not descended into: they read no input again.
+    """
+    kind = plan.getClass().getSimpleName()
+    if kind in ("ReusedExchangeExec", "ReusedSubqueryExec"):
+        return 0
+    count = 0
+    if kind == "FileSourceScanExec" and f"/{table}.parquet" in plan.relation().location().toString() + \
+            str(_seq(plan.relation().location().rootPaths())):
+        count += 1
+    if kind == "AdaptiveSparkPlanExec":
+        kids = [plan.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        kids = [plan.plan()]
+    else:
+        kids = _seq(plan.children())
+    kids += _seq(plan.subqueries())
+    return count + sum(_scans_in(k, table) for k in kids)
+
+
 def _final_scans(df, table):
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    return len(re.findall(r"FileScan parquet .*?/" + table + r"\.parquet\]", final))
+    return _scans_in(df._jdf.queryExecution().executedPlan(), table)
 
 
 @pytest.mark.parametrize("fn, table", [
     (monitoring.reporting_gaps, "readings"), (monitoring.stale_sensors, "readings"), (alerting.alert_replay, "readings"),
-    (alerting.conditions_replay, "readings"), (ingest.gateway_last_seen, "raw_messages"),
+    (alerting.conditions_replay, "readings"), (alerting.alert_load_per_code, "readings"),
+    (ingest.gateway_last_seen, "raw_messages"),
     (ingest.sensor_catalog, "raw_messages"), (ingest.catalog_changes, "raw_messages"),
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_large_tables_are_read_once(spark, data_dir, fn, table):
     assert _final_scans(fn(spark, f"{data_dir}/sf0.001"), table) == 1
+
+
+def test_scan_counter_sees_every_read(spark, data_dir):
+    path = f"{data_dir}/sf0.001/readings.parquet"
+    once = spark.read.parquet(path).select("sensor_id")
+    twice = once.unionByName(spark.read.parquet(path).select("sensor_id").filter("sensor_id > 'a'"))
+    assert _final_scans(once, "readings") == 1
+    assert _final_scans(twice, "readings") == 2
