@@ -174,6 +174,24 @@ def gateway_traffic_daily(decoded: DataFrame) -> DataFrame:
         F.count_if(F.col("branch") == "identification").alias("identifications"))
 
 
+def gateway_silences(decoded: DataFrame, silence_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
+    """Consecutive valid messages of a gateway (by arrival, then seq) more than ``silence_seconds`` apart.
+
+    A gateway that samples every 600 s and goes quiet for three periods or more has lost power or
+    its uplink. Only messages that would be stored count; rejected ones say nothing about the
+    gateway being alive. Busy gateways are split into arrival buckets by the next-row helper, so
+    no gateway's traffic lands in one task.
+    """
+    v = decoded.filter(F.col("reason").isNull() & F.col("gateway_id").isNotNull()).select(
+        "gateway_id", "received_at", "seq")
+    bucket = F.floor(epoch_micros(F.col("received_at")) / F.lit(bucket_seconds * MICROS))
+    n = with_next(v, "gateway_id", ["received_at", "seq"], bucket, ["received_at"])
+    quiet = ((epoch_micros(F.col("next_received_at")) - epoch_micros(F.col("received_at"))) / F.lit(MICROS)).cast("double")
+    return n.filter(F.col("next_received_at").isNotNull() & (quiet > F.lit(float(silence_seconds)))).select(
+        "gateway_id", F.col("received_at").alias("silent_from"), F.col("next_received_at").alias("silent_until"),
+        quiet.alias("silent_seconds"))
+
+
 def busiest_gateways(decoded: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` gateways by valid messages; ties by ascending id. A top-k report, so it limits."""
     v = decoded.filter(F.col("reason").isNull() & F.col("gateway_id").isNotNull())

@@ -102,6 +102,11 @@ def gateway_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
     return M.gateway_traffic_daily(decoded(spark, root))
 
 
+def gateway_silences(spark: SparkSession, root: str) -> DataFrame:
+    """Periods longer than half an hour in which a gateway sent no valid message."""
+    return M.gateway_silences(decoded(spark, root))
+
+
 def busiest_gateways(spark: SparkSession, root: str) -> DataFrame:
     return M.busiest_gateways(decoded(spark, root))
 

@@ -151,3 +151,18 @@ def device_driver_census(elements):
 
 def day_of(ts: dt.datetime) -> dt.date:
     return ts.date()
+
+
+def gateway_silences(valid, silence_seconds=1800):
+    per = defaultdict(list)
+    for seq, received_at, _, gw, _ in valid:
+        if gw is not None:
+            per[gw].append((received_at, seq))
+    out = []
+    for gw, rows in per.items():
+        rows.sort()
+        for (a, _), (b, _) in zip(rows, rows[1:]):
+            quiet = (b - a) / dt.timedelta(seconds=1)
+            if quiet > silence_seconds:
+                out.append((gw, a, b, quiet))
+    return sorted(out)

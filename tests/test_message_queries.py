@@ -129,3 +129,30 @@ def test_ingest_then_alert_matches_sql_over_the_ingested_tables(spark, case):
     a = CMP.rows_of_spark(df)
     b = CMP.rows_of_duck(con, alerting.ALERT_NOTIFICATIONS_SQL, df.columns)
     assert CMP.same_rows(a, b), CMP.diff(a, b)
+
+
+def test_gateway_silences(spark, case):
+    got = sorted(tuple(r) for r in ingest.gateway_silences(spark, case["root"]).collect())
+    assert got == Q.gateway_silences(case["m"]["valid"])
+
+
+def test_gateway_silences_on_built_rows(spark):
+    from gaugeflow.operators.monitoring import gateway_silences
+
+    t0 = dt.datetime(2026, 3, 1, 0, 0, 0)
+
+    def at(seconds):
+        return t0 + dt.timedelta(seconds=seconds)
+
+    rows = [
+        ("g1", at(0), 1, None), ("g1", at(0), 2, None),            # same arrival twice
+        ("g1", at(1800), 3, None),                                  # exactly the limit: not a silence
+        ("g1", at(3600.5), 4, None),                                # 1800.5 s later
+        ("g1", at(3700), 5, "bad_value"),                           # rejected: does not end a silence
+        ("g1", at(3 * 86400), 6, None),                             # across many empty hours
+        (None, at(10), 7, None), (None, at(99999), 8, None),        # no gateway
+        ("g2", at(5), 9, None),                                     # single message
+    ]
+    df = spark.createDataFrame(rows, "gateway_id string, received_at timestamp_ntz, seq long, reason string")
+    got = sorted(tuple(r) for r in gateway_silences(df).collect())
+    assert got == [("g1", at(1800), at(3600.5), 1800.5), ("g1", at(3600.5), at(3 * 86400), 3 * 86400 - 3600.5)]
