@@ -227,6 +227,44 @@ def episodes(fired: DataFrame, interval: int = TICK_SECONDS) -> DataFrame:
     ).drop("_island")
 
 
+def cooldown_summary(fired: DataFrame, cooldown_seconds: int = 3600, interval: int = TICK_SECONDS) -> DataFrame:
+    """Per rule, the ticks it fired at and the alerts it would send with a minimum quiet period.
+
+    With a cool-down, a rule that fires at a tick alerts only if its previous alert was at least
+    ``cooldown_seconds`` earlier. Inside a run of consecutive ticks the alerts fall every ``k``
+    ticks from the run's first allowed tick (``k`` = cool-down in ticks), so each run is settled
+    in closed form from the tick of the alert before it. Only runs that start less than ``k``
+    ticks after the previous run ends depend on it; the rule's runs are cut into independent
+    chains wherever that gap is ``k`` or more, and each chain folds its runs in order. A chain
+    holds at most one entry per run, so its length is bounded by the ticks in the history.
+
+    Columns: rule_id, ticks_fired, alerts_sent.
+    """
+    k = max(1, -(-cooldown_seconds // interval))
+    runs = episodes(fired, interval).select(
+        "rule_id", "ticks",
+        F.floor(epoch_micros(F.col("start_tick")) / F.lit(interval * MICROS)).alias("s"),
+        F.floor(epoch_micros(F.col("end_tick")) / F.lit(interval * MICROS)).alias("e"))
+    w = Window.partitionBy("rule_id").orderBy("s")
+    fresh = F.coalesce(F.col("s") - F.lag("e").over(w) >= F.lit(k), F.lit(True))
+    chained = runs.withColumn("_fresh", fresh.cast("int")).withColumn(
+        "_chain", F.sum("_fresh").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    chains = chained.groupBy("rule_id", "_chain").agg(
+        F.sum("ticks").alias("ticks"), F.sort_array(F.collect_list(F.struct("s", "e"))).alias("_runs"))
+
+    def fold(acc, run):
+        first = F.when(acc["last"].isNull(), run["s"]).otherwise(F.greatest(run["s"], acc["last"] + F.lit(k)))
+        count = (F.floor((run["e"] - first) / F.lit(k)) + F.lit(1)).cast("long")
+        sent = F.struct((first + (count - F.lit(1)) * F.lit(k)).cast("long").alias("last"),
+                        (acc["sent"] + count).alias("sent"))
+        return F.when(first <= run["e"], sent).otherwise(acc)
+
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.lit(0).cast("long").alias("sent"))
+    per_chain = chains.select("rule_id", "ticks", F.aggregate("_runs", start, fold)["sent"].alias("sent"))
+    return per_chain.groupBy("rule_id").agg(
+        F.sum("ticks").cast("long").alias("ticks_fired"), F.sum("sent").cast("long").alias("alerts_sent"))
+
+
 def alert_load_per_code(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per active chat code, the notifications the replayed timer would have sent it.
 

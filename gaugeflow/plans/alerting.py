@@ -94,6 +94,11 @@ def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     return A.episodes(alert_replay(spark, root))
 
 
+def rule_cooldown_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule, replayed firings against the alerts a one-hour cool-down would let through."""
+    return A.cooldown_summary(alert_replay(spark, root))
+
+
 def conditions_replay(spark: SparkSession, root: str) -> DataFrame:
     return A.conditions_by_tick(_states(spark, root))
 

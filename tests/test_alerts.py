@@ -86,3 +86,51 @@ def test_replay_reading_on_tick_counts_and_values_carry(spark):
     assert fired == [t, t + dt.timedelta(minutes=10), t + dt.timedelta(minutes=20)]
     ep = A.episodes(A.replay_fired(states, ru, la)).collect()
     assert [(r.start_tick, r.end_tick, r.ticks) for r in ep] == [(t, t + dt.timedelta(minutes=20), 3)]
+
+
+def _greedy_cooldown(fired, cooldown_ticks):
+    """Plain-Python cool-down: walk each rule's fired ticks in order, alerting when allowed."""
+    per = {}
+    for rule_id, tick in fired:
+        per.setdefault(rule_id, []).append(tick)
+    out = {}
+    for rule_id, ticks in per.items():
+        last, sent = None, 0
+        for t in sorted(ticks):
+            if last is None or (t - last) / dt.timedelta(seconds=600) >= cooldown_ticks:
+                last, sent = t, sent + 1
+        out[rule_id] = (len(ticks), sent)
+    return out
+
+
+def test_cooldown_on_built_ticks(spark):
+    t0 = dt.datetime(2026, 3, 1)
+
+    def tick(i):
+        return t0 + dt.timedelta(seconds=600 * i)
+
+    fired = (
+        [(1, tick(i)) for i in range(0, 14)]                                 # one long run
+        + [(2, tick(i)) for i in (0, 2, 4, 6, 8, 10)]                        # flapping every other tick
+        + [(3, tick(i)) for i in (0, 1, 7, 8, 9, 10, 11, 12, 13)]            # gap of exactly k ticks
+        + [(4, tick(i)) for i in (0, 1, 2, 3, 4, 5, 6, 11)]                  # gap of k - 1 ticks after the run
+        + [(5, tick(3))]                                                     # a single tick
+    )
+    df = spark.createDataFrame(fired, "rule_id long, tick timestamp_ntz")
+    got = {r.rule_id: (r.ticks_fired, r.alerts_sent) for r in A.cooldown_summary(df, 3600).collect()}
+    assert got == _greedy_cooldown(fired, 6)
+    assert got[1] == (14, 3) and got[2] == (6, 2) and got[3] == (9, 3)
+
+
+def test_cooldown_matches_greedy_on_replayed_history(spark, data_dir):
+    from gaugeflow.plans import alerting
+
+    for folder in ("odd", "sf0.001"):
+        root = f"{data_dir}/{folder}"
+        fired = [(r.rule_id, r.tick) for r in alerting.alert_replay(spark, root).select("rule_id", "tick").collect()]
+        got = {r.rule_id: (r.ticks_fired, r.alerts_sent) for r in alerting.rule_cooldown_replay(spark, root).collect()}
+        assert got == _greedy_cooldown(fired, 6)
+        # A cool-down of one tick lets every firing through.
+        one = {r.rule_id: (r.ticks_fired, r.alerts_sent) for r in A.cooldown_summary(
+            alerting.alert_replay(spark, root), 600).collect()}
+        assert all(t == s for t, s in one.values())
