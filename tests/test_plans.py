@@ -14,6 +14,7 @@ READ_ONLY = [
     ingest.sensor_announcement_history, ingest.catalog_changes, ingest.busiest_gateways, catalog.orphan_rows,
     catalog.environment_inventory, monitoring.reporting_gaps, monitoring.daily_type_stats, monitoring.untyped_reading_share,
     monitoring.type_value_quantiles_approx, monitoring.sensor_uptime_daily, rules.list_rules, rules.duplicate_rules,
+    alerting.rule_cooldown_replay, ingest.gateway_silences,
 ]
 
 
@@ -37,7 +38,7 @@ def test_latest_per_type_uses_no_window(spark, data_dir):
 def test_windows_are_partitioned(spark, data_dir):
     unpartitioned = re.compile(r"Window \[.*\], \[\], \[")
     for fn in (monitoring.reporting_gaps, ingest.sensor_announcement_history, alerting.alert_replay,
-               alerting.alert_episodes, rules.delete_rules):
+               alerting.alert_episodes, rules.delete_rules, alerting.rule_cooldown_replay, ingest.gateway_silences):
         df = fn(spark, f"{data_dir}/sf0.001")
         assert not unpartitioned.search(df._jdf.queryExecution().optimizedPlan().toString()), fn.__name__
 
