@@ -7,21 +7,23 @@ dictionary makes it smallest, and is rejected when another one comes as close.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 UNDETERMINED = "und"
-LEVEL = 3
+LEVEL = 6
 #: Bytes compressed at a time: a dictionary helps only text close to it.
-BLOCK_BYTES = 4096
+BLOCK_BYTES = 8192
 #: Everything of the ASCII range that is no lower-case letter becomes a space.
 LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
+#: Shorter texts are repeated up to this size: zstandard leaves blocks as they are when they save it little.
+SHORT_BYTES = 200
 HAS_LETTER = regex.compile(r"\p{L}").search
 
 
@@ -30,7 +32,7 @@ def prepared(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(LETTERS).split())
 
 
-def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", docs_per_lang: int = 64, chars_per_doc: int = 2048) -> dict[str, bytes]:
+def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", docs_per_lang: int = 256, chars_per_doc: int = 2048) -> dict[str, bytes]:
     """A dictionary for each language, of at most ``docs_per_lang`` x ``chars_per_doc`` characters.
 
     The documents are picked by a hash of their id, so the pick is the same in each run and its size
@@ -60,35 +62,42 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.Z
 
 def sizes(text: bytes, dictionaries: tuple[tuple[str, bytes], ...]) -> np.ndarray:
     """Compressed bytes of a prepared text with each dictionary."""
+    if len(text) < SHORT_BYTES:
+        text = (text + b" ") * (SHORT_BYTES // (len(text) + 1) + 1)
     blocks = [text[k : k + BLOCK_BYTES] for k in range(0, len(text), BLOCK_BYTES)]
     return np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors(dictionaries)], float)
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 1) -> DataFrame:
-    """One row per document: doc_id, lang_pred, score, accepted.
+def classifier(spark: SparkSession, dictionaries: dict[str, bytes], min_bytes: int = 1) -> Callable[[Column], Column]:
+    """A function from a text column to (lang_pred, score, accepted).
 
     ``score`` is near 1 when the best dictionary saves many bytes over the others and 1 / n when n of
     them tie. ``accepted`` is false when the best saves less than ``min_bytes`` over the next, and for
     ``und``: null texts and texts without a letter. Ties go to the first language in code-point order.
-    Without any dictionary every text is ``und``. Whole texts count. Repeated rows stay repeated.
+    Without any dictionary every text is ``und``. Whole texts count.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(dictionaries.items())))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            langs, scores, accepted = [], [], []
-            for text in batch.column(1):
-                text = text.as_py()
-                if not known or text is None or not HAS_LETTER(text):
-                    langs.append(UNDETERMINED), scores.append(0.0), accepted.append(False)
-                    continue
-                size = sizes(prepared(text), known)
-                best = int(size.argmin())
-                over = size - size[best]
-                langs.append(known[best][0])
-                scores.append(float(1 / np.exp2(-np.minimum(over, 1000)).sum()))
-                accepted.append(bool(np.delete(over, best).min(initial=np.inf) >= min_bytes))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], ["doc_id", "lang_pred", "score", "accepted"])
-
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col)).mapInArrow(run, "doc_id long, lang_pred string, score double, accepted boolean")
+    shared = spark.sparkContext.broadcast(tuple(sorted(dictionaries.items())))
+
+    @F.arrow_udf("lang_pred string, score double, accepted boolean")
+    def classify(texts: pa.Array) -> pa.Array:
+        known, found = shared.value, []
+        for text in texts:
+            text = text.as_py()
+            if not known or text is None or not HAS_LETTER(text):
+                found.append((UNDETERMINED, 0.0, False))
+                continue
+            size = sizes(prepared(text), known)
+            best = int(size.argmin())
+            over = size - size[best]
+            score = float(1 / np.exp2(-np.minimum(over, 1000)).sum())
+            found.append((known[best][0], score, bool(np.delete(over, best).min(initial=np.inf) >= min_bytes)))
+        langs, scores, accepted = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], ["lang_pred", "score", "accepted"])
+
+    return classify
+
+
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 1) -> DataFrame:
+    """One row per document, repeated rows included: doc_id and what ``classifier`` finds."""
+    found = classifier(docs.sparkSession, dictionaries, min_bytes)(F.col(text_col))
+    return docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
