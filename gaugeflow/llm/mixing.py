@@ -62,7 +62,7 @@ def mix(
     weights: tuple[float, ...] = WEIGHTS,
     ramps: tuple[tuple[float, float], ...] = RAMPS,
     max_reads: int = 3,
-    slice_rows: int = 100_000,
+    slice_rows: int = 10_000,
 ) -> DataFrame:
     """One row per document: doc_id, size, source_size, target, taken, reads, position.
 

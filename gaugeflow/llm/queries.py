@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gaugeflow.llm import bpe, exact_dedup, language, mixing, simhash
+from gaugeflow.llm import bpe, exact_dedup, language, mixing, quality, secret_scan, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,3 +48,24 @@ def equal_documents(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document the training mix takes, and when."""
     return mixing.mix(table(spark, root, "documents")).orderBy("position", "doc_id")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of credentials in every document."""
+    found = secret_scan.scan(table(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    base = listed(F.filter("spans", lambda s: s["kind"] != "random"))
+    return found.select("doc_id", *[of(k).alias(f"n_{k}") for k in secret_scan.KINDS], F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from labelled documents outside the held-out third."""
+    docs = table(spark, root, "documents")
+    weights = quality.train(*quality.sample(docs.where(~held_out(F.col("doc_id"))), table(spark, root, "labels"), "quality"))
+    return quality.quality(docs, weights).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
