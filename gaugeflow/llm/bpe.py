@@ -12,7 +12,7 @@ runs of other signs, and an end-of-word mark.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from unicodedata import normalize
@@ -35,6 +35,10 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+ID_BITS, PLACE_BITS, GONE = 24, 40, -1
+PLACES = (1 << PLACE_BITS) - 1
+
+
 class Words(dict):
     """The ids of white-space separated words, as little-endian 32-bit integers; filled when asked."""
 
@@ -60,9 +64,10 @@ class Bpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t.encode() for t, i in [*vocab.items(), *self.special.items()]}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.rank = {(vocab[a] << 32) | vocab[b]: k for k, (a, b) in enumerate(pairs)}
+        # Two ids in one integer, and ranks above the place in a word, keep the merge loop short.
+        self.rank = {vocab[a] << ID_BITS | vocab[b]: k << PLACE_BITS for k, (a, b) in enumerate(pairs)}
+        self.pairs = list(self.rank)
         self.merged = [vocab[a + b] for a, b in pairs]
-        self.parts = [(vocab[a], vocab[b]) for a, b in pairs]
         letters = byte_letters()
         self.inner, self.final = [vocab[c] for c in letters], [vocab[c + self.end] for c in letters]
         self.pieces = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+").findall
@@ -72,25 +77,27 @@ class Bpe:
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece of a word."""
-        symbols = [*map(self.inner.__getitem__, piece[:-1]), self.final[piece[-1]]]
-        size, rank = len(symbols), self.rank
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        queue = [(r << 32) | i for i in range(size - 1) if (r := rank.get((symbols[i] << 32) | symbols[i + 1])) is not None]
+        inner, rank, pairs, merged = self.inner, self.rank.get, self.pairs, self.merged
+        symbols = [inner[b] for b in piece]
+        symbols[-1] = self.final[piece[-1]]
+        size = len(symbols)
+        queue = [r | i for i in range(size - 1) if (r := rank(symbols[i] << ID_BITS | symbols[i + 1])) is not None]
         heapify(queue)
+        symbols.append(GONE)  # what the last symbol points to
+        after, before = list(range(1, size + 2)), list(range(-1, size))
         while queue:
             entry = heappop(queue)
-            r, i = entry >> 32, entry & 0xFFFFFFFF
+            r, i = entry >> PLACE_BITS, entry & PLACES
             j = after[i]
-            if j >= size or (symbols[i], symbols[j]) != self.parts[r]:
+            if symbols[i] < 0 or symbols[i] << ID_BITS | symbols[j] != pairs[r]:
                 continue  # stale
-            symbols[i], symbols[j] = self.merged[r], -1
+            symbols[i], symbols[j] = merged[r], GONE
             after[i] = k = after[j]
-            if k < size:
-                before[k] = i
-                if (r := rank.get((symbols[i] << 32) | symbols[k])) is not None:
-                    heappush(queue, (r << 32) | i)
-            if (h := before[i]) >= 0 and (r := rank.get((symbols[h] << 32) | symbols[i])) is not None:
-                heappush(queue, (r << 32) | h)
+            before[k] = i
+            if symbols[k] >= 0 and (r := rank(symbols[i] << ID_BITS | symbols[k])) is not None:
+                heappush(queue, r | i)
+            if (h := before[i]) >= 0 and (r := rank(symbols[h] << ID_BITS | symbols[i])) is not None:
+                heappush(queue, r | h)
         return [s for s in symbols if s >= 0]
 
     def word_ids(self, word: str) -> list[int]:
@@ -145,31 +152,29 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """One row per document: doc_id, n_tokens, ids (little-endian unsigned 32-bit integers).
 
-    Null and empty texts have no ids. Texts are encoded whole. Repeated rows stay repeated.
+    With ``decoded``, also the text that the ids decode to, found in the same pass. Null and empty texts
+    have no ids. Texts are encoded whole. Repeated rows stay repeated.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(tokenizer.value)
-        ids = ((i.as_py(), bpe.encode(t.as_py() or b"")) for b in batches for i, t in zip(b.column(0), b.column(1)))
-        return in_batches(((i, len(x) // 4, x) for i, x in ids), schema, 2)
-
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(run, "doc_id long, n_tokens long, ids binary")
+    return _run(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")), tokenizer_file, Bpe.encode, decoded)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """The rows of ``encode`` with the column decoded: the text that their ids stand for."""
-    tokenizer = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())])
+    return _run(encoded.select("doc_id", "ids"), tokenizer_file, lambda _, ids: ids, True)
+
+
+def _run(rows: DataFrame, tokenizer_file: str, to_ids: Callable[[Bpe, bytes], bytes], decoded: bool) -> DataFrame:
+    tokenizer = rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())]
+    schema = pa.schema(fields if decoded else fields[:3])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(tokenizer.value)
-        rows = (tuple(c.as_py() for c in row) for b in batches for row in zip(*b.columns))
-        return in_batches(((i, n, x, bpe.decode(x)) for i, n, x in rows), schema, 3)
+        ids = ((i.as_py(), to_ids(bpe, x.as_py() or b"")) for b in batches for i, x in zip(b.column(0), b.column(1)))
+        return in_batches(((i, len(x) // 4, x, *([bpe.decode(x)] if decoded else ())) for i, x in ids), schema, len(schema) - 1)
 
-    plain = encoded.select("doc_id", "n_tokens", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded binary")
-    return plain.withColumn("decoded", F.col("decoded").cast("string"))
+    found = rows.mapInArrow(run, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * decoded)
+    return found.withColumn("decoded", F.col("decoded").cast("string")) if decoded else found

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gaugeflow.llm import bpe, exact_dedup, language, mixing, quality, secret_scan, simhash
+from gaugeflow.llm import bpe, exact_dedup, language, mixing, quality, secret_scan, simhash, token_files
+from gaugeflow.session import fresh_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    both = bpe.decode(bpe.encode(table(spark, root, "documents"), tokenizer_file()), tokenizer_file())
+    both = bpe.encode(table(spark, root, "documents"), tokenizer_file(), decoded=True)
     return both.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -69,3 +70,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     weights = quality.train(*quality.sample(docs.where(~held_out(F.col("doc_id"))), table(spark, root, "labels"), "quality"))
     return quality.quality(docs, weights).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document written to token files, and its place, length and checksum as read back from them."""
+    folder = fresh_folder(spark, "token-files")
+    token_files.write(table(spark, root, "documents"), folder, tokenizer_file())
+    return token_files.read(spark, folder)

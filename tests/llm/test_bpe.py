@@ -17,6 +17,7 @@ def test_same_ids_and_text_as_the_library(spark, tokenizer_file, odd_docs, store
     for docs in (odd_docs, stored_docs.select("doc_id", "text")):
         texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
         found = decode(encode(docs, tokenizer_file), tokenizer_file).collect()
+        assert sorted(found, key=repr) == sorted(encode(docs, tokenizer_file, decoded=True).collect(), key=repr)
         assert len(found) == docs.count()
         for r in found:
             ids = tokenizer.encode(texts[r["doc_id"]], add_special_tokens=False).ids
