@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gaugeflow.llm import bpe, exact_dedup, language, mixing, quality, secret_scan, simhash, token_files
+from gaugeflow.llm import bpe, exact_dedup, language, main_text, mixing, quality, secret_scan, simhash, token_files, vector_links
 from gaugeflow.session import fresh_folder
 
 
@@ -77,3 +77,13 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "token-files")
     token_files.write(table(spark, root, "documents"), folder, tokenizer_file())
     return token_files.read(spark, folder)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored page."""
+    return table(spark, root, "pages").select("page_id", "url", main_text.extract(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of stored embeddings linked by a cosine of at least 0.95."""
+    return vector_links.link_vectors(table(spark, root, "embeddings"), threshold=0.95)
