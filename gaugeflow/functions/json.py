@@ -13,8 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
 # Top-level message fields we read; every other field is ignored.
 ENVELOPE = T.StructType([
     T.StructField("type", T.VariantType()),
@@ -23,12 +21,10 @@ ENVELOPE = T.StructType([
     T.StructField("gathered_at", T.VariantType()),
     T.StructField("gateway", T.VariantType()),
     T.StructField("devices", T.VariantType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -38,36 +34,30 @@ STRICT_JSON = {
     "allowComments": "false",
 }
 
-_REPLACEMENT = "�"
-
-# White space JSON allows around values: space, tab, line feed, carriage return.
-_JSON_SPACE = " \t\n\r"
+# A valid UTF-8 sequence, its bytes read as the characters U+0000 to U+00FF; or else any one byte.
+_SEQUENCE_OR_BYTE = (
+    r"(?s)([\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+    r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})|."
+)
 
 
 def decode_utf8(payload: Column) -> Column:
-    """Bytes to text, dropping every invalid UTF-8 byte sequence.
-
-    Valid payloads are cast as they are. Invalid ones are repaired with ``make_valid_utf8``,
-    which writes U+FFFD for each bad sequence, and those marks are then removed.
-    """
-    return (
-        F.when(F.is_valid_utf8(payload), payload.cast("string"))
-        .otherwise(F.translate(F.make_valid_utf8(payload), _REPLACEMENT, ""))
-    )
-
+    """Bytes to text, dropping every byte that belongs to no valid UTF-8 sequence."""
+    repaired = F.encode(F.regexp_replace(F.decode(payload, "ISO-8859-1"), _SEQUENCE_OR_BYTE, "$1"), "ISO-8859-1")
+    return F.when(F.is_valid_utf8(payload), payload.cast("string")).otherwise(repaired.cast("string"))
 
-def parse_envelope(text: Column) -> Column:
-    """Strictly parse the text into the envelope struct; non-objects set the corrupt column."""
-    return F.from_json(text, ENVELOPE, STRICT_JSON)
 
+def parse_object(text: Column) -> Column:
+    """The envelope of a text that is exactly one JSON object, else NULL.
 
-def is_json_object(text: Column, env: Column) -> Column:
-    """True when the text is exactly one JSON object: parsed, not corrupt, nothing after it."""
-    return (
-        env.isNotNull()
-        & env[CORRUPT].isNull()
-        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    )
+    JSON readers stop after the first value, whatever follows. So the text is parsed as the first
+    element of an array that ends with a mark, the text's own hash: any further content either breaks
+    the array or changes its length.
+    """
+    mark = F.md5(text)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"type":"'), mark, F.lit('"}]')), T.ArrayType(ENVELOPE), STRICT_JSON)
+    marked = F.try_variant_get(F.get(both, F.lit(1))["type"], "$", "string") == mark
+    return F.when((F.size(both) == 2) & marked, F.get(both, F.lit(0)))
 
 
 def json_kind(v: Column) -> Column:

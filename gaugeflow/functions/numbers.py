@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits with an optional point (digits on at least one side), optional exponent.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # White space trimmed around a number: space, tab, line feed, carriage return, VT, FF.
 _EDGE_SPACE = " \t\n\r\x0b\x0c"
@@ -29,7 +29,7 @@ def number_from_text(s: Column) -> Column:
     ``nan`` or ``Infinity``.
     """
     t = strip_space(s)
-    x = F.when(t.rlike(NUMBER_TEXT), t.cast("double"))
+    x = F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
     return F.when(is_finite(x), x)
 
 

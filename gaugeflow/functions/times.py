@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Y-M-D before the first T, H:M:S after it up to the first dot; anything after the dot is ignored.
-DEVICE_TIME = r"(?s)^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\..*)?$"
+DEVICE_TIME = r"(?s)^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\..*)?\z"
 
 MICROS = 1_000_000
 
@@ -50,7 +50,7 @@ def device_time(s: Column) -> Column:
     """
     ok = s.rlike(DEVICE_TIME)
     parts = F.split(F.translate(F.substring_index(s, ".", 1), "-T:", ",,,"), ",")
-    y, mo, d, h, mi, se = (F.get(parts, i).cast("int") for i in range(6))
+    y, mo, d, h, mi, se = (F.get(parts, i).try_cast("int") for i in range(6))
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, se)
     return F.when(ok & (y >= F.lit(1)), ts)
 

@@ -36,20 +36,6 @@ def _data_value(data: Column) -> tuple[Column, Column]:
     return present, F.coalesce(from_number, from_text)
 
 
-def spread_for_parse(raw: DataFrame) -> DataFrame:
-    """Spread a batch over all cores before the CPU-heavy parse when it arrives in few partitions.
-
-    Large landed tables already scan as many splits; a small batch or a file with few row groups
-    can arrive as one or two partitions and would leave most cores idle during parsing. Only
-    then is it redistributed round-robin (no key, so no skew).
-    """
-    if raw.isStreaming:
-        return raw
-    want = raw.sparkSession.sparkContext.defaultParallelism
-    have = raw.rdd.getNumPartitions()
-    return raw.repartition(want) if have < want else raw
-
-
 def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct ``seq``: its routing branch, reject reason and normalised fields.
 
@@ -62,11 +48,11 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     # this setting the VARIANT parser would reject the whole message.
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = J.decode_utf8(F.col("payload"))
-    parsed = spread_for_parse(raw).select("seq", "received_at", text.alias("_text")).select(
-        "seq", "received_at", "_text", J.parse_envelope(F.col("_text")).alias("_env")
+    parsed = raw.select("seq", "received_at", text.alias("_text")).select(
+        "seq", "received_at", "_text", J.parse_object(F.col("_text")).alias("_env")
     )
     env = F.col("_env")
-    is_obj = J.is_json_object(F.col("_text"), env)
+    is_obj = env.isNotNull()
     msg_type = F.when(is_obj, J.string_at(env["type"]))
     branch = F.when(msg_type.isin(*BRANCHES), msg_type).otherwise(F.lit(DROPPED))
     sensor_id = J.string_at(env["uuid"])

@@ -18,11 +18,11 @@ from gaugeflow.operators.numbering import number_rows
 RULE_COLUMNS = ("id", "sensor_id", "type_id", "condition", "value", "created_at", "updated_at")
 
 # A threshold token: '/' then digits with an optional '.digits', at most 12 characters after '/'.
-VALUE_TOKEN = r"^/[0-9]+(\.[0-9]+)?$"
+VALUE_TOKEN = r"^/[0-9]+(\.[0-9]+)?\z"
 MAX_VALUE_CHARS = 12
 
 # A rule id token: '/' then digits only.
-ID_TOKEN = r"^/[0-9]+$"
+ID_TOKEN = r"^/[0-9]+\z"
 
 
 def validate_rule_requests(requests: DataFrame, labels: DataFrame) -> DataFrame:

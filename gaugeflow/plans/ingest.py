@@ -10,6 +10,7 @@ from gaugeflow.operators import ingest as I
 from gaugeflow.operators import monitoring as M
 from gaugeflow.plans import jobs
 from gaugeflow.session import fresh_folder
+from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
 
 
@@ -17,24 +18,38 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
     return I.decode_messages(read_table(spark, root, "raw_messages"))
 
 
+def _stored(spark: SparkSession, name: str, rows: DataFrame, date_col: str) -> DataFrame:
+    """Write the rows to a fact table of a fresh store and return what the table then holds."""
+    store = TableStore(spark, fresh_folder(spark, name))
+    store.write_fact(name, rows, 1, date_col)
+    return store.read_fact(name)
+
+
+def _new_version(spark: SparkSession, name: str, merged: DataFrame) -> DataFrame:
+    """Write a merged catalog table as a new version and return that version."""
+    store = TableStore(spark, fresh_folder(spark, name))
+    store.write_dim(name, merged, 1)
+    return store.read_dim(name)
+
+
 def route_messages(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct landed message with its top-level type and routing branch."""
     return I.route_messages(decoded(spark, root))
 
 
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Messages that cannot be stored, with the first reason that applies."""
-    return I.rejected_messages(decoded(spark, root))
+    """Write the messages that cannot be stored, with the first reason that applies, to the rejects table."""
+    return _stored(spark, "rejects", I.rejected_messages(decoded(spark, root)), "received_at")
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    """Valid publications normalised into stored readings."""
-    return I.readings(decoded(spark, root))
+    """Append valid publications, normalised, to the readings table."""
+    return _stored(spark, "readings", I.readings(decoded(spark, root)), "created_at")
 
 
 def gateway_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Valid gateway logs with their device time."""
-    return I.gateway_logs(decoded(spark, root))
+    """Append valid gateway logs with their device time to the logs table."""
+    return _stored(spark, "logs", I.gateway_logs(decoded(spark, root), with_arrival=True), "arrival")
 
 
 def announced_devices(spark: SparkSession, root: str) -> DataFrame:
@@ -45,13 +60,14 @@ def announced_devices(spark: SparkSession, root: str) -> DataFrame:
 def sensor_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The sensor catalog merged with the landed batch."""
     d = decoded(spark, root)
-    return C.contract_sensors(C.merge_sensors(read_table(spark, root, "sensors"), I.announced_devices(d), I.readings(d)))
+    merged = C.merge_sensors(read_table(spark, root, "sensors"), I.announced_devices(d), I.readings(d))
+    return C.contract_sensors(_new_version(spark, "sensors", merged))
 
 
 def gateway_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The gateway catalog with gateways first seen in the batch registered."""
     d = decoded(spark, root)
-    return C.contract_gateways(C.merge_gateways(read_table(spark, root, "gateways"), C.gateway_candidates(d)))
+    return C.contract_gateways(_new_version(spark, "gateways", C.merge_gateways(read_table(spark, root, "gateways"), C.gateway_candidates(d))))
 
 
 def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +143,7 @@ def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest job over all landed messages into a fresh store; row counts of its tables."""
     store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "ingest"))
     jobs.ingest_batch(store, read_table(spark, root, "raw_messages"), batch=1)
+    store.drop_stage(1)
     return jobs.ingest_counts(store)
 
 

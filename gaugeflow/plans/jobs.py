@@ -28,17 +28,19 @@ def stage_decoded(store: TableStore, raw: DataFrame, batch: int) -> DataFrame:
     decoded = I.decode_messages(raw).withColumn("arrival_date", F.to_date("received_at"))
     if store.exists(store.path("messages")):
         full = store.spark.read.option("basePath", store.path("messages")).parquet(store.path("messages"))
-        prior = full.filter(F.col("batch") < batch).select("seq", "arrival_date")
+        # Literal dates, so that only these partitions of the ledger are listed and read.
+        first, last = raw.agg(F.to_date(F.min("received_at")), F.to_date(F.max("received_at"))).first()
+        dates = F.col("arrival_date").between(F.lit(first), F.lit(last))
+        prior = full.filter(dates & (F.col("batch") < batch)).select("seq", "arrival_date")
         decoded = decoded.join(prior, ["arrival_date", "seq"], "left_anti")
-    staged = f"{store.path('_staging')}/batch={batch}"
-    decoded.write.mode("overwrite").parquet(staged)
-    return store.spark.read.parquet(staged)
+    return store.stage(decoded, batch)
 
 
 def ingest_batch(store: TableStore, raw: DataFrame, batch: int) -> dict[str, DataFrame]:
     """Ingest one landed batch: facts appended by arrival date, catalog merged as a new version.
 
-    Re-running a batch id overwrites its own partitions and version, so retries are idempotent.
+    Re-running a batch id overwrites its own partitions and version, so retries are idempotent. The
+    caller drops the batch's stage when it has no more use for the decoded messages.
     """
     d = stage_decoded(store, raw, batch)
     new_readings = I.readings(d)

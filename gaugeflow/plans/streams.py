@@ -24,7 +24,7 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed messages through ingest in several micro-batches; row counts at the end."""
     folder = fresh_folder(spark, "stream-ingest")
     store = jobs.bootstrap_store(spark, root, f"{folder}/store")
-    q = SJ.start_ingest(spark, store, _landed_messages(spark, root, folder))
+    q = SJ.start_ingest(spark, store, _landed_messages(spark, root, folder), max_files=1)
     q.awaitTermination()
     return jobs.ingest_counts(store)
 
@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_latest_per_sensor(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "stream-latest")
     store = TableStore(spark, f"{folder}/store")
-    q = SJ.start_latest_per_sensor(spark, store, _landed_messages(spark, root, folder))
+    q = SJ.start_latest_per_sensor(spark, store, _landed_messages(spark, root, folder), max_files=1)
     q.awaitTermination()
     return store.read_dim("latest_per_sensor")
 
@@ -40,7 +40,7 @@ def stream_latest_per_sensor(spark: SparkSession, root: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "stream-rejects")
     store = TableStore(spark, f"{folder}/store")
-    q = SJ.start_reject_counts(spark, store, _landed_messages(spark, root, folder))
+    q = SJ.start_reject_counts(spark, store, _landed_messages(spark, root, folder), max_files=1)
     q.awaitTermination()
     return store.read_dim("reject_counts")
 

@@ -28,13 +28,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and staging: the cluster's checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    neither is set, as in local runs and tests, a fresh local folder is created and registered.
+    A folder given to the context with ``setCheckpointDir`` comes first, then ``spark.checkpoint.dir``.
+    When neither is set, a session on this machine alone gets a fresh local folder; on a cluster that
+    is an error, since executors would not see each other's files.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
-    base = conf_dir or ctx_dir
+    base = ctx_dir.rsplit("/", 1)[0] if ctx_dir and conf_dir and ctx_dir.startswith(conf_dir) else ctx_dir or conf_dir
     if not base:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="gaugeflow-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

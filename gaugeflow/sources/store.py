@@ -67,6 +67,16 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def stage(self, df: DataFrame, batch: int) -> DataFrame:
+        """Write a batch's intermediate rows once, to be read by several outputs."""
+        df.write.mode("overwrite").parquet(f"{self.path('_staging')}/batch={batch}")
+        return self.spark.read.parquet(f"{self.path('_staging')}/batch={batch}")
+
+    def drop_stage(self, batch: int) -> None:
+        """Remove what ``stage`` wrote for the batch, once all outputs are written."""
+        fs, p = self._fs(f"{self.path('_staging')}/batch={batch}")
+        fs.delete(p, True)
+
     def versions(self, name: str) -> list[int]:
         """Complete versions of a dimension table (those with a success marker), ascending."""
         fs, p = self._fs(self.path(name))
@@ -101,7 +111,8 @@ class TableStore:
         schema = FACT_SCHEMAS[name]
         out = df.select(*schema.fieldNames(), F.to_date(F.col(date_col)).alias("arrival_date"),
                         F.lit(batch).cast("long").alias("batch"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A date's rows are gathered before the write, so files follow dates and size, not the number of tasks.
+        (out.hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("arrival_date", "batch").parquet(self.path(name)))
 
     def replace_fact_day(self, name: str, df: DataFrame, day: str, batch: int, date_col: str) -> None:

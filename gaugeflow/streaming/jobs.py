@@ -32,20 +32,27 @@ def _latest_state_merge(previous: DataFrame | None, new_readings: DataFrame) ->
                       F.col("_l.gathered_at").alias("gathered_at"), F.col("_l.created_at").alias("created_at"))
 
 
+def _landed(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
+    """The stream of landed messages; a micro-batch takes all new files unless the caller sets a limit."""
+    reader = spark.readStream.schema(RAW_MESSAGES)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
+
+
 def start_ingest(spark: SparkSession, store: TableStore, landing: str, trigger: dict | None = None,
-                 max_files: int = 1) -> StreamingQuery:
+                 max_files: int | None = None) -> StreamingQuery:
     """Ingest landed message files continuously into the store's tables.
 
     Each micro-batch is one ingest batch (id = micro-batch id + 1) against the tables the previous
     batch left. The latest reading per sensor is kept as a versioned state table beside them.
     """
-    source = spark.readStream.schema(RAW_MESSAGES).option("maxFilesPerTrigger", max_files).parquet(landing)
+    source = _landed(spark, landing, max_files)
 
     def run(batch_df: DataFrame, batch_id: int) -> None:
         b = batch_id + 1
         out = jobs.ingest_batch(store, batch_df, b)
         prev = store.read_dim("latest_per_sensor", before=b)
         store.write_dim("latest_per_sensor", _latest_state_merge(prev, I.readings(out["decoded"])), b)
+        store.drop_stage(b)
 
     trig = trigger or {"availableNow": True}
     return (source.writeStream.foreachBatch(run).option("checkpointLocation", store.path("_checkpoints/ingest"))
@@ -53,14 +60,14 @@ def start_ingest(spark: SparkSession, store: TableStore, landing: str, trigger:
 
 
 def start_latest_per_sensor(spark: SparkSession, store: TableStore, landing: str, trigger: dict | None = None,
-                            max_files: int = 1) -> StreamingQuery:
+                            max_files: int | None = None) -> StreamingQuery:
     """Keep the latest reading of every sensor while messages stream in.
 
     The per-sensor maximum is a streaming aggregation whose state lives in the checkpoint;
     each micro-batch's updated rows are merged into a versioned table. Landing copies need no
     special care: the maximum of a row and its copy is the row.
     """
-    source = spark.readStream.schema(RAW_MESSAGES).option("maxFilesPerTrigger", max_files).parquet(landing)
+    source = _landed(spark, landing, max_files)
     rd = I.readings(I.decode_messages(source, dedupe=False))
     agg = rd.groupBy("sensor_id").agg(F.max(F.struct("created_at", "id", "value", "gathered_at")).alias("_l"))
     updates = agg.select("sensor_id", F.col("_l.id").alias("id"), F.col("_l.value").alias("value"),
@@ -77,13 +84,13 @@ def start_latest_per_sensor(spark: SparkSession, store: TableStore, landing: str
 
 
 def start_reject_counts(spark: SparkSession, store: TableStore, landing: str, trigger: dict | None = None,
-                        max_files: int = 1) -> StreamingQuery:
+                        max_files: int | None = None) -> StreamingQuery:
     """Running count of rejected messages per reason.
 
     A micro-batch's rejects are checked against the rejects already recorded for the same arrival
     dates, so landing copies in later batches and replayed batches count once.
     """
-    source = spark.readStream.schema(RAW_MESSAGES).option("maxFilesPerTrigger", max_files).parquet(landing)
+    source = _landed(spark, landing, max_files)
 
     def run(batch_df: DataFrame, batch_id: int) -> None:
         b = batch_id + 1
@@ -96,6 +103,7 @@ def start_reject_counts(spark: SparkSession, store: TableStore, landing: str, tr
         if prev is not None:
             counts = prev.unionByName(counts).groupBy("reason").agg(F.sum("rejects").cast("long").alias("rejects"))
         store.write_dim("reject_counts", counts, b)
+        store.drop_stage(b)
 
     trig = trigger or {"availableNow": True}
     return (source.writeStream.foreachBatch(run).option("checkpointLocation", store.path("_checkpoints/rejects"))

@@ -126,3 +126,43 @@ def test_whitespace_duplicate_keys_and_bom(spark):
     rows = [(r.seq, r.received_at, r.payload) for r in raw.collect()]
     model = {seq: reason for seq, _, reason in M.model(rows)["rejects"]}
     assert [model.get(i + 1) for i in range(len(cases))] == [w for _, w in cases]
+
+
+def test_odd_payloads_do_not_stop_the_batch(spark):
+    """Payloads made up for the test; each sits beside a good one that is still stored."""
+    import datetime as dt
+
+    from gaugeflow.operators.ingest import decode_messages
+
+    def publication(data='"1"', at="2026-2-3T4:5:6Z"[:-1], end=""):
+        return ('{"type":"publication","uuid":"s","data":%s,"gathered_at":"%s"}%s' % (data, at, end)).encode()
+
+    payloads = [
+        (publication(), None), (publication('"23\u0085"'), "bad_value"), (publication('"23 "'), "bad_value"), (publication(at="2026-2-3T4:5:6.1 "), None),
+        (publication(at="2026-2-3T4:5:6\\n"), "bad_timestamp"), (publication(at="2026-2-3T4:5:6 "), "bad_timestamp"), (publication(end=" \r\n"), None),
+        (publication(end="{}"), "malformed_json"), (publication(end=" trailing }"), "malformed_json"), (publication(end=",{}"), "malformed_json"), (publication(end="]"), "malformed_json"),
+        (b"[" + publication() + b"]", "malformed_json"), (b'"text"', "malformed_json"), (b"", "malformed_json"),
+    ]
+    at = dt.datetime(2026, 2, 3)
+    raw = spark.createDataFrame([(k, at, bytearray(p)) for k, (p, _) in enumerate(payloads)], "seq long, received_at timestamp_ntz, payload binary")
+    found = {r["seq"]: r["reason"] for r in decode_messages(raw).select("seq", "reason").collect()}
+    assert found == {k: reason for k, (_, reason) in enumerate(payloads)}
+
+
+def test_only_invalid_bytes_are_dropped(spark):
+    from gaugeflow.functions.json import decode_utf8
+    from pyspark.sql import functions as F
+
+    cases = [b"a\xff\xef\xbf\xbdb", b"\xc3(", b"\xe2\x82", "é€😀".encode() + b"\x80z\n", b"\xed\xa0\x80x", b"\xf5ok\xc0\xaf"]
+    rows = spark.createDataFrame([(k, bytearray(c)) for k, c in enumerate(cases)], "k int, payload binary")
+    found = dict(rows.select("k", decode_utf8(F.col("payload"))).collect())
+    assert found == {k: c.decode("utf-8", "ignore") for k, c in enumerate(cases)}
+
+
+def test_tokens_end_where_the_text_ends(spark):
+    from pyspark.sql import functions as F
+
+    from gaugeflow.operators.rules import ID_TOKEN, VALUE_TOKEN
+
+    rows = spark.createDataFrame([("/7",), ("/7\n",), ("/7 ",)], "t string").select(F.col("t").rlike(ID_TOKEN), F.col("t").rlike(VALUE_TOKEN)).collect()
+    assert [tuple(r) for r in rows] == [(True, True), (False, False), (False, False)]

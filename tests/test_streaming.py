@@ -46,11 +46,11 @@ def test_ingest_stream_restarts_and_equals_batch(spark, data_dir):
     landing = f"{base}/landing"
     half = raw.filter(F.col("seq") <= raw.approxQuantile("seq", [0.5], 0.0)[0])
     _land(half, landing, 2)
-    SJ.start_ingest(spark, store, landing).awaitTermination()
+    SJ.start_ingest(spark, store, landing, max_files=1).awaitTermination()
     # Stopped; more files land, including copies of rows already handled, then it restarts.
     _land(raw.subtract(half), landing, 2)
     raw.limit(25).coalesce(1).write.mode("append").parquet(landing)
-    SJ.start_ingest(spark, store, landing).awaitTermination()
+    SJ.start_ingest(spark, store, landing, max_files=1).awaitTermination()
     assert _tables(store) == want
 
     # A batch replayed under its own id changes nothing.
