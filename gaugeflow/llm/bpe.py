@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-#: Words remembered by each worker, and the longest that is worth remembering, in bytes.
+#: Words remembered by each worker, the first ones it meets, and the longest worth remembering, in bytes.
 REMEMBERED, REMEMBERED_BYTES = 600_000, 60
 #: Bytes of ids or decoded text in a batch that goes back to Spark.
 BATCH_BYTES = 16_000_000
@@ -47,9 +47,7 @@ class Words(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         ids = np.array(self.encode(word.decode()), "<u4").tobytes()
-        if len(word) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED:
-                self.clear()
+        if len(word) <= REMEMBERED_BYTES and len(self) < REMEMBERED:
             self[word] = ids
         return ids
 
@@ -109,9 +107,7 @@ class Bpe:
             found = self.known.get(piece)
             if found is None:
                 found = self.merge(piece.encode())
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                if len(piece) <= REMEMBERED_BYTES:
+                if len(piece) <= REMEMBERED_BYTES and len(self.known) < REMEMBERED:
                     self.known[piece] = found
             ids += found
         return ids
