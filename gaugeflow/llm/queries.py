@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gaugeflow.llm import bpe, exact_dedup, language, main_text, mixing, quality, secret_scan, simhash, token_files, vector_links
-from gaugeflow.session import fresh_folder
+from gaugeflow.session import fresh_folder, work_root
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    work_root(spark)  # the operators keep intermediate rows in the shared folder
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
