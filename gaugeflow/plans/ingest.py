@@ -9,7 +9,7 @@ from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
 from gaugeflow.operators import monitoring as M
 from gaugeflow.plans import jobs
-from gaugeflow.session import fresh_folder
+from gaugeflow.session import fresh_folder, work_root
 from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
 
@@ -18,6 +18,12 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
     return I.decode_messages(read_table(spark, root, "raw_messages"))
 
 
+def decoded_once(spark: SparkSession, root: str) -> DataFrame:
+    """The decoded messages kept in the shared folder, for queries that use them more than once."""
+    work_root(spark)
+    return decoded(spark, root).checkpoint()
+
+
 def _stored(spark: SparkSession, name: str, rows: DataFrame, date_col: str) -> DataFrame:
     """Write the rows to a fact table of a fresh store and return what the table then holds."""
     store = TableStore(spark, fresh_folder(spark, name))
@@ -59,7 +65,7 @@ def announced_devices(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The sensor catalog merged with the landed batch."""
-    d = decoded(spark, root)
+    d = decoded_once(spark, root)
     merged = C.merge_sensors(read_table(spark, root, "sensors"), I.announced_devices(d), I.readings(d))
     return C.contract_sensors(_new_version(spark, "sensors", merged))
 
@@ -77,7 +83,7 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
     """What the batch adds or changes in the sensor catalog."""
-    d = decoded(spark, root)
+    d = decoded_once(spark, root)
     before = read_table(spark, root, "sensors")
     ann = I.announced_devices(d)
     return C.catalog_changes(before, ann, C.merge_sensors(before, ann, I.readings(d)))
@@ -85,7 +91,7 @@ def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_typed_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Stored readings whose sensor gains a type through the batch's announcements."""
-    d = decoded(spark, root)
+    d = decoded_once(spark, root)
     before = read_table(spark, root, "sensors")
     merged = C.merge_sensors(before, I.announced_devices(d), I.readings(d))
     return C.readings_typed_by_batch(read_table(spark, root, "readings"), before, merged)
@@ -103,7 +109,7 @@ def sensor_announcement_history(spark: SparkSession, root: str) -> DataFrame:
 
 def gateway_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """Per catalogued gateway, its valid messages in the batch and when it was last seen."""
-    return C.gateway_last_seen(decoded(spark, root), read_table(spark, root, "gateways"))
+    return C.gateway_last_seen(decoded_once(spark, root), read_table(spark, root, "gateways"))
 
 
 def reject_counts_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -84,8 +84,6 @@ def _final_scans(df, table):
 @pytest.mark.parametrize("fn, table", [
     (monitoring.reporting_gaps, "readings"), (monitoring.stale_sensors, "readings"), (alerting.alert_replay, "readings"),
     (alerting.conditions_replay, "readings"), (alerting.alert_load_per_code, "readings"),
-    (ingest.gateway_last_seen, "raw_messages"),
-    (ingest.sensor_catalog, "raw_messages"), (ingest.catalog_changes, "raw_messages"),
 ], ids=lambda x: getattr(x, "__name__", x))
 def test_large_tables_are_read_once(spark, data_dir, fn, table):
     assert _final_scans(fn(spark, f"{data_dir}/sf0.001"), table) == 1
@@ -97,3 +95,13 @@ def test_scan_counter_sees_every_read(spark, data_dir):
     twice = once.unionByName(spark.read.parquet(path).select("sensor_id").filter("sensor_id > 'a'"))
     assert _final_scans(once, "readings") == 1
     assert _final_scans(twice, "readings") == 2
+
+
+@pytest.mark.parametrize("fn", [ingest.gateway_last_seen, ingest.sensor_catalog, ingest.catalog_changes, ingest.readings_typed_by_batch], ids=lambda f: f.__name__)
+def test_messages_are_decoded_once(spark, data_dir, fn, monkeypatch):
+    """They are decoded into the shared folder once, and the query's plan does not read them again."""
+    calls = []
+    decoded = ingest.decoded
+    monkeypatch.setattr(ingest, "decoded", lambda *a: calls.append(a) or decoded(*a))
+    assert _final_scans(fn(spark, f"{data_dir}/sf0.001"), "raw_messages") == 0
+    assert len(calls) == 1
