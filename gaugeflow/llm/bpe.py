@@ -26,6 +26,13 @@ from pyspark.sql import DataFrame, functions as F
 REMEMBERED, REMEMBERED_BYTES = 600_000, 60
 #: Bytes of ids or decoded text in a batch that goes back to Spark.
 BATCH_BYTES = 16_000_000
+#: The pieces of a lower-case word.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+").findall
+
+
+def lower_case(word: str) -> str:
+    """The word composed canonically and in lower case; a final sigma is lower-cased like any other."""
+    return word.lower() if word.isascii() else normalize("NFC", word).replace("Σ", "σ").lower()
 
 
 def byte_letters() -> list[str]:
@@ -68,7 +75,6 @@ class Bpe:
         self.merged = [vocab[a + b] for a, b in pairs]
         letters = byte_letters()
         self.inner, self.final = [vocab[c] for c in letters], [vocab[c + self.end] for c in letters]
-        self.pieces = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+").findall
         self.around = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.known: dict[str, list[int]] = {}
         self.words = Words(self.word_ids)
@@ -100,10 +106,8 @@ class Bpe:
 
     def word_ids(self, word: str) -> list[int]:
         """The ids of a word without white space of the ASCII range."""
-        if not word.isascii():
-            word = normalize("NFC", word).replace("Σ", "σ")  # a final sigma is lower-cased like any other
         ids: list[int] = []
-        for piece in self.pieces(word.lower()):
+        for piece in PIECES(lower_case(word)):
             found = self.known.get(piece)
             if found is None:
                 found = self.merge(piece.encode())

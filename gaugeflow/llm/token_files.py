@@ -17,40 +17,48 @@ A file is Parquet with one row per block:
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.bpe import Words, read_tokenizer
+from gaugeflow.llm.bpe import PIECES, REMEMBERED, REMEMBERED_BYTES, lower_case, read_tokenizer
 
 BLOCK_TOKENS = 1_000_000
 #: Passes over a block, new symbols per pass, and how often a pair must occur to become one.
 PASSES, RULES_PER_PASS, LEAST_COUNT = 6, 4096, 24
+#: Counters of pairs by hash, a power of two.
+SLOTS = 1 << 20
 BLOCK_SCHEMA = "part int, block int, tokens long, doc_ids array<long>, n_tokens array<int>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
 
 
+def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return ((left * 0x9E3779B1) ^ right) & (SLOTS - 1)
+
+
 def _kept_pairs(left: np.ndarray, right: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs as sorted codes, and for each place its pair's position among them or -1."""
-    slots = 1 << 20
-    slot = ((left * 0x9E3779B1) ^ right) & (slots - 1)
-    often = (np.bincount(slot, minlength=slots) >= LEAST_COUNT)[slot] & (left != end_id) & (right != end_id)
-    at = np.flatnonzero(often)
-    codes, which, counts = np.unique((left[at] << 32) | right[at], return_inverse=True, return_counts=True)
+    """The most frequent pairs as codes, and for each place its pair's position among them or -1."""
+    slot = _slots(left, right)
+    often = (np.bincount(slot, minlength=SLOTS) >= LEAST_COUNT)[slot] & (left != end_id) & (right != end_id)
+    codes = (left << 32) | right
+    ordered = np.sort(codes[often])
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    counts = np.diff(first, append=len(ordered))
     best = np.argsort(-counts, kind="stable")[:RULES_PER_PASS]
-    best = np.sort(best[counts[best] >= LEAST_COUNT])
-    number = np.full(len(codes), -1)
-    number[best] = np.arange(len(best))
-    place = np.full(len(left), -1)
-    place[at] = number[which]
-    return codes[best], place
+    pairs = ordered[first[best[counts[best] >= LEAST_COUNT]]]
+    # Places find their pair through its slot; of pairs that share one, the most frequent stays for this pass.
+    taken, kept = np.unique(_slots(pairs >> 32, pairs & 0xFFFFFFFF), return_index=True)
+    pairs, number = pairs[kept], np.full(SLOTS, -1)
+    number[taken] = np.arange(len(taken))
+    place = number[slot]
+    return pairs, np.where(often & (np.append(pairs, -1)[place] == codes), place, -1)
 
 
 def compress(ids: np.ndarray, end_id: int, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,27 +102,55 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols.astype("<u4")
 
 
-@lru_cache(maxsize=2)
-def library_words(tokenizer: str) -> tuple[Words, list[str]]:
-    """Ids of words by the tokenizers library, remembered by each worker, and its special tokens.
+class LibraryEncoder:
+    """Ids of whole texts by the tokenizers library, which is asked once per text for the words not met before.
 
-    The tokenizer must split at white space, as ``word_bpe_49k.json`` does. Words share their parts, so
-    those are remembered as well.
+    The tokenizer must split at white space and mark the end of each piece of a word, as
+    ``word_bpe_49k.json`` does.
     """
-    library = Tokenizer.from_str(tokenizer)
-    library.no_truncation(), library.no_padding()
-    parts = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|[^\p{L}]+").findall
 
-    @lru_cache(maxsize=400_000)
-    def of_part(part: str) -> list[int]:
-        return library.encode(part, add_special_tokens=False).ids
+    def __init__(self, tokenizer: str) -> None:
+        self.library = Tokenizer.from_str(tokenizer)
+        self.library.no_truncation(), self.library.no_padding()
+        suffix, vocab = json.loads(tokenizer)["model"]["end_of_word_suffix"], self.library.get_vocab()
+        self.ends_piece = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_piece[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, found in one call and divided where the words' pieces end."""
+        texts = [w.decode() for w in words]
+        ids = self.ids(" ".join(texts))
+        ends = np.concatenate([[0], np.flatnonzero(self.ends_piece[ids]) + 1])
+        last = np.cumsum([0, *(1 if t.isascii() and t.isalpha() else len(PIECES(lower_case(t))) for t in texts)])
+        if last[-1] != len(ends) - 1:  # the library sees some rare letter in another way
+            return [self.ids(t).tobytes() for t in texts]
+        raw, cuts = ids.tobytes(), (4 * ends[last]).tolist()
+        return [raw[a:b] for a, b in pairwise(cuts)]
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text as little-endian 32-bit integers."""
+        if any(s in text for s in self.special):
+            return self.ids(text.decode()).tobytes()
+        words = text.split()
+        new = list(set(words).difference(self.known))
+        if not new:
+            return b"".join(map(self.known.__getitem__, words))
+        found = dict(zip(new, self.word_ids(new)))
+        ids = b"".join([found[w] if w in found else self.known[w] for w in words])
+        if len(self.known) < REMEMBERED:
+            self.known.update((w, i) for w, i in found.items() if len(w) <= REMEMBERED_BYTES)
+        return ids
 
-    def encode(word: str) -> list[int]:
-        if word.isascii() and "'" not in word:
-            return [*chain.from_iterable(map(of_part, parts(word.lower())))]
-        return library.encode(word, add_special_tokens=False).ids
 
-    return Words(encode), [t.content for t in library.get_added_tokens_decoder().values()]
+@lru_cache(maxsize=2)
+def library_encoder(tokenizer: str) -> LibraryEncoder:
+    """The encoder of a tokenizer file's text, kept with its remembered words while the worker lives."""
+    return LibraryEncoder(tokenizer)
 
 
 def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -137,19 +173,12 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1, id
                 "symbols": symbols.tobytes(), "rules": rules.tobytes(), "lengths": lengths.tobytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, special = library_words(tokenizer.value)
-        library = Tokenizer.from_str(tokenizer.value)
-        library.no_truncation(), library.no_padding()
+        encode = library_encoder(tokenizer.value).encode
         end, part, number = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
-        marks = [s.encode() for s in special]
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or b""
-                if any(m in text for m in marks):
-                    ids = np.array(library.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-                else:
-                    ids = b"".join(map(words.__getitem__, text.split()))
+                ids = encode(text.as_py() or b"")
                 doc_ids.append(doc_id), texts.append(ids + end)
                 size += len(ids) // 4 + 1
                 if size >= BLOCK_TOKENS:
