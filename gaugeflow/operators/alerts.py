@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import number_from_text, shortest_decimal
 from gaugeflow.functions.times import epoch_micros, from_epoch_seconds, MICROS
-from gaugeflow.operators.state import ALERT_TYPES, typed_readings
+from gaugeflow.operators.state import ALERT_TYPES, typed_sensors
 
 CONDITIONS = ("IGUAL", "MENOR_QUE", "MAIOR_QUE")
 
@@ -152,18 +152,19 @@ def tick_states(readings: DataFrame, sensors: DataFrame, interval: int = TICK_SE
 
     Ticks are whole multiples of ``interval`` seconds since the epoch, from the first at or after
     the least typed arrival to the first at or after the greatest. Readings are first reduced to
-    one latest row per (type, tick bucket), where a bucket is the first tick at or after the
-    arrival; each bucket's row then holds for its tick and every tick before the type's next
+    one latest row per (sensor, tick bucket), where a bucket is the first tick at or after the
+    arrival; these rows join the catalog and are reduced per (type, bucket). Each bucket's row then holds for its tick and every tick before the type's next
     bucket. The window that finds the next bucket runs on these reduced rows, whose number is
     bounded by the ticks in the history, never on raw readings.
 
     Columns: tick, type_id, reading_id, sensor_name, value.
     """
     step = interval * MICROS
-    typed = typed_readings(readings, sensors).filter(F.col("type_id").isin(*ALERT_TYPES))
     bucket = (F.ceil(epoch_micros(F.col("created_at")) / F.lit(step)) * F.lit(interval)).cast("long")
-    per = typed.groupBy("type_id", bucket.alias("bucket")).agg(
-        F.max(F.struct("created_at", "id", "value", "sensor_name")).alias("_l")
+    own = readings.groupBy("sensor_id", bucket.alias("bucket")).agg(F.max(F.struct("created_at", "id", "value")).alias("_o"))
+    types = typed_sensors(sensors).filter(F.col("type_id").isin(*ALERT_TYPES)).select("sensor_id", "type_id", "sensor_name")
+    per = own.join(types, "sensor_id").groupBy("type_id", "bucket").agg(
+        F.max(F.struct("_o.created_at", "_o.id", "_o.value", "sensor_name")).alias("_l")
     )
     # The last tick overall, as a scalar subquery over the same summary. It reads every column of
     # the summary, so its plan matches the main branch's and the shuffle is shared rather than the
@@ -227,6 +228,14 @@ def episodes(fired: DataFrame, interval: int = TICK_SECONDS) -> DataFrame:
     ).drop("_island")
 
 
+def flapping_rules(runs: DataFrame, short_ticks: int = 3, least_episodes: int = 10) -> DataFrame:
+    """Rules with many episodes, more than half of them short: their threshold lies in the sensor's noise."""
+    per = runs.groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("episodes"), F.count_if(F.col("ticks") <= short_ticks).alias("short_episodes"),
+        F.sum("ticks").cast("long").alias("ticks_fired"))
+    return per.filter((F.col("episodes") >= least_episodes) & (F.col("short_episodes") * 2 > F.col("episodes")))
+
+
 def cooldown_summary(fired: DataFrame, cooldown_seconds: int = 3600, interval: int = TICK_SECONDS) -> DataFrame:
     """Per rule, the ticks it fired at and the alerts it would send with a minimum quiet period.
 

@@ -53,23 +53,56 @@ def arrival_lag_quantiles_approx(readings: DataFrame, sensors: DataFrame, accura
     return g.select("gateway_id", "readings", F.col("_q")[0].alias("lag_p50"), F.col("_q")[1].alias("lag_p95"))
 
 
-# Plausible value ranges per sensor type (unit of the type): readings outside are anomalous.
-PLAUSIBLE_RANGES = {1: (-40.0, 60.0), 2: (0.0, 100.0), 3: (0.0, 20000.0), 4: (0.0, 14.0), 5: (0.0, 1000.0), 6: (0.0, 250.0)}
-
-
-def reading_anomalies(typed: DataFrame) -> DataFrame:
-    """Typed readings outside their type's plausible range, or stamped by a reset device clock."""
-    lo = hi = None
-    for k, (a, b) in PLAUSIBLE_RANGES.items():
-        lo = F.when(F.col("type_id") == k, F.lit(a)) if lo is None else lo.when(F.col("type_id") == k, F.lit(a))
-        hi = F.when(F.col("type_id") == k, F.lit(b)) if hi is None else hi.when(F.col("type_id") == k, F.lit(b))
-    reason = (
-        F.when(F.col("value") < lo, F.lit("below_range"))
-        .when(F.col("value") > hi, F.lit("above_range"))
-        .when(F.col("gathered_at") < F.lit("2001-01-01 00:00:00").cast("timestamp_ntz"), F.lit("reset_clock"))
-    )
-    return typed.select("id", "sensor_id", "type_id", "value", "gathered_at", "created_at", reason.alias("reason"),
-                        lo.alias("low"), hi.alias("high")).filter(F.col("reason").isNotNull())
+def reading_anomalies(readings: DataFrame, sensors: DataFrame, reach: float = 3.0, least_readings: int = 20) -> DataFrame:
+    """Readings far outside the usual range of their own sensor.
+
+    The usual range is the middle half of the sensor's values, widened on each side by ``reach`` times its
+    width (at least 0.1, the smallest step of a stored value, and 2 % of the median, so that a steady
+    sensor may drift a little). Sensors with fewer than ``least_readings`` values have no usual range yet.
+    """
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
+    usual = readings.groupBy("sensor_id").agg(F.count("value").alias("_n"), q.alias("_q")).filter(F.col("_n") >= least_readings)
+    margin = F.greatest(F.col("_q")[2] - F.col("_q")[0], F.abs(F.col("_q")[1]) * 0.02, F.lit(0.1)) * reach
+    usual = usual.select("sensor_id", (F.col("_q")[0] - margin).alias("usual_low"), F.col("_q")[1].alias("median"), (F.col("_q")[2] + margin).alias("usual_high"))
+    usual = usual.join(sensors.select(F.col("id").alias("sensor_id"), "type_id"), "sensor_id", "left")
+    return readings.join(usual, "sensor_id").filter(~F.col("value").between(F.col("usual_low"), F.col("usual_high"))).select(
+        "id", "sensor_id", "type_id", "value", "created_at", "usual_low", "median", "usual_high")
+
+
+def log_fault_patterns(logs: DataFrame) -> DataFrame:
+    """Logs per pattern of their first line: lower case, words with digits as #, single spaces."""
+    words = F.filter(F.split(F.lower(F.substring_index("message", "\n", 1)), "[ \t]+"), lambda w: w != "")
+    pattern = F.array_join(F.transform(words, lambda w: F.when(w.rlike("[0-9]"), "#").otherwise(w)), " ")
+    # Reduced per gateway first, so a pattern that most logs share needs one row per gateway.
+    per = logs.filter(F.col("message").isNotNull()).groupBy(pattern.alias("pattern"), "gateway_id").agg(F.count(F.lit(1)).alias("_n"), F.max("id").alias("_last"))
+    return per.groupBy("pattern").agg(F.sum("_n").cast("long").alias("logs"), F.count("gateway_id").alias("gateways"), F.max("_last").alias("last_log_id"))
+
+
+def out_of_order_landings(landings: DataFrame, messages: DataFrame, stretch: int = 100_000) -> DataFrame:
+    """Landed rows that some row before them, by landing id, exceeds in arrival time, and by how much.
+
+    The running maximum is taken within stretches of ``stretch`` landing ids; each starts from the
+    greatest arrival of the earlier ones, found over one row per stretch.
+    """
+    arrivals = messages.groupBy("seq").agg(F.max("received_at").alias("_at"))
+    landed = landings.join(arrivals, "seq").withColumn("_part", F.floor(F.col("landing_id") / stretch))
+    before = Window.unboundedPreceding, -1
+    parts = landed.groupBy("_part").agg(F.max("_at").alias("_max"))
+    parts = parts.select("_part", F.max("_max").over(Window.partitionBy(F.lit(0)).orderBy("_part").rowsBetween(*before)).alias("_earlier"))
+    latest = F.greatest("_earlier", F.max("_at").over(Window.partitionBy("_part").orderBy("landing_id").rowsBetween(*before)))
+    behind = (epoch_micros(F.col("_latest")) - epoch_micros(F.col("_at"))) / F.lit(float(MICROS))
+    return landed.join(parts, "_part").withColumn("_latest", latest).filter("_latest > _at").select("landing_id", "file_id", "seq", behind.alias("behind_seconds"))
+
+
+def reservoir_levels_daily(readings: DataFrame, sensors: DataFrame, gateways: DataFrame, level_type: int = 5) -> DataFrame:
+    """Per water-level sensor and day: closing level, range, and change since its previous day with data."""
+    days = readings.filter(F.col("value").isNotNull()).groupBy("sensor_id", _day(F.col("created_at")).alias("day")).agg(
+        F.max(F.struct("created_at", "id", "value"))["value"].alias("closing"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    level = typed_sensors(sensors).filter(F.col("type_id") == level_type).select("sensor_id", "gateway_id")
+    site = level.join(gateways.select(F.col("id").alias("gateway_id"), "environment_id"), "gateway_id", "left").drop("gateway_id")
+    previous = F.lag("closing").over(Window.partitionBy("sensor_id").orderBy("day"))
+    return days.join(site, "sensor_id").select(
+        "sensor_id", "day", "environment_id", "closing", "lowest", "highest", (F.col("closing") - previous).alias("change"))
 
 
 def sensor_reading_stats(readings: DataFrame) -> DataFrame:

@@ -54,13 +54,13 @@ def _max_id(df: DataFrame):
     return df.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
 
 
-def new_rules(validated: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rules created by the ok requests, ids following the greatest existing id in seq order."""
+def new_rules(validated: DataFrame, rules: DataFrame, after: int | None = None) -> DataFrame:
+    """Rules created by the ok requests, in seq order; ids follow ``after``, or else the greatest existing id."""
     ok = validated.filter(F.col("status") == "ok")
     numbered = number_rows(ok, [F.col("seq")], "_n")
     created = to_second(F.col("requested_at"))
     return numbered.select(
-        (F.col("_n") + _max_id(rules)).alias("id"),
+        (F.col("_n") + (_max_id(rules) if after is None else F.lit(after))).cast("long").alias("id"),
         "sensor_id",
         F.lit(None).cast("int").alias("type_id"),
         "condition",
@@ -115,14 +115,14 @@ def delete_rules(requests: DataFrame, rules: DataFrame) -> tuple[DataFrame, Data
 
 
 def apply_commands(create_requests: DataFrame, delete_requests: DataFrame, labels: DataFrame,
-                   rules: DataFrame) -> DataFrame:
+                   rules: DataFrame, after: int | None = None) -> DataFrame:
     """Create and delete requests applied together in seq order; the final rules table.
 
     A delete removes a rule that exists at its point in the sequence: a stored rule, or one
     created by a request with a lower seq. So each rule has a seq from which it exists, and it is
     deleted when some valid delete for its id comes after that point.
     """
-    created = new_rules(validate_rule_requests(create_requests, labels), rules)
+    created = new_rules(validate_rule_requests(create_requests, labels), rules, after)
     existing = rules.select(*RULE_COLUMNS, F.lit(None).cast("long").alias("_from")).unionByName(
         created.select(*RULE_COLUMNS, F.col("_request_seq").alias("_from"))
     )

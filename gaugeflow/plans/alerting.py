@@ -94,6 +94,11 @@ def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     return A.episodes(alert_replay(spark, root))
 
 
+def flapping_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules whose replayed firings come in many short runs."""
+    return A.flapping_rules(alert_episodes(spark, root))
+
+
 def rule_cooldown_replay(spark: SparkSession, root: str) -> DataFrame:
     """Per rule, replayed firings against the alerts a one-hour cool-down would let through."""
     return A.cooldown_summary(alert_replay(spark, root))
@@ -257,6 +262,11 @@ h AS (SELECT *, sum(starts) OVER (PARTITION BY rule_id ORDER BY tick) AS ep FROM
 SELECT rule_id, min(tick) AS start_tick, max(tick) AS end_tick, count(*) AS ticks FROM h GROUP BY rule_id, ep
 """
 
+FLAPPING_RULES_SQL = f"""
+SELECT rule_id, count(*) AS episodes, count(*) FILTER (WHERE ticks <= 3) AS short_episodes, sum(ticks) AS ticks_fired
+FROM ({ALERT_EPISODES_SQL}) GROUP BY rule_id HAVING count(*) >= 10 AND count(*) FILTER (WHERE ticks <= 3) * 2 > count(*)
+"""
+
 CONDITIONS_REPLAY_SQL = f"""
 SELECT tick, max(value) FILTER (WHERE type_id = 1) AS temperature, max(value) FILTER (WHERE type_id = 2) AS humidity,
        max(value) FILTER (WHERE type_id = 6) AS wind

@@ -12,7 +12,7 @@ from gaugeflow.operators import integrity as G
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.schemas import STORED_TABLES, TABLES
 from gaugeflow.sources.store import TableStore
-from gaugeflow.sources.tables import read_table
+from gaugeflow.sources.tables import read_table, table_path
 
 
 def _tables(spark, root, *names):
@@ -55,10 +55,11 @@ def seed_store(store: TableStore, at: dt.datetime) -> None:
 
 
 def seed_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    """Seed a store holding the given sensor types and environments; both are non-empty, so unchanged."""
+    """Seed a store holding the given sensor types and environments, as far as they exist; rows that are there stay."""
     store = TableStore(spark, fresh_folder(spark, "seed"))
     for name in ("sensor_types", "environments"):
-        store.write_dim(name, read_table(spark, root, name), 0)
+        if store.exists(table_path(root, name)):
+            store.write_dim(name, read_table(spark, root, name), 0)
     at = utc_now_second()
     seed_store(store, at)
     seed_store(store, at)

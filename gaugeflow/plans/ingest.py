@@ -141,6 +141,22 @@ def gateway_log_summary(spark: SparkSession, root: str) -> DataFrame:
     return M.gateway_log_summary(I.gateway_logs(decoded(spark, root)))
 
 
+def orphan_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows whose gateway the stored catalog lacks; it must be registered before they can be stored."""
+    logs = I.gateway_logs(decoded(spark, root)).select(F.col("id").alias("log_id"), "gateway_id")
+    return logs.join(read_table(spark, root, "gateways").select(F.col("id").alias("gateway_id")), "gateway_id", "left_anti").select("log_id", "gateway_id")
+
+
+def log_fault_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Log messages that differ only in numbers, case or spacing, counted together."""
+    return M.log_fault_patterns(I.gateway_logs(decoded(spark, root)))
+
+
+def out_of_order_landings(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that landed after later ones, and by how much, to tell how long ingest should wait."""
+    return M.out_of_order_landings(read_table(spark, root, "landings"), read_table(spark, root, "raw_messages"))
+
+
 def device_driver_census(spark: SparkSession, root: str) -> DataFrame:
     return M.device_driver_census(I.device_elements(decoded(spark, root)))
 
@@ -155,13 +171,20 @@ def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def reingest_day(spark: SparkSession, root: str, day: str = "2026-02-25") -> DataFrame:
     """Rebuild one arrival day of readings from the landed messages, replacing only that day."""
-    store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "reingest"), import_readings=True)
-    rows = I.readings(decoded(spark, root))
-    store.replace_fact_day("readings", rows, day, batch=1, date_col="created_at")
-    return store.read_fact("readings").filter(F.to_date("created_at") == F.lit(day).cast("date"))
-
+    store = TableStore(spark, fresh_folder(spark, "reingest"))
+    start = F.lit(day).cast("timestamp_ntz")
+    landed = read_table(spark, root, "raw_messages").filter((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
+    store.replace_fact_day("readings", I.readings(I.decode_messages(landed)), day, batch=1, date_col="created_at")
+    return store.read_fact_day("readings", day)
+
+
+# Reference SQL (DuckDB) for the queries that plain SQL states without decoding messages.
+OUT_OF_ORDER_LANDINGS_SQL = """
+WITH a AS (SELECT l.*, m.received_at FROM landings l JOIN (SELECT DISTINCT seq, received_at FROM raw_messages) m USING (seq)),
+p AS (SELECT *, max(received_at) OVER (ORDER BY landing_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM a)
+SELECT landing_id, file_id, seq, (epoch_us(latest) - epoch_us(received_at)) / 1e6 AS behind_seconds FROM p WHERE latest > received_at
+"""
 
-# Reference SQL (DuckDB) for the one landed-message query plain SQL states without decoding.
 DUPLICATE_LANDINGS_SQL = """
 SELECT seq, count(*) AS copies, min(received_at) AS received_at FROM raw_messages GROUP BY seq HAVING count(*) > 1
 """

@@ -12,6 +12,7 @@ from gaugeflow.functions.times import ntz_literal
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
+from gaugeflow.operators import rules as R
 from gaugeflow.operators import state as S
 from gaugeflow.sources.store import TableStore
 
@@ -86,22 +87,33 @@ def ingest_counts(store: TableStore) -> DataFrame:
     return out
 
 
-def bootstrap_store(spark: SparkSession, root: str, store_root: str, import_readings: bool = False) -> TableStore:
+def bootstrap_store(spark: SparkSession, root: str, store_root: str) -> TableStore:
     """A store whose stored state is the given tables: gateways and sensors as version 0, and the
-    readings history either attached as a read-only base path or, with ``import_readings``,
-    copied into the store's own arrival-date partitions (batch 0) so that jobs may replace days."""
+    readings history attached as a read-only base path."""
     from gaugeflow.sources.tables import read_table, table_path
 
-    if import_readings:
-        store = TableStore(spark, store_root)
-        store.write_fact("readings", read_table(spark, root, "readings"), 0, "created_at")
-    else:
-        store = TableStore(spark, store_root, base={"readings": table_path(root, "readings")})
+    store = TableStore(spark, store_root, base={"readings": table_path(root, "readings")})
     store.write_dim("gateways", C.with_provenance(read_table(spark, root, "gateways")), 0)
     store.write_dim("sensors", C.with_provenance(read_table(spark, root, "sensors")), 0)
     return store
 
 
+def rule_commands(store: TableStore, creates: DataFrame, deletes: DataFrame, labels: DataFrame, batch: int) -> DataFrame:
+    """Apply create and delete requests to the stored rules; later commands and alert ticks read the result.
+
+    The greatest id ever given to a rule is stored beside the rules, so an id is not given again after
+    its rule is deleted. A batch that is retried starts from the same version and writes the same rows.
+    """
+    rules, given = store.read_dim("rules", before=batch), store.read_dim("rule_ids", before=batch)
+    greatest = rules.agg(F.max("id")).first()[0] or 0
+    if given is not None:
+        greatest = max(greatest, given.first()["last_id"])
+    accepted = R.validate_rule_requests(creates, labels).filter("status = 'ok'").count()
+    store.write_dim("rule_ids", store.spark.range(1).select(F.lit(greatest + accepted).cast("long").alias("last_id")), batch)
+    store.write_dim("rules", R.apply_commands(creates, deletes, labels, rules, after=greatest), batch)
+    return store.read_dim("rules")
+
+
 def alert_tick(store: TableStore, rules: DataFrame, labels: DataFrame, subscribers: DataFrame,
                readings: DataFrame, sensors: DataFrame, tick: dt.datetime) -> DataFrame:
     """Evaluate the rules now and replace the outbox with this tick's notifications."""

@@ -30,7 +30,11 @@ def arrival_lag_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reading_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return M.reading_anomalies(S.typed_readings(*_rs(spark, root)))
+    return M.reading_anomalies(*_rs(spark, root))
+
+
+def reservoir_levels_daily(spark: SparkSession, root: str) -> DataFrame:
+    return M.reservoir_levels_daily(*_rs(spark, root), read_table(spark, root, "gateways"))
 
 
 def sensor_reading_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -149,3 +153,12 @@ SELECT s.type_id, CAST(hour(r.created_at) AS INTEGER) AS hour, count(*) AS readi
        min(r.value) AS min_value, max(r.value) AS max_value, avg(r.value) AS mean_value
 FROM readings r JOIN sensors s ON s.id = r.sensor_id WHERE s.type_id IS NOT NULL GROUP BY 1, 2
 """
+
+RESERVOIR_LEVELS_DAILY_SQL = """
+WITH r AS (SELECT r.sensor_id, CAST(r.created_at AS DATE) AS day, g.environment_id, r.value, r.created_at, r.id
+           FROM readings r JOIN sensors s ON s.id = r.sensor_id AND s.type_id = 5 LEFT JOIN gateways g ON g.id = s.gateway_id
+           WHERE r.value IS NOT NULL),
+d AS (SELECT sensor_id, day, any_value(environment_id) AS environment_id, arg_max(value, (created_at, id)) AS closing,
+             min(value) AS lowest, max(value) AS highest FROM r GROUP BY sensor_id, day)
+SELECT *, closing - lag(closing) OVER (PARTITION BY sensor_id ORDER BY day) AS change FROM d
+"""

@@ -55,4 +55,7 @@ ORACLES: dict[str, str] = {
     "late_readings_by_sensor": monitoring.LATE_READINGS_BY_SENSOR_SQL,
     "suspect_device_clocks": monitoring.SUSPECT_DEVICE_CLOCKS_SQL,
     "duplicate_landings": ingest.DUPLICATE_LANDINGS_SQL,
+    "out_of_order_landings": ingest.OUT_OF_ORDER_LANDINGS_SQL,
+    "flapping_rules": alerting.FLAPPING_RULES_SQL,
+    "reservoir_levels_daily": monitoring.RESERVOIR_LEVELS_DAILY_SQL,
 }

@@ -11,28 +11,29 @@ from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
 from gaugeflow.streaming import jobs as SJ
 
-LANDED_FILES = 4
 
-
-def _landed_messages(spark: SparkSession, root: str, folder: str) -> str:
+def _landed_messages(spark: SparkSession, root: str, folder: str) -> dict:
     landing = f"{folder}/landing"
-    land_files(read_table(spark, root, "raw_messages"), landing, "seq", LANDED_FILES)
-    return landing
+    return {"landing": landing, "max_files": land_files(read_table(spark, root, "raw_messages"), landing, "seq")}
 
 
-def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed messages through ingest in several micro-batches; row counts at the end."""
+def streamed_store(spark: SparkSession, root: str) -> TableStore:
+    """A store into which all landed messages were streamed in seq order."""
     folder = fresh_folder(spark, "stream-ingest")
     store = jobs.bootstrap_store(spark, root, f"{folder}/store")
-    q = SJ.start_ingest(spark, store, _landed_messages(spark, root, folder), max_files=1)
-    q.awaitTermination()
-    return jobs.ingest_counts(store)
+    SJ.start_ingest(spark, store, **_landed_messages(spark, root, folder)).awaitTermination()
+    return store
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed messages through ingest in several micro-batches; row counts at the end."""
+    return jobs.ingest_counts(streamed_store(spark, root))
 
 
 def stream_latest_per_sensor(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "stream-latest")
     store = TableStore(spark, f"{folder}/store")
-    q = SJ.start_latest_per_sensor(spark, store, _landed_messages(spark, root, folder), max_files=1)
+    q = SJ.start_latest_per_sensor(spark, store, **_landed_messages(spark, root, folder))
     q.awaitTermination()
     return store.read_dim("latest_per_sensor")
 
@@ -40,7 +41,7 @@ def stream_latest_per_sensor(spark: SparkSession, root: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "stream-rejects")
     store = TableStore(spark, f"{folder}/store")
-    q = SJ.start_reject_counts(spark, store, _landed_messages(spark, root, folder), max_files=1)
+    q = SJ.start_reject_counts(spark, store, **_landed_messages(spark, root, folder))
     q.awaitTermination()
     return store.read_dim("reject_counts")
 
@@ -50,8 +51,7 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "stream-alerts")
     store = TableStore(spark, f"{folder}/store")
     readings_folder = f"{folder}/readings"
-    land_files(read_table(spark, root, "readings"), readings_folder, "id", LANDED_FILES)
-    rules, labels, subs, sensors = (read_table(spark, root, n) for n in ("alert_rules", "sensor_labels", "subscribers", "sensors"))
-    q = SJ.start_alerts(spark, store, readings_folder, rules, labels, subs, lambda: sensors, trigger={"availableNow": True})
+    land_files(read_table(spark, root, "readings"), readings_folder, "id")
+    q = SJ.start_alerts(spark, store, readings_folder, lambda name: read_table(spark, root, name), trigger={"availableNow": True})
     q.awaitTermination()
     return store.read_table("outbox")

@@ -115,9 +115,16 @@ SUBSCRIBER_REQUESTS = T.StructType([
     T.StructField("code", T.StringType()),
 ])
 
+LANDINGS = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("file_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+])
+
 # Every table by its stored name. ``alert_rules`` is the rules table as landed.
 TABLES: dict[str, T.StructType] = {
     "raw_messages": RAW_MESSAGES,
+    "landings": LANDINGS,
     "environments": ENVIRONMENTS,
     "gateways": GATEWAYS,
     "sensor_types": SENSOR_TYPES,

@@ -106,6 +106,13 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
+    def read_fact_day(self, name: str, day: str) -> DataFrame:
+        """The store's own rows of one arrival date; only that date's partition is read."""
+        schema = FACT_SCHEMAS[name]
+        full = T.StructType(list(schema.fields) + PARTITION_FIELDS)
+        rows = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
+        return rows.filter(F.col("arrival_date") == F.lit(day).cast("date")).select(*schema.fieldNames())
+
     def write_fact(self, name: str, df: DataFrame, batch: int, date_col: str) -> None:
         """Write one batch's rows of a fact table, replacing that batch's earlier attempt."""
         schema = FACT_SCHEMAS[name]
@@ -116,10 +123,20 @@ class TableStore:
          .partitionBy("arrival_date", "batch").parquet(self.path(name)))
 
     def replace_fact_day(self, name: str, df: DataFrame, day: str, batch: int, date_col: str) -> None:
-        """Replace every row of one arrival date of a fact table with ``df`` (rows of that date)."""
+        """Replace every row of one arrival date of a fact table with ``df`` (rows of that date).
+
+        A row stays with the batch that the message ledger has for it, so a later retry of that batch
+        replaces it instead of adding it again. Rows that the ledger lacks go to ``batch``.
+        """
         schema = FACT_SCHEMAS[name]
-        out = df.filter(F.to_date(F.col(date_col)) == F.lit(day).cast("date")).select(
-            *schema.fieldNames(), F.lit(batch).cast("long").alias("batch"))
+        out = df.filter(F.to_date(F.col(date_col)) == F.lit(day).cast("date")).select(*schema.fieldNames())
+        if self.exists(self.path("messages")):
+            ledger = self.spark.read.option("basePath", self.path("messages")).parquet(self.path("messages"))
+            first = ledger.filter(F.col("arrival_date") == F.lit(day).cast("date")).groupBy(F.col("seq").alias("_seq")).agg(F.min("batch").alias("_batch"))
+            out = out.join(first, F.col("_seq") == F.col("seq" if "seq" in schema.fieldNames() else "id"), "left")
+        else:
+            out = out.withColumn("_batch", F.lit(None))
+        out = out.select(*schema.fieldNames(), F.coalesce("_batch", F.lit(batch)).cast("long").alias("batch"))
         # Static overwrite: the whole date folder is replaced, whichever batches wrote it before.
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch")
          .parquet(f"{self.path(name)}/arrival_date={day}"))

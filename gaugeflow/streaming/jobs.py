@@ -8,6 +8,8 @@ watermark is used, because late device times must always be accepted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,15 +112,15 @@ def start_reject_counts(spark: SparkSession, store: TableStore, landing: str, tr
             .trigger(**trig).start())
 
 
-def start_alerts(spark: SparkSession, store: TableStore, readings_folder: str, rules: DataFrame, labels: DataFrame,
-                 subscribers: DataFrame, sensors_of, interval_seconds: int = 600,
-                 trigger: dict | None = None) -> StreamingQuery:
+def start_alerts(spark: SparkSession, store: TableStore, readings_folder: str, current: Callable[[str], DataFrame],
+                 interval_seconds: int = 600, trigger: dict | None = None) -> StreamingQuery:
     """Live alerting: on every tick re-read the rules, latest readings and subscribers; rewrite the outbox.
 
     A ``rate-micro-batch`` source is the clock: it yields a row on every trigger, so each tick runs
     even when no reading arrived. Readings are read as a stream and folded into a latest-per-sensor
-    state table; the tick then evaluates the rules against that state and the current catalog
-    (``sensors_of()`` returns it) and replaces the outbox. The first tick runs at start, then one
+    state table; the tick then evaluates the rules against that state and replaces the outbox.
+    ``current`` is called at every tick and reads alert_rules, sensor_labels, subscribers and sensors by
+    name as they are then, so a changed rule counts from the next tick on. The first tick runs at start, then one
     every ``interval_seconds`` of processing time.
     """
     clock = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
@@ -136,7 +138,8 @@ def start_alerts(spark: SparkSession, store: TableStore, readings_folder: str, r
         store.write_dim("alert_state", state, b)
         state = store.read_dim("alert_state")
         tick = utc_now_second()
-        latest = S.latest_per_type_from_sensor_state(state, sensors_of())
+        rules, labels, subscribers, sensors = map(current, ("alert_rules", "sensor_labels", "subscribers", "sensors"))
+        latest = S.latest_per_type_from_sensor_state(state, sensors)
         notes = A.notifications(A.fired_rules(rules, labels, latest), subscribers)
         store.write_table("outbox", notes.select(ntz_literal(tick).alias("tick"), "rule_id", "code", "message"))
 

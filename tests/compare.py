@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_messages", "readings", "gateways", "sensors", "sensor_types", "environments", "sensor_labels",
+TABLES = ("raw_messages", "landings", "readings", "gateways", "sensors", "sensor_types", "environments", "sensor_labels",
           "alert_rules", "subscribers", "rule_requests", "delete_requests", "subscriber_requests")
 
 

@@ -12,6 +12,7 @@ from gaugeflow.operators import ingest as I
 from gaugeflow.operators import rules as R
 from gaugeflow.plans import catalog as PC
 from gaugeflow.plans import jobs
+from gaugeflow.sources.schemas import TABLES
 from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
 
@@ -52,6 +53,36 @@ def test_reingest_day_replaces_only_that_day(spark, data_dir):
             sorted(rows.filter(F.to_date("created_at") == F.lit(day).cast("date")).collect())
 
 
+def test_retry_after_a_day_rebuild_adds_nothing(spark, data_dir):
+    root = f"{data_dir}/odd"
+    raw = read_table(spark, root, "raw_messages")
+    store = jobs.bootstrap_store(spark, root, tempfile.mkdtemp(prefix="jobs-test-"))
+    jobs.ingest_batch(store, raw, 1)
+    first = _snapshot(store)
+    rows = I.readings(I.decode_messages(raw))
+    day = rows.select(F.max(F.to_date("created_at"))).first()[0].isoformat()
+    store.replace_fact_day("readings", rows, day, 7, "created_at")
+    assert _snapshot(store) == first
+    jobs.ingest_batch(store, raw, 1)
+    assert _snapshot(store) == first
+
+
+def test_rule_ids_are_not_given_again(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    store = TableStore(spark, tempfile.mkdtemp(prefix="jobs-test-"))
+    rules, labels = read_table(spark, root, "alert_rules"), read_table(spark, root, "sensor_labels")
+    store.write_dim("rules", rules, 0)
+    label, greatest = labels.first()["label"], rules.agg(F.max("id")).first()[0]
+    # Bot requests made up for the test.
+    create = spark.createDataFrame([(2, dt.datetime(2026, 3, 1), f"/{label}", "/IGUAL", "/3")], TABLES["rule_requests"])
+    delete = spark.createDataFrame([(1, f"/{greatest}")], TABLES["delete_requests"])
+    none = spark.createDataFrame([], TABLES["rule_requests"])
+    jobs.rule_commands(store, none, delete, labels, 1)
+    for _ in range(2):  # the second time is a retry
+        ids = {r["id"] for r in jobs.rule_commands(store, create, spark.createDataFrame([], TABLES["delete_requests"]), labels, 2).collect()}
+        assert greatest not in ids and greatest + 1 in ids and len(ids) == rules.count()
+
+
 def test_report_export_pages(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     pages = R.report_pages(R.list_rules(read_table(spark, root, "alert_rules"), read_table(spark, root, "sensor_labels")))
@@ -83,3 +114,8 @@ def test_seed_only_empty_tables(spark, data_dir):
     before = store.versions("sensor_types")
     PC.seed_store(store, at)
     assert store.versions("sensor_types") == before
+
+
+def test_seed_when_tables_are_missing(spark):
+    rows = PC.seed_dimensions(spark, tempfile.mkdtemp(prefix="jobs-test-")).collect()
+    assert len(rows) == 30 and ("environments", 24, "Reservatório R24") in [tuple(r) for r in rows]

@@ -9,7 +9,7 @@ from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
 from gaugeflow.operators import state as S
-from gaugeflow.plans import jobs
+from gaugeflow.plans import jobs, streams
 from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
 from gaugeflow.streaming import jobs as SJ
@@ -87,9 +87,10 @@ def test_alert_stream_ticks_without_new_data(spark, data_dir):
     base = tempfile.mkdtemp(prefix="stream-test-")
     readings_folder = f"{base}/readings"
     read_table(spark, root, "readings").coalesce(1).write.parquet(readings_folder)
-    rules, labels, subs, sensors = (read_table(spark, root, n) for n in ("alert_rules", "sensor_labels", "subscribers", "sensors"))
+    current = {n: read_table(spark, root, n) for n in ("alert_rules", "sensor_labels", "subscribers", "sensors")}
+    rules, labels, subs, sensors = current.values()
     store = TableStore(spark, f"{base}/store")
-    q = SJ.start_alerts(spark, store, readings_folder, rules, labels, subs, lambda: sensors, interval_seconds=2)
+    q = SJ.start_alerts(spark, store, readings_folder, current.get, interval_seconds=2)
     try:
         deadline = time.time() + 120
         while time.time() < deadline and len(store.versions("alert_state")) < 3:
@@ -104,7 +105,19 @@ def test_alert_stream_ticks_without_new_data(spark, data_dir):
     assert sorted(tuple(r) for r in out.select("rule_id", "code", "message").collect()) == want
     # Restart from the checkpoint: the next tick still alerts.
     before = len(store.versions("alert_state"))
-    q2 = SJ.start_alerts(spark, store, readings_folder, rules, labels, subs, lambda: sensors, trigger={"availableNow": True})
-    q2.awaitTermination()
+    SJ.start_alerts(spark, store, readings_folder, current.get, trigger={"availableNow": True}).awaitTermination()
     assert len(store.versions("alert_state")) > before
     assert sorted(tuple(r) for r in store.read_table("outbox").select("rule_id", "code", "message").collect()) == want
+    # A rule that changes between two ticks counts at the second.
+    fired = A.fired_rules(rules, labels, S.latest_per_type(read_table(spark, root, "readings"), sensors)).first()
+    current["alert_rules"] = rules.filter(F.col("id") == fired["rule_id"]).withColumn("id", F.lit(9001).cast("long"))
+    SJ.start_alerts(spark, store, readings_folder, current.get, trigger={"availableNow": True}).awaitTermination()
+    assert {r["rule_id"] for r in store.read_table("outbox").collect()} == {9001}
+
+
+def test_stored_history_streams_in_order(spark, data_dir):
+    store = streams.streamed_store(spark, f"{data_dir}/sf0.001")
+    ledger = spark.read.parquet(store.path("messages")).groupBy("batch").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
+    ranges = [(r["low"], r["high"]) for r in ledger.orderBy("batch").collect()]
+    assert len(ranges) > 2
+    assert all(before[1] < after[0] for before, after in zip(ranges, ranges[1:]))
