@@ -2,14 +2,15 @@
 
 Every vector has a short list of near neighbours. The first lists come from sorting all vectors along
 random hyperplanes and comparing those that end up side by side. Then lists improve in rounds:
-neighbours of the same vector are compared, since they are likely neighbours too. After each round a
-fixed set of vectors, compared with all others, tells what share of links the lists hold; rounds end
-once that is enough.
+neighbours of the same vector are compared, since they are likely neighbours too. Each round adds new
+sorts. Links may be rare, so recall is measured on probes: vectors added for the search that are just
+near enough to one of the table's. Rounds end once enough probes have found a link.
 
 Links are the list entries above the threshold. A list can be saturated: all its entries are links and
-there may be more. So lists of linked vectors are enlarged to their whole group, which is compared in
-blocks, and only counts leave a task. Similarities are computed in double precision from the stored
-vectors.
+there may be more, also with other groups. So representatives of the groups that can fill a list search
+again, for groups other than their own, until no two groups are left that lie near each other. Groups
+near each other are compared whole, in blocks, and only counts and one link for each vector and group
+leave a task. Similarities are computed in double precision from the stored vectors.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Row, Window, functions as F
 
 from gaugeflow.llm.components import components
 
@@ -26,10 +27,12 @@ from gaugeflow.llm.components import components
 LIST, BESIDE, SORTS, MOST_ROUNDS = 10, 256, 6, 8
 #: Hyperplanes of a sort: more than any table needs to tell its vectors apart.
 PLANES = 40
-#: Vectors compared with all others to measure recall, and the share of links that is enough.
-AUDITED, ENOUGH = 1000, 0.98
+#: Probes of a search, and vectors whose links are counted among all others; the share to be found of both.
+AUDITED, ENOUGH = 1000, 0.99
 #: Vectors in a block of a group.
 BLOCK = 2048
+#: Representatives of a group: so many from each side of a few hyperplanes, so that wide groups have more.
+SIDES, EACH = 6, 4
 
 
 def units(vectors: pa.Array) -> np.ndarray:
@@ -73,37 +76,40 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _first_lists(vectors: DataFrame) -> DataFrame:
-    """(src, dst, cosine): the nearest of the vectors beside each one in each sort."""
+def _first_lists(vectors: DataFrame, turn: int) -> DataFrame:
+    """(src, dst, cosine): the nearest of other groups' vectors beside each one in each sort of this turn."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size in np.unique(lengths := batch.column(2).to_numpy()) if batch.num_rows else ():
                 part = batch.filter(pa.array(lengths == size))
                 # The same hyperplanes in every task.
-                planes = np.random.default_rng(int(size)).normal(size=(int(size), SORTS * PLANES))
+                planes = np.random.default_rng([int(size), turn]).normal(size=(int(size), SORTS * PLANES))
                 above = (units(part.column(1)) @ planes > 0).reshape(-1, SORTS, PLANES)
                 codes = above @ (1 << np.arange(PLANES, dtype=np.int64))
                 for k in range(SORTS):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), k, np.int32)), part.column(2), pa.array(codes[:, k]), part.column(0), part.column(1)], ["sort", "size", "code", "id", "vector"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), k, np.int32)), part.column(2), pa.array(codes[:, k]), part.column(0), part.column(1), part.column(3)], ["sort", "size", "code", "id", "vector", "root"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             group = batch.column(0).to_numpy().astype(np.int64) << 32 | batch.column(1).to_numpy()
             for key in np.unique(group):
                 run = batch.filter(pa.array(group == key))
-                ids, rows = run.column(2).to_numpy(), units(run.column(3))
+                ids, rows, roots = run.column(2).to_numpy(), units(run.column(3)), run.column(4).to_numpy()
                 for start in range(0, len(ids), BESIDE):
                     here, near = ids[start : start + BESIDE], rows[start : start + BESIDE]
                     cosines = near @ near.T
-                    np.fill_diagonal(cosines, -2)
+                    group_of = roots[start : start + BESIDE]
+                    cosines[group_of[:, None] == group_of] = -2
                     most = min(LIST, len(here) - 1)
                     if most > 0:
                         best = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
-                        yield _edges(np.repeat(here, most), here[best.ravel()], np.take_along_axis(cosines, best, 1).ravel())
+                        found = np.take_along_axis(cosines, best, 1).ravel()
+                        other = found > -2
+                        yield _edges(np.repeat(here, most)[other], here[best.ravel()][other], found[other])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    placed = vectors.select("id", "vector", F.size("vector").alias("size")).mapInArrow(places, f"sort int, size int, code long, id long, vector {kind}")
+    placed = vectors.select("id", "vector", F.size("vector").alias("size"), "root").mapInArrow(places, f"sort int, size int, code long, id long, vector {kind}, root long")
     # Ranges of codes, so that a large group of like vectors is spread over tasks.
     ordered = placed.repartitionByRange("sort", "size", "code", "id").sortWithinPartitions("sort", "size", "code", "id").drop("code")
     return ordered.mapInArrow(compare, "src long, dst long, cosine double")
@@ -120,7 +126,7 @@ def _best(edges: DataFrame) -> DataFrame:
 
 
 def _improved(lists: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Compare the vectors on each list, and its owner, with each other; keep what is nearer than before."""
+    """Compare the vectors on each list, and its owner, with those of other groups; keep what is nearer than before."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, 1):
@@ -128,17 +134,18 @@ def _improved(lists: DataFrame, vectors: DataFrame) -> DataFrame:
             starts = np.flatnonzero(np.diff(owner, prepend=owner[0] - 1))
             place = np.arange(len(owner)) - np.repeat(starts, np.diff(np.append(starts, len(owner))))
             group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(owner))))
-            rows = units(table.column(3).combine_chunks())
+            rows, roots = units(table.column(3).combine_chunks()), table.column(4).to_numpy()
             for low in range(0, len(starts), 1024):
                 here = (group >= low) & (group < low + 1024)
                 count = int(group[here].max()) - low + 1
                 spots = (group[here] - low, place[here])
                 box = np.zeros((count, int(place[here].max()) + 1, rows.shape[1]))
                 names, limits = np.full(box.shape[:2], -1, np.int64), np.full(box.shape[:2], 9.0)
-                box[spots], names[spots], limits[spots] = rows[here], ids[here], worst[here]
+                groups = np.zeros(box.shape[:2], np.int64)
+                box[spots], names[spots], limits[spots], groups[spots] = rows[here], ids[here], worst[here], roots[here]
                 cosines = box @ box.transpose(0, 2, 1)
                 filled = limits < 9
-                new = (cosines > limits[:, :, None]) & filled[:, None, :] & (names[:, :, None] != names[:, None, :])
+                new = (cosines > limits[:, :, None]) & filled[:, None, :] & (groups[:, :, None] != groups[:, None, :])
                 g, a, b = np.nonzero(new)
                 if len(g):
                     yield _edges(names[g, a], names[g, b], cosines[g, a, b])
@@ -146,15 +153,83 @@ def _improved(lists: DataFrame, vectors: DataFrame) -> DataFrame:
     worst = lists.groupBy("src").agg(F.when(F.count(F.lit(1)) < LIST, -2.0).otherwise(F.min("cosine")).alias("worst")).withColumnRenamed("src", "id")
     known = vectors.join(worst, "id")
     members = lists.select(F.col("src").alias("owner"), F.col("dst").alias("id")).unionByName(worst.select(F.col("id").alias("owner"), "id"))
-    gathered = members.join(known, "id").select("owner", "id", "worst", "vector").repartition("owner").sortWithinPartitions("owner")
+    gathered = members.join(known, "id").select("owner", "id", "worst", "vector", "root").repartition("owner").sortWithinPartitions("owner")
     return _best(lists.unionByName(gathered.mapInArrow(compare, "src long, dst long, cosine double"))).checkpoint()
 
 
-def _audit(vectors: DataFrame, threshold: float) -> dict[int, int]:
-    """For at most AUDITED vectors, how many others link with them."""
+def _picked(vectors: DataFrame) -> list[Row]:
+    """At most AUDITED vectors, picked by a hash of their id."""
     order = F.xxhash64("id")
     picks = [r[0] for r in vectors.groupBy(F.pmod(order, F.lit(AUDITED))).agg(F.min(order)).select("min(xxhash64(id))").collect()]
-    rows = vectors.where(order.isin(picks)).collect()
+    return vectors.where(order.isin(picks)).collect()
+
+
+def _probes(vectors: DataFrame, threshold: float) -> DataFrame:
+    """For each picked vector a new one, in a random direction from it and just near enough for a link."""
+    rng, made = np.random.default_rng(1), []
+    cosine = min(1.0, threshold + 1e-5)  # stored components may be rounded to single precision
+    for r in _picked(vectors):
+        unit = np.array(r["vector"], float) / np.linalg.norm(np.array(r["vector"], float))
+        aside = rng.normal(size=len(unit))
+        aside -= aside @ unit * unit
+        if len(unit) > 1:
+            unit = cosine * unit + (1 - cosine**2) ** 0.5 * aside / np.linalg.norm(aside)
+        # Random 64-bit ids do not meet those of the table.
+        made.append((name := int(rng.integers(-(2**63), 2**63 - 1)), unit.tolist(), name))
+    frame = vectors.sparkSession.createDataFrame(made, "id long, vector array<double>, root long")
+    return frame.withColumn("vector", F.col("vector").cast(vectors.schema["vector"].dataType))
+
+
+def _near(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): links between vectors (id, vector, root) of different roots, up to LIST nearest for each."""
+    probes = _probes(vectors, threshold).checkpoint()
+    wanted, everything, lists = probes.count(), vectors.select("id", "vector", "root").unionByName(probes), None
+    for turn in range(MOST_ROUNDS):
+        first = _first_lists(everything, turn)
+        lists = _improved(_best(lists.unionByName(first) if lists else first).checkpoint(), everything)
+        links = lists.where(F.col("cosine") >= threshold)
+        found = links.join(F.broadcast(probes.select(F.col("id").alias("src"))), "src", "left_semi").select("src").distinct().count()
+        if found >= ENOUGH * wanted:
+            names = F.broadcast(probes.select("id"))
+            real = links.join(names, F.col("src") == F.col("id"), "left_anti").join(names, F.col("dst") == F.col("id"), "left_anti")
+            return real.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    raise RuntimeError(f"after {MOST_ROUNDS} rounds only {found} of {wanted} probes have found a link")
+
+
+def _representatives(grouped: DataFrame) -> DataFrame:
+    """Some vectors of each group (id, vector, root) that can fill a list, from all its sides."""
+
+    def sides(vectors: pa.Array) -> pa.Array:
+        rows = units(vectors)
+        planes = np.random.default_rng(rows.shape[1]).normal(size=(rows.shape[1], SIDES))
+        return pa.array((rows @ planes > 0) @ (1 << np.arange(SIDES)), pa.int64())
+
+    large = grouped.groupBy("root").count().where(F.col("count") >= LIST).select("root")
+    some = Window.partitionBy("root", "side").orderBy(F.xxhash64("id"), "id")
+    placed = grouped.join(large, "root", "left_semi").withColumn("side", F.arrow_udf(sides, "long")("vector"))
+    return placed.withColumn("place", F.row_number().over(some)).where(F.col("place") <= EACH).select("id", "vector", "root")
+
+
+def _areas(grouped: DataFrame, threshold: float) -> DataFrame:
+    """(root, area): groups that may have links with each other share an area."""
+    # Twice the squared distance of a link: representatives need not be the nearest vectors of their groups.
+    wide, chosen = 2 * threshold - 1, _representatives(grouped).checkpoint()
+    areas, pairs = chosen.select("root").distinct().withColumn("area", F.col("root")), None
+    while True:
+        now = chosen.join(areas, "root").select("id", "vector", F.col("area").alias("root"))
+        new = _near(now, wide).checkpoint()
+        if new.isEmpty():
+            return areas
+        of = chosen.select("id", "root")
+        new = new.join(of.toDF("a", "ra"), "a").join(of.toDF("b", "rb"), "b").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct()
+        pairs = (pairs.unionByName(new) if pairs else new).checkpoint()
+        merged = components(pairs).select(F.col("node").alias("root"), F.col("root").alias("merged"))
+        areas = areas.select("root").join(merged, "root", "left").select("root", F.coalesce("merged", "root").alias("area")).checkpoint()
+
+
+def _audit(vectors: DataFrame, threshold: float) -> dict[int, int]:
+    """For at most AUDITED vectors, how many others link with them."""
+    rows = _picked(vectors)
     by_size: dict[int, tuple[list, list]] = {}
     for r in rows:
         ids, found = by_size.setdefault(len(r["vector"]), ([], []))
@@ -174,17 +249,11 @@ def _audit(vectors: DataFrame, threshold: float) -> dict[int, int]:
     return {r["id"]: r["links"] for r in found.collect()}
 
 
-def _recall(lists: DataFrame, true: dict[int, int], threshold: float) -> float:
-    """The share of the audited vectors' links that the lists hold, as far as a list can hold them."""
-    wanted = {i: min(n, LIST) for i, n in true.items() if n}
-    if not wanted:
-        return 1.0
-    held = lists.where(F.col("src").isin(list(wanted)) & (F.col("cosine") >= threshold)).groupBy("src").count().collect()
-    return sum(min(r["count"], wanted[r["src"]]) for r in held) / sum(wanted.values())
-
+def _counts(grouped: DataFrame, threshold: float) -> DataFrame:
+    """(id, other, links) from (id, vector, root, area), where areas are compared whole.
 
-def _group_counts(grouped: DataFrame, threshold: float) -> DataFrame:
-    """(id, n_links): links of each vector within its group, from (id, vector, root)."""
+    Rows without ``other`` have the links of a vector; the rest are pairs of groups that link.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches, 3):
@@ -192,27 +261,35 @@ def _group_counts(grouped: DataFrame, threshold: float) -> DataFrame:
             starts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
             for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
                 part = table.slice(start, end - start)
-                ids, own, rows = part.column(4).to_numpy(), part.column(3).to_numpy(), units(part.column(5).combine_chunks())
-                low, high = keys[1:, start]
-                left = own == low
-                right = left if low == high else ~left
-                links, back = np.zeros(int(left.sum()), np.int64), np.zeros(int(right.sum()), np.int64)
-                for k in range(0, len(links), 512):
-                    near = rows[left][k : k + 512] @ rows[right].T >= threshold
-                    if low == high:
-                        near[np.arange(len(near)), k + np.arange(len(near))] = False
+                own, ids, roots = (part.column(k).to_numpy() for k in (3, 4, 5))
+                rows, (low, high) = units(part.column(6).combine_chunks()), keys[1:, start]
+                left = np.flatnonzero(own == low)
+                right = left if low == high else np.flatnonzero(own != low)
+                right = right[np.argsort(roots[right], kind="stable")]
+                groups, first = np.unique(roots[right], return_index=True)
+                links, back, pairs = np.zeros(len(left), np.int64), np.zeros(len(right), np.int64), set()
+                for k in range(0, len(left) if len(right) else 0, 512):
+                    here = left[k : k + 512]
+                    near = (rows[here] @ rows[right].T >= threshold) & (ids[here][:, None] != ids[right])
                     links[k : k + 512] = near.sum(1)
                     back += near.sum(0)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(links)], ["id", "links"])
+                    a, b = np.nonzero(np.logical_or.reduceat(near, first, axis=1))
+                    pairs.update((x, y) for x, y in zip(roots[here][a].tolist(), groups[b].tolist()) if x != y)
+                yield found(ids[left], None, links)
                 if low != high:
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[right]), pa.array(back)], ["id", "links"])
+                    yield found(ids[right], None, back)
+                if pairs:
+                    yield found(*np.array(sorted(pairs), np.int64).T, np.zeros(len(pairs), np.int64))
+
+    def found(ids: np.ndarray, other: np.ndarray | None, links: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.nulls(len(ids), pa.int64()) if other is None else pa.array(other), pa.array(links)], ["id", "other", "links"])
 
-    sizes = grouped.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sizes = grouped.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = grouped.join(sizes, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keyed = pairs.select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "vector")
-    ordered = keyed.repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
-    return ordered.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("n_links"))
+    pairs = grouped.join(sizes, "area").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keyed = pairs.select("area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "root", "vector")
+    ordered = keyed.repartition("area", "low", "high").sortWithinPartitions("area", "low", "high")
+    return ordered.mapInArrow(compare, "id long, other long, links long").groupBy("id", "other").agg(F.sum("links").alias("links")).checkpoint()
 
 
 def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95) -> DataFrame:
@@ -221,19 +298,22 @@ def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
     so do vectors of different lengths. Rows must have an id of their own: of rows that share one, one
     is compared and all get its result. Rows without an id have no links and no component. An empty
-    table gives an empty result.
+    table gives an empty result. A search that does not find enough of the links is an error.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     vectors = rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).dropDuplicates(["id"]).checkpoint()
+    groups = components(_near(vectors.withColumn("root", F.col("id")), threshold)).withColumnRenamed("node", "id").checkpoint()
+    grouped = vectors.join(groups, "id")
+    areas = _areas(grouped, threshold)
+    counts = _counts(grouped.join(areas, "root", "left").withColumn("area", F.coalesce("area", "root")), threshold)
+    joined = components(counts.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")))
+    whole = groups.join(joined.select(F.col("node").alias("root"), F.col("root").alias("lowest")), "root", "left").select("id", F.coalesce("lowest", "root").alias("root"))
+    found = whole.join(counts.where("other is null").select("id", F.col("links").alias("n_links")), "id")
     true = _audit(vectors, threshold)
-    lists = _best(_first_lists(vectors)).checkpoint()
-    for _ in range(MOST_ROUNDS):
-        lists = _improved(lists, vectors)
-        if _recall(lists, true, threshold) >= ENOUGH:
-            break
-    groups = components(lists.where(F.col("cosine") >= threshold).select(F.col("src").alias("a"), F.col("dst").alias("b"))).withColumnRenamed("node", "id")
-    counts = _group_counts(vectors.join(groups, "id"), threshold)
-    found = groups.join(counts, "id", "left")
+    held, wanted = found.where(F.col("id").isin(list(true))).agg(F.coalesce(F.sum("n_links"), F.lit(0))).first()[0], sum(true.values())
+    # Of few links, some may be missing by chance.
+    if wanted - held > (1 - ENOUGH) * wanted + 3:
+        raise RuntimeError(f"only {held} of {wanted} links of the audited vectors have been found")
     return rows.select("id").join(found, "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "id").alias("component_id"), (F.coalesce("root", "id") == F.col("id")).alias("kept")
     )

@@ -47,3 +47,22 @@ def test_recall_on_stored_vectors(spark, data_dir):
     links = sum(n for n, *_ in expected.values())
     assert sum(found[i][0] for i in found) >= 0.98 * links and all(found[i][0] <= expected[i][0] for i in found)
     assert sum(found[i][1] == expected[i][1] for i in found) >= 0.99 * len(found)
+
+
+def unit(v):
+    return v / np.linalg.norm(v, axis=-1, keepdims=True)
+
+
+def beside(rng, rows, cosine):
+    """For each unit vector another one at this cosine."""
+    aside = rng.normal(size=rows.shape)
+    return cosine * rows + (1 - cosine**2) ** 0.5 * unit(aside - (aside * rows).sum(-1, keepdims=True) * rows)
+
+
+def test_links_between_tight_groups(spark):
+    rng = np.random.default_rng(5)
+    center = unit(rng.normal(size=(1, 64)))
+    groups = [unit(c + rng.normal(scale=0.002, size=(50, 64))) for c in (center, beside(rng, center, 0.96))]
+    rows = list(enumerate(np.concatenate([*groups, rng.normal(size=(500, 64))]).tolist()))
+    found = {r["vec_id"]: tuple(r)[1:] for r in vl.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == brute(rows) and found[99] == (99, 0, False)
