@@ -66,3 +66,12 @@ def test_links_between_tight_groups(spark):
     rows = list(enumerate(np.concatenate([*groups, rng.normal(size=(500, 64))]).tolist()))
     found = {r["vec_id"]: tuple(r)[1:] for r in vl.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert found == brute(rows) and found[99] == (99, 0, False)
+
+
+def test_rare_links_in_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(vl, "BESIDE", 8)  # as few beside each other as in a much larger table
+    rng = np.random.default_rng(6)
+    rows = unit(rng.normal(size=(20_000, 64)))
+    rows = np.concatenate([rows, beside(rng, rows[:40], 0.955)])
+    found = vl.link_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"))
+    assert found.where("n_links = 1").count() >= 78
