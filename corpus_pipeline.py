@@ -53,11 +53,18 @@ STAGES = [
 ]
 
 
+def in_written_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of a Parquet folder as they were written; a plain read takes large files first."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    return spark.read.parquet(folder).orderBy(part, "_metadata.file_name", "_metadata.row_index")
+
+
 def run(spark: SparkSession, tables_root: str) -> DataFrame:
-    """All stages over the whole documents table."""
+    """All stages over the whole documents table, in training order."""
     folder = fresh_folder(spark, "corpus")
     docs = spark.read.parquet(f"{tables_root}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, tables_root).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        ordered = name in ("source_mix", "encode")
+        docs = in_written_order(spark, f"{folder}/{name}") if ordered else spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -54,33 +54,16 @@ def moment(share: Column, start: Column, end: Column) -> Column:
     return 2 * share * mean / (start + F.sqrt(start * start + 2 * (end - start) * share * mean))
 
 
-def mix(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    source_col: str = "source",
-    text_col: str = "text",
-    weights: tuple[float, ...] = WEIGHTS,
-    ramps: tuple[tuple[float, float], ...] = RAMPS,
-    max_reads: int = 3,
-    slice_rows: int = 10_000,
-) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken, reads, position.
-
-    ``taken`` counts the words that the mix takes of the document over all its ``reads``; the last read
-    of one document per source may stop early, so that a source gives its target to the word.
-    ``position`` (0 to 1) is the moment of the first read, null for documents that are not read. Null
-    and empty texts have size 0 and are not read. Null sources form one source, the last. Repeated
-    rows count each time. An empty table gives an empty result.
-
-    A source's running word count is taken in slices of its random order, so a source with many rows
-    is spread over many tasks.
-    """
-    order = F.xxhash64(F.col(id_col), F.lit("mix"))
+def _planned(docs: DataFrame, id_col: str, source_col: str, text_col: str, weights: tuple, ramps: tuple, max_reads: int, slice_rows: int, *carried: Column) -> DataFrame:
+    """The rows of ``mix`` with the ``carried`` columns and ``positions``, the moments of all reads."""
+    # Documents without an id are told apart by their text.
+    order = F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col), F.lit("mix"))).otherwise(F.xxhash64(F.col(id_col), F.lit("mix")))
     sizes = docs.select(
         F.col(id_col).alias("doc_id"),
         F.col(source_col).alias("source"),
         F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
         order.alias("order"),
+        *carried,
     ).checkpoint()
     most = sizes.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     slices = most // slice_rows + 1
@@ -100,7 +83,11 @@ def mix(
     within = Window.partitionBy("source", "named", "slice").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     words = F.round("target").cast("long")
     whole = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
-    share = F.when(F.col("target") > 0, F.least(F.col("start") / F.col("target"), F.lit(1.0))).otherwise(0.0)
+    start, end = (_nth(tuple(r[k] for r in ramps), F.col("place")) for k in (0, 1))
+
+    def read_at(k: Column) -> Column:
+        return moment(F.least((k * F.col("source_size") + F.col("start")) / F.col("target"), F.lit(1.0)), start, end)
+
     return (
         sizes.join(sliced, ["source", "named", "slice"])
         .withColumn("start", F.col("slice_start") + F.coalesce(F.sum("size").over(within), F.lit(0)))
@@ -108,22 +95,50 @@ def mix(
         .withColumn("last", F.greatest(F.lit(0), F.least("size", words - F.col("whole") * F.col("source_size") - F.col("start"))))
         .withColumn("taken", F.col("size") * F.col("whole") + F.col("last"))
         .withColumn("reads", F.when(F.col("size") > 0, F.col("whole") + (F.col("last") > 0).cast("long")).otherwise(0))
-        .withColumn("position", moment(share, _nth(tuple(r[0] for r in ramps), F.col("place")), _nth(tuple(r[1] for r in ramps), F.col("place"))))
-        .select("doc_id", "size", "source_size", "target", "taken", "reads", F.when(F.col("reads") > 0, F.col("position")).alias("position"))
+        .withColumn("positions", F.when(F.col("reads") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col("reads") - 1), read_at)))
     )
 
 
-def in_training_order(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    text_col: str = "text",
+    weights: tuple[float, ...] = WEIGHTS,
+    ramps: tuple[tuple[float, float], ...] = RAMPS,
+    max_reads: int = 3,
+    slice_rows: int = 10_000,
+) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, taken, reads, position.
+
+    ``taken`` counts the words that the mix takes of the document over all its ``reads``; the last read
+    of one document per source may stop early, so that a source gives its target to the word.
+    ``position`` (0 to 1) is the moment of the first read, null for documents that are not read. Null
+    and empty texts have size 0 and are not read. Null sources form one source, the last. Repeated
+    rows count each time. An empty table gives an empty result.
+
+    A source's running word count is taken in slices of its random order, so a source with many rows
+    is spread over many tasks.
+    """
+    planned = _planned(docs, id_col, source_col, text_col, weights, ramps, max_reads, slice_rows)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "reads", F.get("positions", F.lit(0)).alias("position"))
+
+
+def in_training_order(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    text_col: str = "text",
+    weights: tuple[float, ...] = WEIGHTS,
+    ramps: tuple[tuple[float, float], ...] = RAMPS,
+    max_reads: int = 3,
+    slice_rows: int = 10_000,
+) -> DataFrame:
     """The rows of ``docs`` as the mix reads them: repeated, or left out, and range-sorted by position.
 
-    Later reads of a document follow at even distances. Texts are given whole, also where the mix
-    stops within one. Rows that share an id share the reads of the first of them.
+    Texts are given whole, also where the mix stops within one. Rows without an id, or that share one,
+    are read each by itself.
     """
-    reads = mix(docs, id_col, **options).where("reads > 0").groupBy("doc_id").agg(F.max("reads").alias("__reads"), F.min("position").alias("__position"))
-    steps = F.posexplode(F.sequence(F.lit(1), F.col("__reads")))
-    return (
-        docs.join(reads.withColumnRenamed("doc_id", "__id"), F.col(id_col) == F.col("__id"))
-        .select(*[docs[c] for c in docs.columns], "__reads", "__position", steps.alias("__read", "__n"))
-        .orderBy(F.col("__position") + (1 - F.col("__position")) * F.col("__read") / F.col("__reads"), id_col)
-        .select(*docs.columns)
-    )
+    row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    planned = _planned(docs, id_col, source_col, text_col, weights, ramps, max_reads, slice_rows, row)
+    return planned.select("doc_id", "row", F.explode("positions").alias("position")).orderBy("position", "doc_id").select("row.*")

@@ -58,3 +58,11 @@ def test_moment_inverts_the_demand(spark):
     for a, b in ((0.5, 1.5), (1.0, 1.0), (1.5, 0.5)):
         for r in rows.select("share", moment(F.col("share"), F.lit(a), F.lit(b)).alias("t")).collect():
             assert a * r["t"] + (b - a) * r["t"] ** 2 / 2 == pytest.approx(r["share"] * (a + b) / 2)
+
+
+def test_every_read_follows_the_weight(spark):
+    """Source a is read three times, at a weight that rises from 0.5 to 1.5."""
+    docs = spark.createDataFrame([(k, "a" if k < 200 else "b", "one two") for k in range(2000)], "doc_id long, source string, text string")
+    rows = in_training_order(docs, weights=(3, 7), ramps=((0.5, 1.5), (1.5, 0.5))).collect()
+    counts = [sum(r["source"] == "a" for r in rows[k * len(rows) // 4 : (k + 1) * len(rows) // 4]) for k in range(4)]
+    assert sum(counts) == 600 and counts == sorted(counts) and counts[3] > 2 * counts[0] > 0
