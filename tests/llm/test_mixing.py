@@ -66,3 +66,8 @@ def test_every_read_follows_the_weight(spark):
     rows = in_training_order(docs, weights=(3, 7), ramps=((0.5, 1.5), (1.5, 0.5))).collect()
     counts = [sum(r["source"] == "a" for r in rows[k * len(rows) // 4 : (k + 1) * len(rows) // 4]) for k in range(4)]
     assert sum(counts) == 600 and counts == sorted(counts) and counts[3] > 2 * counts[0] > 0
+
+
+def test_documents_without_an_id_are_read(spark):
+    docs = spark.createDataFrame([(None if k % 2 else k, "a", f"text {k}") for k in range(100)], "doc_id long, source string, text string")
+    assert sorted(r["text"] for r in in_training_order(docs).collect()) == sorted(f"text {k}" for k in range(100))
