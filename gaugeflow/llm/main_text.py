@@ -27,7 +27,7 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that do not end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr link meta param source track".split())
-#: Elements that hold boilerplate, and words in a class, id or role that announce it.
+#: Elements that hold boilerplate, and words in a class, id or role that hint at it.
 ASIDE = frozenset("nav aside footer form menu dialog".split())
 BOILERPLATE = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies dialog disqus footer form login masthead menu menubar modal nav navbar "
@@ -37,35 +37,61 @@ BOILERPLATE = frozenset(
 WHOLE_PAGE = frozenset("html body main".split())
 #: Costs of labelling against a sign, larger for surer signs; smoothness between blocks with equal ancestors.
 SURE, LIKELY, SMOOTH = 12.0, 5.0, 1.5
+#: An element with this share of the page's paragraphs is its layout, whatever its class says.
+MOST = 0.8
 
 
 class Block:
     """A run of text without block-level markup inside: its text, how much of it is links, and its ancestors."""
 
     def __init__(self, text: str, linked: int, path: tuple) -> None:
-        self.text, self.linked, self.path = text, linked, path
+        self.text, self.linked, self.path, self.hinted = text, linked, path, False
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
+def _signs(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element surely holds boilerplate, and whether its class, id or role hints at it."""
     if name in ASIDE or (name == "header" and not in_article):
-        return True
+        return True, False
     if name in WHOLE_PAGE or not attributes:
-        return False
+        return False, False
+    hinted = False
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), next(filter(None, values), "")
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
+            return True, False
         words = {w.lower() for w in NAME_PART.findall(value)} if key in ("class", "id", "role") else set()
-        if words & ({"comment", "comments", "ad", "sponsored"} if name == "article" else BOILERPLATE):
-            return True
-    return False
+        hinted |= bool(words & ({"comment", "comments", "ad", "sponsored"} if name == "article" else BOILERPLATE))
+    return False, hinted
+
+
+def _weigh_hints(page: list[Block], hints: set[int]) -> None:
+    """Mark the blocks below a hint, unless its element holds the main or longest article or most paragraphs."""
+    paragraphs: dict[int, int] = {}
+    articles: dict[tuple, int] = {}
+    total = 0
+    for block in page:
+        if not block.path or block.path[-1][2]:
+            continue
+        size = len(block.text) - min(block.linked, len(block.text))
+        for k, (number, name, _) in enumerate(block.path):
+            if name in ("article", "main") and number not in hints:
+                articles[block.path[: k + 1]] = articles.get(block.path[: k + 1], 0) + size
+        if block.path[-1][1] == "p":
+            total += size
+            for number, *_ in block.path:
+                paragraphs[number] = paragraphs.get(number, 0) + size
+    longest = max(articles, key=articles.get, default=())
+    layout = {p[0] for p in longest} | {n for n, size in paragraphs.items() if size >= MOST * total > 0}
+    for block in page:
+        block.hinted = any(p[0] in hints and p[0] not in layout for p in block.path)
 
 
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order. An element of a path is (number, name, boilerplate)."""
+    """The text blocks of a page in order. An element of a path is (number, name, surely boilerplate)."""
     found: list[Block] = []
     path: list[tuple[int, str, bool]] = []
     pieces: list[str] = []
+    hints: set[int] = set()
     linked = in_link = at = number = 0
 
     def close() -> None:
@@ -99,10 +125,15 @@ def blocks(html: str) -> list[Block]:
                 path.pop()  # the end tag may be left out
             number += 1
             in_article = any(p[1] in ("article", "main") for p in path)
-            path.append((number, name, bool(path and path[-1][2]) or _is_boilerplate(name, mark["attributes"], in_article)))
+            sure, hinted = _signs(name, mark["attributes"], in_article)
+            path.append((number, name, bool(path and path[-1][2]) or sure))
+            if hinted:
+                hints.add(number)
     if at < len(html):
         pieces.append(html[at:])
     close()
+    if hints:
+        _weigh_hints(found, hints)
     return found
 
 
@@ -114,7 +145,7 @@ def cost(block: Block) -> float:
     words = len(block.text.split())
     score = LIKELY if names & {"article", "main"} else -1.0
     score += min(words, 40) / 10 + (1.0 if block.path and block.path[-1][1] in ("p", "h1", "blockquote", "pre") else 0.0)
-    return score - 8.0 * min(1.0, block.linked / len(block.text))
+    return score - 8.0 * min(1.0, block.linked / len(block.text)) - SURE * block.hinted
 
 
 def ties(page: list[Block]) -> list[tuple[int, int, float]]:

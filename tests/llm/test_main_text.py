@@ -32,6 +32,14 @@ def test_page_without_an_article():
                      "Another paragraph, in a plain box, with enough words to look like a part of the story."]
 
 
+def test_layout_words_around_the_text():
+    story = "The first paragraph tells at some length what happened on the coast that night."
+    comment = "<div class=comments><p>I liked this story and have much to say about it.</p></div>"
+    for around in ('<div class="content-sidebar-wrap">', '<div class="page has-comments">'):
+        assert main_text(f"<body>{around}<article><p>{story}</p></article>{comment}</div></body>") == story
+        assert main_text(f"<body>{around}<h1>Rain</h1><p>{story}</p><p>{story}</p></div></body>") == f"Rain\n{story}\n{story}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "&am", "<p", "plain text of a page without any markup, which is long enough to be the text of it", "<article><p>a" * 2000, "</p></div>", "<!-- x", "<script>x"]
     frame = spark.createDataFrame([(k, h, "x") for k, h in enumerate(pages * 2)], "page_id long, html string, text string")
