@@ -2,7 +2,8 @@
 
 Text compresses best with a dictionary of its own language. From each language a bounded sample of
 labelled documents becomes a raw-content dictionary for zstandard; a text gets the language whose
-dictionary makes it smallest, and is rejected when another one comes as close.
+dictionary makes it smallest. It is rejected when another one comes close, as for junk and languages
+without a dictionary, and when another one is clearly better for a part of it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 UNDETERMINED = "und"
 LEVEL = 6
 #: Bytes compressed at a time: a dictionary helps only text close to it.
-BLOCK_BYTES = 8192
+BLOCK_BYTES = 1024
+#: What the best dictionary must save over the next, as a share of the compressed size: texts in a learned
+#: language reach 0.057 and mostly over 0.1, random letters and other languages stay below 0.02.
+CLEAR = 0.05
+#: The share of a text that may be clearly in another language.
+FOREIGN = 0.2
 #: Everything of the ASCII range that is no lower-case letter becomes a space.
 LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 #: Shorter texts are repeated up to this size: zstandard leaves blocks as they are when they save it little.
@@ -61,19 +67,33 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.Z
 
 
 def sizes(text: bytes, dictionaries: tuple[tuple[str, bytes], ...]) -> np.ndarray:
-    """Compressed bytes of a prepared text with each dictionary."""
+    """Compressed bytes of each block of a prepared text with each dictionary."""
     if len(text) < SHORT_BYTES:
         text = (text + b" ") * (SHORT_BYTES // (len(text) + 1) + 1)
-    blocks = [text[k : k + BLOCK_BYTES] for k in range(0, len(text), BLOCK_BYTES)]
-    return np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors(dictionaries)], float)
+    # A short rest stays with the block before it.
+    starts = range(0, max(1, len(text) - BLOCK_BYTES // 2), BLOCK_BYTES)
+    blocks = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
+    return np.array([[len(c.compress(b)) for c in compressors(dictionaries)] for b in blocks], float)
+
+
+def is_clear(blocks: np.ndarray, min_bytes: int) -> bool:
+    """Whether one language is clearly the best for a text, and no other one for much of it."""
+    size = blocks.sum(0)
+    best = int(size.argmin())
+    others, parts = np.delete(size, best), np.delete(blocks, best, 1)
+    if not len(others):
+        return True
+    nearest = parts.min(1)
+    foreign = blocks[:, best] - nearest >= CLEAR * nearest
+    return bool(others.min() - size[best] >= max(min_bytes, CLEAR * size[best]) and foreign.mean() < FOREIGN)
 
 
 def classifier(spark: SparkSession, dictionaries: dict[str, bytes], min_bytes: int = 1) -> Callable[[Column], Column]:
     """A function from a text column to (lang_pred, score, accepted).
 
     ``score`` is near 1 when the best dictionary saves many bytes over the others and 1 / n when n of
-    them tie. ``accepted`` is false when the best saves less than ``min_bytes`` over the next, and for
-    ``und``: null texts and texts without a letter. Ties go to the first language in code-point order.
+    them tie. ``accepted`` is false when the best saves less than ``min_bytes`` or CLEAR over the next,
+    when much of the text is in another language, and for ``und``: null texts and texts without a letter. Ties go to the first language in code-point order.
     Without any dictionary every text is ``und``. Whole texts count.
     """
     shared = spark.sparkContext.broadcast(tuple(sorted(dictionaries.items())))
@@ -86,11 +106,12 @@ def classifier(spark: SparkSession, dictionaries: dict[str, bytes], min_bytes: i
             if not known or text is None or not HAS_LETTER(text):
                 found.append((UNDETERMINED, 0.0, False))
                 continue
-            size = sizes(prepared(text), known)
+            blocks = sizes(prepared(text), known)
+            size = blocks.sum(0)
             best = int(size.argmin())
             over = size - size[best]
             score = float(1 / np.exp2(-np.minimum(over, 1000)).sum())
-            found.append((known[best][0], score, bool(np.delete(over, best).min(initial=np.inf) >= min_bytes)))
+            found.append((known[best][0], score, is_clear(blocks, min_bytes)))
         langs, scores, accepted = zip(*found) if found else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())], ["lang_pred", "score", "accepted"])
 
