@@ -2,7 +2,7 @@
 
 Three forms are matched by pattern: assignments to secret-like names, access key ids and long hex
 strings. Besides, each long run of letters, digits and signs is tested for randomness in the smallest
-encoding that has all its characters: a chi-squared test that all parts of the alphabet are used alike,
+encoding that has all its characters, after names and other parts are split off: a chi-squared test that all parts of the alphabet are used alike,
 a runs test, and a test of serial correlation. Words and paths fail these tests, keys pass them.
 
 How strong the tests are depends on the length, so runs are compared within their encoding and length
@@ -38,6 +38,10 @@ ALPHABETS = {
     "base64": LETTERS + LETTERS.upper() + "0123456789+/",
     "base64url": LETTERS + LETTERS.upper() + "0123456789-_",
 }
+SIGNS = [set(ALPHABETS[n]) for n in ("base64", "base64url")]
+#: Parts of a run between "=", with the padding at its end, and long parts between other signs.
+VALUE = re.compile(r"[^=]+(?:=+\Z)?")
+DIVIDED = [re.compile(p) for p in (r"[A-Za-z0-9]{20,}", r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}")]
 #: Histogram bins per power of ten of a p-value, and the smallest power told apart.
 BINS, SMALLEST = 10, 40
 
@@ -63,13 +67,29 @@ def randomness(run: str) -> tuple[str, float] | None:
     uneven = math.erfc((((chi / free) ** (1 / 3) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free))) / math.sqrt(2)) / 2
     high = places >= len(alphabet) / 2
     runs, expected = 1 + int((high[1:] != high[:-1]).sum()), 1 + (size - 1) / 2
-    changes = _both_tails((runs - expected) / math.sqrt((size - 1) / 4))
+    # Words change sides too seldom; a key may well change often.
+    changes = math.erfc((expected - runs) / math.sqrt((size - 1) / 2)) / 2
     around = places - (len(alphabet) - 1) / 2
     spread = (len(alphabet) ** 2 - 1) / 12
     serial = _both_tails(float((around[1:] * around[:-1]).sum()) / (spread * math.sqrt(size - 1)))
     return f"{name}:{int(2 * math.log2(size))}", max(min(1.0, 3 * min(uneven, changes, serial)), 10.0**-SMALLEST)
 
 
+def pieces(run: str) -> list[tuple[int, int]]:
+    """Where the parts of a run are that may be a key: what "=" divides, and if no alphabet fits, what other signs divide."""
+    found = []
+    for part in VALUE.finditer(run):
+        if any(set(part[0].rstrip("=")) <= a for a in SIGNS):
+            found.append(part.span())
+            continue
+        # Between all signs first; a key may itself have the signs of one alphabet.
+        for signs in DIVIDED:
+            if long := [m.span() for m in signs.finditer(run, *part.span())]:
+                found += long
+                break
+    return found
+
+
 def spans(text: str) -> list[tuple]:
     """(start, kind number, end, class, p) in order; class and p only for runs that may be random."""
     found = []
@@ -80,8 +100,10 @@ def spans(text: str) -> list[tuple]:
         start, end = run.span()
         found += [(m.start(), 1, m.end(), None, None) for m in ACCESS.finditer(text, start, end)]
         found += [(m.start(), 2, m.end(), None, None) for m in HEX.finditer(text, start, end)]
-        if (tested := randomness(run[0])) and not any(s < end and start < e for s, k, e, *_ in found if k < 3):
-            found.append((start, 3, end, *tested))
+        for a, b in pieces(run[0]):
+            low, high = start + a, start + b
+            if (tested := randomness(text[low:high])) and not any(s < high and low < e for s, k, e, *_ in found if k < 3):
+                found.append((low, 3, high, *tested))
     return sorted(found, key=lambda s: s[:3])
 
 
