@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gaugeflow.llm import bpe, exact_dedup, language, main_text, mixing, quality, secret_scan, simhash, token_files, vector_links
+from gaugeflow.llm import bpe, exact_dedup, language, lexical_search, license_scan, main_text, mixing, quality, secret_scan, simhash, token_files, vector_links
 from gaugeflow.session import fresh_folder, work_root
 
 
@@ -88,3 +88,23 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of stored embeddings linked by a cosine of at least 0.95."""
     return vector_links.link_vectors(table(spark, root, "embeddings"), threshold=0.95)
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document names a license, and the labels of the licenses."""
+    found = license_scan.scan(table(spark, root, "documents"))
+    phrases = F.filter("blocks", lambda b: b["phrase"])
+
+    def labels(blocks: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(blocks, lambda b: b["label"]))), ",")
+
+    starts = F.transform(phrases, lambda b: b["first_word"])
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("blocks")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("blocks", lambda b: b["containment"])), F.lit(0.0)).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
