@@ -1,36 +1,68 @@
 """Exact de-duplication through an extendible-hash index on shared files.
 
 Texts are equal when they are identical after each run of white space is replaced by one space. The
-index has one entry per distinct text. Its directory maps the leading bits of a text's hash to a
-bucket and doubles until no bucket holds more than ``bucket_rows`` entries, so a bucket is a range
-of hash values that one task can own. Entries whose hashes collide stay apart, because Spark groups
-by the hash and the whole text and so compares bytes.
+directory of the index maps the leading bits of a text's hash to a bucket and doubles until no bucket is
+overfull, so a bucket is a range of hash values. The task that owns a bucket reads its texts by ascending
+hash, chains those whose hashes collide, and compares their bytes. What it finds is one entry per distinct text.
 
-Copies are combined before they are shuffled: however large a group of copies is, each map task
-passes on one row of it.
+Copies that one task reads together are combined before they are shuffled, so a large group of copies
+sends few of its texts to its bucket.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from gaugeflow.session import fresh_folder
 
-WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
 #: Most bits of a hash that the directory looks at, so it never has more than 65,536 slots.
 MAX_DEPTH = 16
+#: Texts of a bucket, about, unless the directory is at its full depth.
+BUCKET_TEXTS = 4096
+ENTRY_SCHEMA = "bucket int, key long, text_sha256 string, keep_id long, group_size long"
 
 
-def normalised(text: Column) -> Column:
+def normalised(text: bytes | None) -> bytes:
     """The text with each run of white space as one space; null is the empty text."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE_RUN, " ")
+    if not text:
+        return b""
+    # For bytes, white space is exactly the space and 0x09 to 0x0D.
+    inside = b" ".join(text.split())
+    return (b" " if text[:1].isspace() else b"") + inside + (b" " if inside and text[-1:].isspace() else b"")
+
+
+def gathered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hash_bits: int = 64) -> DataFrame:
+    """Write the distinct texts of each part of the table to the shared folder: key (hash), body, text_sha256, ids.
+
+    A key has the leading ``hash_bits`` of the text's hash.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[bytes, list[int | None]] = {}
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found.setdefault(normalised(text.as_py()), []).append(doc_id)
+            keys = np.array([xxhash.xxh64_intdigest(t) >> (64 - hash_bits) << (64 - hash_bits) for t in found], np.uint64)
+            columns = [pa.array(keys.view(np.int64)), pa.array(list(found), pa.binary()), pa.array([hashlib.sha256(t).hexdigest() for t in found], pa.string()), pa.array(list(found.values()), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "body", "text_sha256", "ids"])
+
+    folder = fresh_folder(docs.sparkSession, "exact-texts")
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
+    rows.mapInArrow(combine, "key long, body binary, text_sha256 string, ids array<long>").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
 
 
-def split_buckets(counts: dict[int, int], bucket_rows: int, max_depth: int = MAX_DEPTH) -> list[tuple[int, int]]:
+def split_buckets(counts: dict[int, int], bucket_texts: int, max_depth: int = MAX_DEPTH) -> list[tuple[int, int]]:
     """The directory as (slot, bucket) for each of its slots.
 
-    ``counts`` has the entries for each value of the leading ``max_depth`` bits. A bucket with too
-    many entries is split by one more bit, which doubles the directory when the bucket already used
+    ``counts`` has the texts for each value of the leading ``max_depth`` bits. A bucket with too
+    many texts is split by one more bit, which doubles the directory when the bucket already used
     all bits of it. Buckets are numbered in the order of their hash ranges.
     """
     width = 1 << max_depth
@@ -40,7 +72,7 @@ def split_buckets(counts: dict[int, int], bucket_rows: int, max_depth: int = MAX
     ranges, waiting = [], [(0, width)]
     while waiting:
         low, high = waiting.pop()
-        if before[high] - before[low] > bucket_rows and high - low > 1:
+        if before[high] - before[low] > bucket_texts and high - low > 1:
             middle = (low + high) // 2
             waiting += [(middle, high), (low, middle)]
         else:
@@ -52,59 +84,69 @@ def _slot(key: Column) -> Column:
     return F.shiftrightunsigned(key, 64 - MAX_DEPTH).cast("int")
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
-    """Write the index of ``docs`` to the shared folder; return it and its directory.
-
-    Index rows: bucket, key (hash), text_sha256, keep_id (smallest id), group_size.
-    Directory rows: slot, bucket.
+def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One entry per distinct text, from rows by bucket and key; only texts with one key are held at a time."""
+    at, chain = None, {}
+    entries: list[tuple] = []
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64()
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["bucket", "key", "text_sha256", "keep_id", "group_size"])
+
+    for batch in batches:
+        buckets, keys, digests, lowest, copies = (batch.column(k).to_pylist() for k in (0, 1, 3, 4, 5))
+        for place, body in zip(zip(buckets, keys), enumerate(batch.column(2))):
+            k, body = body
+            if place != at:
+                entries += [(*at, *entry) for entry in chain.values()] if at else []
+                at, chain = place, {}
+            body = body.as_py()
+            digest, keep, size = chain.get(body, (digests[k], None, 0))
+            keep = min((i for i in (keep, lowest[k]) if i is not None), default=None)
+            chain[body] = digest, keep, size + copies[k]
+        if entries:
+            yield batch_of(entries)
+            entries = []
+    if at:
+        yield batch_of([(*at, *entry) for entry in chain.values()])
+
+
+def build_index(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[DataFrame, DataFrame]:
+    """Write the index of ``gathered`` texts to the shared folder; return it and its directory.
+
+    Index rows: bucket, key, text_sha256, keep_id (smallest id), group_size. Directory rows: slot, bucket.
     """
-    spark = docs.sparkSession
-    body = normalised(F.col(text_col))
-    entries = (
-        docs.select(F.col(id_col).alias("id"), body.alias("body"))
-        .groupBy(F.xxhash64("body").alias("key"), "body")
-        .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
-        .checkpoint()
-    )
+    spark = texts.sparkSession
     # At most 65,536 counters reach the driver, whatever the size of the corpus.
-    counts = {r["slot"]: r["count"] for r in entries.groupBy(_slot(F.col("key")).alias("slot")).count().collect()}
-    directory = spark.createDataFrame(split_buckets(counts, bucket_rows), "slot int, bucket int").coalesce(1)
-    folder = fresh_folder(spark, "exact-index")
-    (
-        entries.withColumn("slot", _slot(F.col("key")))
+    counts = {r["slot"]: r["count"] for r in texts.groupBy(_slot(F.col("key")).alias("slot")).count().collect()}
+    slots = split_buckets(counts, bucket_texts)
+    directory = spark.createDataFrame(slots, "slot int, bucket int").coalesce(1)
+    dealt = (
+        texts.select(_slot(F.col("key")).alias("slot"), "key", "body", "text_sha256", F.array_min("ids").alias("lowest"), F.size("ids").cast("long").alias("copies"))
         .join(F.broadcast(directory), "slot")
-        .drop("slot")
+        .select("bucket", "key", "body", "text_sha256", "lowest", "copies")
         .repartition("bucket")
         .sortWithinPartitions("bucket", "key")
-        .write.partitionBy("bucket")
-        .parquet(folder)
     )
-    schema = "key long, text_sha256 string, keep_id long, group_size long, bucket int"
-    return spark.read.schema(schema).parquet(folder), directory
+    folder = fresh_folder(spark, "exact-index")
+    dealt.mapInArrow(_chained, ENTRY_SCHEMA).write.partitionBy("bucket").parquet(folder)
+    return spark.read.schema(ENTRY_SCHEMA).parquet(folder), directory
 
 
-def look_up(docs: DataFrame, index: DataFrame, directory: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document with the index entry of its text."""
-    body = normalised(F.col(text_col))
-    wanted = (
-        docs.select(F.col(id_col).alias("doc_id"), body.alias("body"))
-        .select("doc_id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256"))
-        .withColumn("slot", _slot(F.col("key")))
-        .join(F.broadcast(directory), "slot")
-        .drop("slot")
-    )
-    return wanted.join(index, ["bucket", "key", "text_sha256"])
+def look_up(texts: DataFrame, index: DataFrame, directory: DataFrame) -> DataFrame:
+    """One row per document of ``gathered`` texts, with the index entry of its text."""
+    wanted = texts.select(_slot(F.col("key")).alias("slot"), "key", "text_sha256", F.explode("ids").alias("doc_id"))
+    return wanted.join(F.broadcast(directory), "slot").drop("slot").join(index, ["bucket", "key", "text_sha256"])
 
 
-def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_rows: int = 1_000_000) -> DataFrame:
+def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_texts: int = BUCKET_TEXTS, hash_bits: int = 64) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the row with the smallest id stays. Null texts count as empty. Rows that repeat an
     id share its fate. A row without an id stays only when no equal text has one. An empty table
     gives an empty result; other columns of ``docs`` are not read.
     """
-    index, directory = build_index(docs, id_col, text_col, bucket_rows)
-    return look_up(docs, index, directory, id_col, text_col).select(
+    texts = gathered(docs, id_col, text_col, hash_bits)
+    return look_up(texts, *build_index(texts, bucket_texts)).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -22,10 +22,11 @@ LEVEL = 6
 #: Bytes compressed at a time: a dictionary helps only text close to it.
 BLOCK_BYTES = 1024
 #: What the best dictionary must save over the next, as a share of the compressed size: texts in a learned
-#: language reach 0.057 and mostly over 0.1, random letters and other languages stay below 0.02.
-CLEAR = 0.05
-#: The share of a text that may be clearly in another language.
-FOREIGN = 0.2
+#: language mostly reach 0.1 and a few only 0.03, random letters and other languages stay below 0.02.
+CLEAR = 0.03
+#: What another dictionary must save for a block to be in another language, and the share of such blocks
+#: from which a text counts as mixed; a quoted passage leaves a text clean.
+OTHER, MIXED = 0.05, 0.4
 #: Everything of the ASCII range that is no lower-case letter becomes a space.
 LETTERS = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 #: Shorter texts are repeated up to this size: zstandard leaves blocks as they are when they save it little.
@@ -84,8 +85,8 @@ def is_clear(blocks: np.ndarray, min_bytes: int) -> bool:
     if not len(others):
         return True
     nearest = parts.min(1)
-    foreign = blocks[:, best] - nearest >= CLEAR * nearest
-    return bool(others.min() - size[best] >= max(min_bytes, CLEAR * size[best]) and foreign.mean() < FOREIGN)
+    foreign = blocks[:, best] - nearest >= OTHER * nearest
+    return bool(others.min() - size[best] >= max(min_bytes, CLEAR * size[best]) and foreign.mean() < MIXED)
 
 
 def classifier(spark: SparkSession, dictionaries: dict[str, bytes], min_bytes: int = 1) -> Callable[[Column], Column]:

@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Elements whose content is never text of the page.
 UNSHOWN = "script|style|title|noscript|template|svg|iframe|object|canvas|textarea|select|button"
+#: The rest of a tag up to its ">". As in HTML, a quote opens a string only right after "=".
+IN_TAG = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*|))*+"""
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<unshown>{UNSHOWN})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</(?P=unshown)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
+    rf"""<!--.*?(?:-->|\Z)|<svg(?=[\s/]){IN_TAG}(?<=/)>|<(?P<unshown>{UNSHOWN})(?=[\s/>]){IN_TAG}>.*?(?:</(?P=unshown)\s*>|\Z)"""
+    rf"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{IN_TAG})(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"""(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that do not end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import defaultdict
 
 import numpy as np
@@ -92,19 +93,25 @@ def pieces(run: str) -> list[tuple[int, int]]:
 
 def spans(text: str) -> list[tuple]:
     """(start, kind number, end, class, p) in order; class and p only for runs that may be random."""
-    found = []
+    known: tuple[list, list, list] = [], [], []  # (start, end) by kind, in order and apart
+    random = []
     lower = text.lower()
     if any(name in lower for name in NAMES):
-        found += [(m.start(), 0, m.end(), None, None) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+        known[0].extend(m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 6)
+
+    def is_known(low: int, high: int) -> bool:
+        before = [(found, bisect_left(found, (high,))) for found in known]
+        return any(k and found[k - 1][1] > low for found, k in before)
+
     for run in LONG_RUN.finditer(text):
         start, end = run.span()
-        found += [(m.start(), 1, m.end(), None, None) for m in ACCESS.finditer(text, start, end)]
-        found += [(m.start(), 2, m.end(), None, None) for m in HEX.finditer(text, start, end)]
+        known[1].extend(m.span() for m in ACCESS.finditer(text, start, end))
+        known[2].extend(m.span() for m in HEX.finditer(text, start, end))
         for a, b in pieces(run[0]):
             low, high = start + a, start + b
-            if (tested := randomness(text[low:high])) and not any(s < high and low < e for s, k, e, *_ in found if k < 3):
-                found.append((low, 3, high, *tested))
-    return sorted(found, key=lambda s: s[:3])
+            if not is_known(low, high) and (tested := randomness(text[low:high])):
+                random.append((low, 3, high, *tested))
+    return sorted([(low, kind, high, None, None) for kind, found in enumerate(known) for low, high in found] + random, key=lambda s: s[:3])
 
 
 SPANS = "array<struct<start:long,kind:int,end:long,class:string,p:double>>"

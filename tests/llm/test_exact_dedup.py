@@ -23,7 +23,12 @@ def same(docs, **options):
 def test_groups_equal_texts(stored_docs, odd_docs, no_docs):
     same(odd_docs)
     same(no_docs)
-    same(stored_docs, bucket_rows=20)
+    same(stored_docs, bucket_texts=20)
+
+
+def test_colliding_hashes_are_told_apart(stored_docs, odd_docs):
+    same(odd_docs, hash_bits=1)
+    same(stored_docs, hash_bits=3, bucket_texts=20)
 
 
 def test_directory_doubles_until_buckets_fit():

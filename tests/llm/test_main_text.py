@@ -29,7 +29,7 @@ PAGE = """<html><head><title>No</title><style>p{}</style></head><body class="wit
 def test_page_without_an_article():
     lines = main_text(PAGE).split("\n")
     assert lines == ["Rain & wind", "The first paragraph tells at some length what happened on the coast that night, with a link in it.", "Short one.",
-                     "Another paragraph, in a plain box, with enough words to look like a part of the story."]
+                     "Another paragraph, in a plain box, with enough words to look like a part of the story."]
 
 
 def test_layout_words_around_the_text():
@@ -40,6 +40,16 @@ def test_layout_words_around_the_text():
         assert main_text(f"<body>{around}<h1>Rain</h1><p>{story}</p><p>{story}</p></div></body>") == f"Rain\n{story}\n{story}"
 
 
+def test_attributes_and_quotes():
+    story = "The first paragraph tells at some length what happened on the coast that night."
+    for sign in ('data-hidden="false"', 'data-layout="hidden-gems"', 'title="the hidden valley"', "title='class=\"ad\"'", "alt=hidden", 'data-class = "ad"'):
+        assert main_text(f"<body><article {sign}><p>{story}</p></article></body>") == story, sign
+    for tag in ('<p title="5" tall">', "<p data-x=don't>", '<p title="a > b">', '<p a=b"c>', '<p title = \'>"\'>', '<svg width="1"/><p>', "<button-row><p>", '<p x="open>'):
+        assert main_text(f"<body><article>{tag}{story}</p><p>{story}</p></article></body>") == f"{story}\n{story}", tag
+    for sign in ("hidden", "HIDDEN=''", 'style="color:red; display: none"', "aria-hidden=true"):
+        assert main_text(f"<body><article><p>{story}</p><div {sign}><p>{story}</p></div></article></body>") == story, sign
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "&am", "<p", "plain text of a page without any markup, which is long enough to be the text of it", "<article><p>a" * 2000, "</p></div>", "<!-- x", "<script>x"]
     frame = spark.createDataFrame([(k, h, "x") for k, h in enumerate(pages * 2)], "page_id long, html string, text string")
