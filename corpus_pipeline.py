@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_root) and returns a DataFrame. ``run`` writes each stage's result
 as Parquet to the shared folder and gives it to the next. All stages but the last return the columns
-of the documents table. Rows that share an id count as one document.
+of the documents table. Rows are told apart by themselves, not by their ids, which may be missing or
+repeated: every distinct text stays once. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,24 +15,36 @@ from gaugeflow.llm.queries import tokenizer_file
 from gaugeflow.session import fresh_folder
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and that column's name; ids may be missing or repeated.
+
+    The rows are kept in the shared folder, since numbers would change if they were counted again.
+    """
+    number = max(docs.columns, key=len) + "_"
+    return docs.withColumn(number, F.monotonically_increasing_id()).checkpoint(), number
+
+
+def _without(docs: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
+    return docs.join(dropped.select(F.col("doc_id").alias(number)), number, "left_anti").drop(number)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """Documents whose language is clear."""
+    """Documents whose language is clear; null and empty texts go."""
     classify = language.classifier(spark, language.learn(docs))
     return docs.where(classify(F.col("text"))["accepted"])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_groups(docs).where("not kept"))
+    """The first row of each group of equal texts; null counts as an empty text."""
+    rows, number = _numbered(docs)
+    return _without(rows, number, exact_dedup.exact_groups(rows, id_col=number).where("not kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, simhash.near_groups(docs, shingle_words=3, radius=2).where("doc_id != component_id"))
+    """The first row of each group of near duplicates."""
+    rows, number = _numbered(docs)
+    groups = simhash.near_groups(rows, id_col=number, shingle_words=3, radius=2)
+    return _without(rows, number, groups.where("doc_id != component_id"))
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
