@@ -49,7 +49,7 @@ def candidates(latest_type: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return agg.select(*keys, "name_key", F.col("_c.type_id").alias("type_id"), F.col("_c.value").alias("value"))
 
 
-def _met(condition: Column, value: Column, threshold: Column) -> Column:
+def met(condition: Column, value: Column, threshold: Column) -> Column:
     return (
         F.when(condition == "IGUAL", value == threshold)
         .when(condition == "MENOR_QUE", value < threshold)
@@ -66,7 +66,7 @@ def _outcome(has_label: Column, has_candidate: Column, condition: Column, thresh
         .when(~F.coalesce(condition.isin(*CONDITIONS), F.lit(False)), F.lit("bad_condition"))
         .when(threshold_num.isNull(), F.lit("bad_threshold"))
         .when(value.isNull(), F.lit("null_value"))
-        .when(~_met(condition, value, threshold_num), F.lit("not_met"))
+        .when(~met(condition, value, threshold_num), F.lit("not_met"))
         .otherwise(F.lit("fired"))
     )
 
@@ -188,7 +188,7 @@ def replay_fired(states: DataFrame, rules: DataFrame, labels: DataFrame) -> Data
     lr = labelled_rules(rules, labels).filter(F.col("label").isNotNull())
     thr = number_from_text(F.col("threshold"))
     j = cand.join(lr, cand.name_key == lr.label, "inner")
-    fired = j.filter(F.col("value").isNotNull() & F.coalesce(_met(F.col("condition"), F.col("value"), thr),
+    fired = j.filter(F.col("value").isNotNull() & F.coalesce(met(F.col("condition"), F.col("value"), thr),
                                                               F.lit(False)))
     return fired.select("tick", "rule_id", "type_id", "condition", "value")
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.functions.times import ntz_literal, utc_now_second
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
+from gaugeflow.operators import history as H
 from gaugeflow.operators import state as S
 from gaugeflow.plans import jobs
+from gaugeflow.plans.ingest import decoded_once
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
@@ -120,6 +122,15 @@ def alert_load_per_code(spark: SparkSession, root: str) -> DataFrame:
     return A.alert_load_per_code(A.replay_fired(_states(spark, root), ru, la), su)
 
 
+def live_alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which alerts went out at each tick while the landed messages came in, with the rules of that time."""
+    rd, se, la, ru, su = _t(spark, root, "readings", "sensors", "sensor_labels", "alert_rules", "subscribers")
+    creates, deletes, starts = _t(spark, root, "rule_requests", "delete_requests", "subscriber_requests")
+    timer = H.timer_over(read_table(spark, root, "raw_messages"), "received_at")
+    latest = H.latest_at_ticks(rd, se, decoded_once(spark, root), timer)
+    return H.live_alerts(timer, latest, ru, la, creates, deletes, su, starts)
+
+
 def ingest_then_alert(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed batch, then alert over the updated readings and catalog."""
     store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "ingest-alert"))
