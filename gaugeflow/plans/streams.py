@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.plans import jobs
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.landing import land_files
 from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
+from gaugeflow.streaming import commands as SC
 from gaugeflow.streaming import jobs as SJ
 
 
@@ -55,3 +57,21 @@ def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
     q = SJ.start_alerts(spark, store, readings_folder, lambda name: read_table(spark, root, name), trigger={"availableNow": True})
     q.awaitTermination()
     return store.read_table("outbox")
+
+
+def stream_bot_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the stored bot commands as three streams; the rules and subscribers afterwards."""
+    folder = fresh_folder(spark, "stream-commands")
+    store = TableStore(spark, f"{folder}/store")
+    store.write_dim("rules", read_table(spark, root, "alert_rules"), 0)
+    store.write_dim("subscribers", read_table(spark, root, "subscribers"), 0)
+    landings = {}
+    for name in SC.REQUESTS:
+        landings[name] = f"{folder}/{name}"
+        land_files(read_table(spark, root, name), landings[name], "seq")
+    labels = read_table(spark, root, "sensor_labels")
+    SC.start_commands(spark, store, landings, lambda: labels, max_files=1).awaitTermination()
+    SC.settle(store, labels)
+    rules = store.read_dim("rules").select(F.lit("rules").alias("table_name"), "id", "sensor_id", "condition", "value")
+    subscribers = store.read_dim("subscribers").select(F.lit("subscribers").alias("table_name"), "id", "code", "active")
+    return rules.unionByName(subscribers, allowMissingColumns=True)

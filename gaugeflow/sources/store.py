@@ -6,7 +6,8 @@ overwrite, so a retried batch replaces its earlier attempt instead of appending
 
 Dimension tables (sensors, gateways, rules, subscribers, ...) are written whole as a new version
 per batch under ``<table>/v=<batch>``. A batch reads the latest complete version older than its
-own, so a retry sees the same input as the first attempt.
+own, so a retry sees the same input as the first attempt. A store keeps the last few of the versions
+that it wrote itself and removes the older ones, which no retry can need.
 
 An existing history (for example a readings table kept elsewhere) can be attached as a base path;
 reads of that table then union the base with the store's own partitions.
@@ -45,6 +46,9 @@ ANNOUNCEMENTS = T.StructType([
 FACT_SCHEMAS = {"readings": TABLES["readings"], "logs": TABLES["logs"], "rejects": TABLES["rejects"],
                 "messages": MESSAGES, "announcements": ANNOUNCEMENTS}
 
+#: Versions kept of those a store wrote: the newest, the one a retry starts from, and one for running readers.
+KEPT_VERSIONS = 3
+
 PARTITION_FIELDS = [T.StructField("arrival_date", T.DateType()), T.StructField("batch", T.LongType())]
 
 
@@ -53,6 +57,7 @@ class TableStore:
     spark: SparkSession
     root: str
     base: dict[str, str] = field(default_factory=dict)
+    written: dict[str, list[int]] = field(default_factory=dict)  # versions by table, as far as they are kept
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -137,8 +142,9 @@ class TableStore:
         else:
             out = out.withColumn("_batch", F.lit(None))
         out = out.select(*schema.fieldNames(), F.coalesce("_batch", F.lit(batch)).cast("long").alias("batch"))
-        # Static overwrite: the whole date folder is replaced, whichever batches wrote it before.
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch")
+        # Static overwrite: the whole date folder is replaced, whichever batches wrote it before. A batch's rows
+        # are gathered first, so that each batch has few files.
+        (out.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch")
          .parquet(f"{self.path(name)}/arrival_date={day}"))
 
     # -- dimensions ---------------------------------------------------------------------------
@@ -153,6 +159,11 @@ class TableStore:
 
     def write_dim(self, name: str, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/v={version}")
+        own = self.written.setdefault(name, [])
+        own[:] = [v for v in own if v != version] + [version]
+        while len(own) > KEPT_VERSIONS:
+            fs, p = self._fs(f"{self.path(name)}/v={own.pop(0)}")
+            fs.delete(p, True)
 
     def write_table(self, name: str, df: DataFrame) -> None:
         """A table rewritten whole on every run, such as the outbox."""
