@@ -147,7 +147,7 @@ def notifications(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
 # Replay of the alert timer over history
 # ---------------------------------------------------------------------------------------------
 
-def tick_states(readings: DataFrame, sensors: DataFrame, interval: int = TICK_SECONDS) -> DataFrame:
+def tick_states(readings: DataFrame, sensors: DataFrame, interval: int = TICK_SECONDS, start: int | None = None) -> DataFrame:
     """For every tick of the history and alert type with a reading by then, that type's latest reading.
 
     Ticks are whole multiples of ``interval`` seconds since the epoch, from the first at or after
@@ -155,7 +155,8 @@ def tick_states(readings: DataFrame, sensors: DataFrame, interval: int = TICK_SE
     one latest row per (sensor, tick bucket), where a bucket is the first tick at or after the
     arrival; these rows join the catalog and are reduced per (type, bucket). Each bucket's row then holds for its tick and every tick before the type's next
     bucket. The window that finds the next bucket runs on these reduced rows, whose number is
-    bounded by the ticks in the history, never on raw readings.
+    bounded by the ticks in the history, never on raw readings. With ``start`` (seconds since the epoch)
+    ticks before it are left out, so a replay can go on from the latest readings of an earlier one.
 
     Columns: tick, type_id, reading_id, sensor_name, value.
     """
@@ -173,6 +174,8 @@ def tick_states(readings: DataFrame, sensors: DataFrame, interval: int = TICK_SE
     nxt = F.lead("bucket").over(Window.partitionBy("type_id").orderBy("bucket"))
     until = F.coalesce(nxt - F.lit(interval), last)
     spans = per.select("type_id", "bucket", until.alias("until"), "_l")
+    if start is not None:
+        spans = spans.filter(F.col("until") >= start).withColumn("bucket", F.greatest(F.col("bucket"), F.lit(start)))
     return spans.select(
         F.explode(F.sequence(F.col("bucket"), F.col("until"), F.lit(interval).cast("long"))).alias("_tick_s"),
         "type_id",
@@ -200,22 +203,67 @@ def conditions_by_tick(states: DataFrame) -> DataFrame:
     return states.groupBy("tick").agg(pick(1).alias("temperature"), pick(2).alias("humidity"), pick(6).alias("wind"))
 
 
-def outbox_volume(states: DataFrame, fired: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Alerts and notifications the timer would send at every tick, zero ticks included."""
+def _comparable_rules(rules: DataFrame, labels: DataFrame) -> DataFrame:
+    """(label, value, rule_id, condition) of the rules that can fire; ``value`` is the threshold."""
+    threshold = number_from_text(F.col("threshold")) + F.lit(0.0)  # no negative zero
+    found = labelled_rules(rules, labels).select("label", threshold.alias("value"), "rule_id", "condition")
+    return found.filter(F.col("label").isNotNull() & F.col("value").isNotNull() & F.col("condition").isin(*CONDITIONS))
+
+
+def _beside(of_a_side: Column) -> tuple[Window, Window, Window]:
+    """Windows over a label's rows: those with a smaller, an equal and a greater value.
+
+    Rows ``of_a_side`` come before others with their value, so the others are not yet in their windows.
+    """
+    side = Window.partitionBy("label")
+    before = (Window.unboundedPreceding, Window.currentRow)
+    return (side.orderBy("value", of_a_side.desc()).rowsBetween(*before), Window.partitionBy("label", "value"),
+            side.orderBy(F.desc("value"), of_a_side.desc()).rowsBetween(*before))
+
+
+def fire_summary(states: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule that ever fires: ticks_fired, first_tick, last_tick.
+
+    Ticks are summed up by the value tested. Values and thresholds are then put in one order per label, so
+    what lies below or above a threshold follows from its place, and no tick is paired with a rule.
+    """
+    seen = candidates(states, keys=("tick",)).filter("value is not null").groupBy(F.col("name_key").alias("label"), "value").agg(
+        F.count(F.lit(1)).alias("ticks"), F.min("tick").alias("first"), F.max("tick").alias("last"))
+    both = _comparable_rules(rules, labels).unionByName(seen, allowMissingColumns=True)
+    below, equal, above = (F.struct(F.sum("ticks").over(w).alias("ticks"), F.min("first").over(w).alias("first"), F.max("last").over(w).alias("last"))
+                           for w in _beside(F.col("rule_id").isNotNull()))
+    met = F.when(F.col("condition") == "MENOR_QUE", below).when(F.col("condition") == "MAIOR_QUE", above).otherwise(equal)
+    return both.select("rule_id", met.alias("met")).filter("rule_id is not null and met.ticks > 0").select(
+        "rule_id", F.col("met.ticks").alias("ticks_fired"), F.col("met.first").alias("first_tick"), F.col("met.last").alias("last_tick"))
+
+
+def fired_per_tick(states: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
+    """(tick, fired): how many rules fire at each tick at which one does, from the places of values among thresholds."""
+    cand = candidates(states, keys=("tick",)).filter("value is not null").select("tick", F.col("name_key").alias("label"), "value")
+    counted = _comparable_rules(rules, labels).groupBy("label", "value").agg(*[F.count_if(F.col("condition") == c).alias(c) for c in CONDITIONS])
+    both = cand.select("label", "value", F.lit(True).alias("tested")).distinct().unionByName(counted, allowMissingColumns=True)
+    below, equal, above = _beside(F.col("tested").isNotNull())
+    # A value fires the rules above a smaller threshold, below a greater one, or equal to it.
+    met = sum(F.coalesce(F.sum(c).over(w), F.lit(0)) for c, w in (("MAIOR_QUE", below), ("IGUAL", equal), ("MENOR_QUE", above)))
+    fired = both.withColumn("fired", met).filter("tested and fired > 0").select("label", "value", "fired")
+    return cand.join(fired, ["label", "value"]).groupBy("tick").agg(F.sum("fired").alias("fired"))
+
+
+def outbox_volume(states: DataFrame, per_tick: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Alerts and notifications the timer would send at every tick, zero ticks included, from ``fired_per_tick``."""
     ticks = states.select("tick").distinct()
-    counts = fired.groupBy("tick").agg(F.count(F.lit(1)).alias("fired"))
     active = active_subscribers(subscribers).select(F.count(F.lit(1))).scalar()
-    return ticks.join(counts, "tick", "left").select(
+    return ticks.join(per_tick, "tick", "left").select(
         "tick",
         F.coalesce(F.col("fired"), F.lit(0)).cast("long").alias("fired"),
         (F.coalesce(F.col("fired"), F.lit(0)) * active).cast("long").alias("notifications"),
     )
 
 
-def fire_summary(fired: DataFrame) -> DataFrame:
-    return fired.groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("ticks_fired"), F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick")
-    )
+def daily_fires(fired: DataFrame) -> DataFrame:
+    """Per day and rule that fires on it; a tick at midnight belongs to the day that begins."""
+    return fired.groupBy(F.to_date("tick").alias("day"), "rule_id").agg(
+        F.count(F.lit(1)).alias("ticks_fired"), F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"))
 
 
 def episodes(fired: DataFrame, interval: int = TICK_SECONDS) -> DataFrame:
@@ -274,13 +322,12 @@ def cooldown_summary(fired: DataFrame, cooldown_seconds: int = 3600, interval: i
         F.sum("ticks").cast("long").alias("ticks_fired"), F.sum("sent").cast("long").alias("alerts_sent"))
 
 
-def alert_load_per_code(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Per active chat code, the notifications the replayed timer would have sent it.
+def alert_load_per_code(per_tick: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per active chat code, the notifications the replayed timer would have sent it, from ``fired_per_tick``.
 
     A code on ``m`` active rows receives every alert ``m`` times, so its load is ``m`` times the
     replayed alert volume; the product with subscribers is never materialised.
     """
-    per_tick = fired.groupBy("tick").agg(F.count(F.lit(1)).alias("fired"))
     # One row of totals, used as a scalar subquery by every code row.
     totals = per_tick.select(F.struct(
         F.sum("fired").alias("total"), F.count(F.lit(1)).alias("ticks"),

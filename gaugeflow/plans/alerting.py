@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import ntz_literal, utc_now_second
 from gaugeflow.operators import alerts as A
@@ -89,7 +92,8 @@ def alert_replay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_fire_summary(spark: SparkSession, root: str) -> DataFrame:
-    return A.fire_summary(alert_replay(spark, root))
+    ru, la = _t(spark, root, "alert_rules", "sensor_labels")
+    return A.fire_summary(_states(spark, root), ru, la)
 
 
 def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -113,13 +117,13 @@ def conditions_replay(spark: SparkSession, root: str) -> DataFrame:
 def replay_outbox_volume(spark: SparkSession, root: str) -> DataFrame:
     ru, la, su = _t(spark, root, "alert_rules", "sensor_labels", "subscribers")
     states = _states(spark, root)
-    return A.outbox_volume(states, A.replay_fired(states, ru, la), su)
+    return A.outbox_volume(states, A.fired_per_tick(states, ru, la), su)
 
 
 def alert_load_per_code(spark: SparkSession, root: str) -> DataFrame:
     """Per active chat code, how many notifications the replayed timer would have sent it."""
     ru, la, su = _t(spark, root, "alert_rules", "sensor_labels", "subscribers")
-    return A.alert_load_per_code(A.replay_fired(_states(spark, root), ru, la), su)
+    return A.alert_load_per_code(A.fired_per_tick(_states(spark, root), ru, la), su)
 
 
 def live_alert_history(spark: SparkSession, root: str) -> DataFrame:
@@ -131,6 +135,27 @@ def live_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return H.live_alerts(timer, latest, ru, la, creates, deletes, su, starts)
 
 
+def daily_alert_history(spark: SparkSession, root: str, runs: int = 3) -> DataFrame:
+    """Alerts per day and rule over stored and landed readings, built in ``runs`` runs over successive days."""
+    store = TableStore(spark, fresh_folder(spark, "alert-history"))
+    se, gw, rd, la, ru = _t(spark, root, "sensors", "gateways", "readings", "sensor_labels", "alert_rules")
+    store.write_dim("sensors", C.with_provenance(se), 0)
+    store.write_dim("gateways", C.with_provenance(gw), 0)
+    # The stored history goes into the store by arrival date, as batch 0.
+    store.write_fact("readings", rd, 0, "created_at")
+    jobs.ingest_batch(store, read_table(spark, root, "raw_messages"), batch=1)
+    store.drop_stage(1)
+    sensors = C.contract_sensors(store.read_dim("sensors"))
+    first, last = store.read_fact("readings").agg(F.to_date(F.min("created_at")), F.to_date(F.max("created_at"))).first()
+    if first is None:
+        first = last = dt.date(1970, 1, 1)
+    days = (last - first).days + 1
+    cuts = sorted({first + dt.timedelta(days=days * k // runs) for k in range(runs + 1)})
+    for start, end in zip(cuts, cuts[1:]):
+        jobs.extend_alert_history(store, sensors, ru, la, str(start), str(end))
+    return jobs.alert_history(store)
+
+
 def ingest_then_alert(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed batch, then alert over the updated readings and catalog."""
     store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "ingest-alert"))

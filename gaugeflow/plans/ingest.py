@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,7 +177,7 @@ def reingest_day(spark: SparkSession, root: str, day: str = "2026-02-25") -> Dat
     start = F.lit(day).cast("timestamp_ntz")
     landed = read_table(spark, root, "raw_messages").filter((F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("INTERVAL 1 DAY")))
     store.replace_fact_day("readings", I.readings(I.decode_messages(landed)), day, batch=1, date_col="created_at")
-    return store.read_fact_day("readings", day)
+    return store.read_fact_days("readings", day, str(dt.date.fromisoformat(day) + dt.timedelta(days=1)))
 
 
 # Reference SQL (DuckDB) for the queries that plain SQL states without decoding messages.

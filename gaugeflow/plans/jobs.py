@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import ntz_literal
+from gaugeflow.functions.times import epoch_seconds, ntz_literal
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
@@ -98,6 +98,46 @@ def bootstrap_store(spark: SparkSession, root: str, store_root: str) -> TableSto
     return store
 
 
+def ingested_store(spark: SparkSession, root: str, store_root: str) -> TableStore:
+    """A store with the given tables as its state, after ingesting all landed messages as one batch."""
+    from gaugeflow.sources.tables import read_table
+
+    store = bootstrap_store(spark, root, store_root)
+    ingest_batch(store, read_table(spark, root, "raw_messages"), batch=1)
+    store.drop_stage(1)
+    return store
+
+
+def extend_alert_history(store: TableStore, sensors: DataFrame, rules: DataFrame, labels: DataFrame, first_day: str, end_day: str) -> None:
+    """Replay the alert timer over the days from ``first_day`` to before ``end_day`` and add them to the history.
+
+    A run stores the latest reading of every sensor and its last tick, from which the next run goes on, so only the
+    readings of the new days are read. A run must start where another one ended, or on the day on which an
+    earlier run started: it then replaces what that run added.
+    """
+    run = dt.date.fromisoformat(first_day).toordinal()
+    before, marks = store.read_dim("alert_history_state", before=run), store.read_dim("alert_history_marks", before=run)
+    done = marks.first() if marks is not None else None
+    if done is not None and str(done["end_day"]) != first_day:
+        raise ValueError(f"the run before ended with {done['end_day']}, so this one cannot start on {first_day}")
+    readings = store.read_fact_days("readings", first_day, end_day)
+    if before is not None:
+        readings = before.unionByName(readings)
+    last = done["last_tick"] if done else None
+    states = A.tick_states(readings, sensors, start=None if last is None else last + A.TICK_SECONDS)
+    store.write_run("alert_history", A.daily_fires(A.replay_fired(states, rules, labels)), run, "day")
+    latest = S.latest_per_sensor(readings).withColumnRenamed("reading_id", "id").select(readings.columns)
+    store.write_dim("alert_history_state", latest, run)
+    reached = states.agg(F.coalesce(F.max(epoch_seconds(F.col("tick"))), F.lit(last)).cast("long").alias("last_tick"))
+    store.write_dim("alert_history_marks", reached.withColumn("end_day", F.lit(end_day).cast("date")), run)
+
+
+def alert_history(store: TableStore) -> DataFrame:
+    """The daily history of alerts; a day that two runs share is summed up."""
+    return store.read_table("alert_history").groupBy("day", "rule_id").agg(
+        F.sum("ticks_fired").alias("ticks_fired"), F.min("first_tick").alias("first_tick"), F.max("last_tick").alias("last_tick"))
+
+
 def rule_commands(store: TableStore, creates: DataFrame, deletes: DataFrame, labels: DataFrame, batch: int) -> DataFrame:
     """Apply create and delete requests to the stored rules; later commands and alert ticks read the result.
 

@@ -111,12 +111,13 @@ class TableStore:
             out = out.unionByName(p)
         return out
 
-    def read_fact_day(self, name: str, day: str) -> DataFrame:
-        """The store's own rows of one arrival date; only that date's partition is read."""
+    def read_fact_days(self, name: str, first: str, end: str) -> DataFrame:
+        """The store's own rows with arrival dates from ``first`` to before ``end``; only these partitions are read."""
         schema = FACT_SCHEMAS[name]
         full = T.StructType(list(schema.fields) + PARTITION_FIELDS)
         rows = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
-        return rows.filter(F.col("arrival_date") == F.lit(day).cast("date")).select(*schema.fieldNames())
+        dates = (F.col("arrival_date") >= F.lit(first).cast("date")) & (F.col("arrival_date") < F.lit(end).cast("date"))
+        return rows.filter(dates).select(*schema.fieldNames())
 
     def write_fact(self, name: str, df: DataFrame, batch: int, date_col: str) -> None:
         """Write one batch's rows of a fact table, replacing that batch's earlier attempt."""
@@ -169,5 +170,9 @@ class TableStore:
         """A table rewritten whole on every run, such as the outbox."""
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def write_run(self, name: str, df: DataFrame, run: int, *by: str) -> None:
+        """What one run of a job adds to a table; running it again replaces that."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(f"{self.path(name)}/run={run}")
+
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
