@@ -130,17 +130,18 @@ def alert_message(type_id: Column, condition: Column, threshold: Column, value:
 
 
 def notifications(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Every fired rule addressed to every active subscriber row, with its text.
+    """Every fired rule addressed to every active subscriber row, with its text, and its tick if it has one.
 
     The result is by definition the product of the two sets (each alert goes to each
     subscriber). No side is forced into a broadcast: the planner ships whichever side its measured
     size allows (normally the fired side, at most one row per rule) to the other's partitions, and
     falls back to a partitioned cartesian product when neither is small.
     """
-    msgs = fired.select("rule_id", alert_message(F.col("type_id"), F.col("condition"), F.col("threshold"),
+    ticks = ["tick"] if "tick" in fired.columns else []
+    msgs = fired.select(*ticks, "rule_id", alert_message(F.col("type_id"), F.col("condition"), F.col("threshold"),
                                                  F.col("value")).alias("message"))
-    subs = active_subscribers(subscribers).select("code")
-    return subs.crossJoin(msgs).select("rule_id", "code", "message")
+    subs = active_subscribers(subscribers).select(F.col("id").alias("subscriber_id"), "code")
+    return subs.crossJoin(msgs).select(*ticks, "rule_id", "subscriber_id", "code", "message")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -193,7 +194,7 @@ def replay_fired(states: DataFrame, rules: DataFrame, labels: DataFrame) -> Data
     j = cand.join(lr, cand.name_key == lr.label, "inner")
     fired = j.filter(F.col("value").isNotNull() & F.coalesce(met(F.col("condition"), F.col("value"), thr),
                                                               F.lit(False)))
-    return fired.select("tick", "rule_id", "type_id", "condition", "value")
+    return fired.select("tick", "rule_id", "type_id", "condition", "value", "threshold")
 
 
 def conditions_by_tick(states: DataFrame) -> DataFrame:

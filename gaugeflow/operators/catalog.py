@@ -14,7 +14,7 @@ dropped from query results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.ingest import placeholder_name
@@ -131,6 +131,31 @@ def merge_gateways(current: DataFrame, candidates: DataFrame) -> DataFrame:
                          *[F.col(f"_w.{c}").alias(c) for c in PROVENANCE])
 
 
+def default_id(namespace: str, name: Column) -> Column:
+    """The name-based UUID (version 5) of ``name``: the same however often a task is run again."""
+    digest = F.sha1(F.concat(F.unhex(F.lit(namespace.replace("-", ""))), F.encode(name, "UTF-8")))
+    # Two bits of the fourth group are fixed.
+    variant = F.substring(F.lower(F.hex(F.conv(F.substring(digest, 17, 1), 16, 10).cast("long").bitwiseAND(3).bitwiseOR(8))), 1, 1)
+    return F.concat_ws("-", F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.concat(F.lit("5"), F.substring(digest, 14, 3)),
+                       F.concat(variant, F.substring(digest, 18, 3)), F.substring(digest, 21, 12))
+
+
+def supplied_devices(gateways: DataFrame, sensors: DataFrame, namespace: str, at: Column) -> tuple[DataFrame, DataFrame]:
+    """Catalog rows, with ``ref``, for devices that are supplied without ids.
+
+    ``gateways`` has ref, environment_id and name, ``sensors`` ref, gateway_ref, type_id, name and description,
+    where ``ref`` is what the supplier calls the device. Its id follows from ``namespace``, the UUID of the
+    import, and ``ref``, so sensors find their gateway without a join. Rows that share a ref are one device.
+    """
+    gateway, sensor = (default_id(namespace, F.concat(F.lit(kind), F.col(ref))) for kind, ref in (("gateway ", "ref"), ("sensor ", "ref")))
+    of_gateway = default_id(namespace, F.concat(F.lit("gateway "), F.col("gateway_ref")))
+    stamps = at.alias("created_at"), at.alias("updated_at")
+    new_gateways = gateways.dropDuplicates(["ref"]).select("ref", gateway.alias("id"), "environment_id", "name", *stamps)
+    new_sensors = sensors.dropDuplicates(["ref"]).select(
+        "ref", sensor.alias("id"), F.when(F.col("gateway_ref").isNotNull(), of_gateway).alias("gateway_id"), "type_id", "name", "description", *stamps)
+    return new_gateways, new_sensors
+
+
 def contract_sensors(catalog: DataFrame) -> DataFrame:
     return catalog.select(*SENSOR_COLUMNS)
 

@@ -54,7 +54,8 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def cascade_delete(tables: dict[str, DataFrame], environment_ids: list[int]) -> dict[str, DataFrame]:
     """Delete environments and, level by level, the gateways, sensors, readings and rules under them.
 
-    Returns, per table, the deleted keys (``deleted_<table>``) and the surviving rows (``<table>``).
+    Logs go with their gateway if ``tables`` has them. Returns, per table, the deleted keys
+    (``deleted_<table>``) and the surviving rows (``<table>``).
     """
     env_ids = F.col("id").isin(*environment_ids)
     envs = tables["environments"]
@@ -77,12 +78,16 @@ def cascade_delete(tables: dict[str, DataFrame], environment_ids: list[int]) ->
         "readings": rd.join(by_sensor, "sensor_id", "left_anti"),
         "alert_rules": ru.join(by_sensor, "sensor_id", "left_anti"),
     }
+    if "logs" in tables:
+        by_gateway = d_gw.select(F.col("id").alias("gateway_id"))
+        out["deleted_logs"] = tables["logs"].join(by_gateway, "gateway_id", "left_semi").select("id")
+        out["logs"] = tables["logs"].join(by_gateway, "gateway_id", "left_anti")
     return out
 
 
 def cascade_report(result: dict[str, DataFrame]) -> DataFrame:
     parts = [result[f"deleted_{t}"].select(F.lit(t).alias("table_name"), _id_text(F.col("id")).alias("row_id"))
-             for t in ("environments", "gateways", "sensors", "readings", "alert_rules")]
+             for t in ("environments", "gateways", "logs", "sensors", "readings", "alert_rules") if t in result]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -88,7 +88,7 @@ def _states(spark, root):
 
 def alert_replay(spark: SparkSession, root: str) -> DataFrame:
     ru, la = _t(spark, root, "alert_rules", "sensor_labels")
-    return A.replay_fired(_states(spark, root), ru, la)
+    return A.replay_fired(_states(spark, root), ru, la).drop("threshold")
 
 
 def rule_fire_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +135,20 @@ def live_alert_history(spark: SparkSession, root: str) -> DataFrame:
     return H.live_alerts(timer, latest, ru, la, creates, deletes, su, starts)
 
 
+def deliver_alert_backlog(spark: SparkSession, root: str, outage_ticks: int = 144) -> DataFrame:
+    """The messages sent after an outage of the last ``outage_ticks`` ticks, by a sender that stops once on the way."""
+    ru, la, su = _t(spark, root, "alert_rules", "sensor_labels", "subscribers")
+    states = _states(spark, root)
+    last = states.agg(F.max("tick")).first()[0]
+    store = TableStore(spark, fresh_folder(spark, "backlog"))
+    tick = dt.timedelta(seconds=A.TICK_SECONDS)
+    outage = states if last is None else states.filter(F.col("tick") > ntz_literal(last - outage_ticks * tick))
+    jobs.queue_alerts(store, A.notifications(A.replay_fired(outage, ru, la), su), 1)
+    jobs.send_alerts(store, 1, until=last and last - outage_ticks // 2 * tick)
+    jobs.send_alerts(store, 2)
+    return store.read_table("sent").drop("run")
+
+
 def daily_alert_history(spark: SparkSession, root: str, runs: int = 3) -> DataFrame:
     """Alerts per day and rule over stored and landed readings, built in ``runs`` runs over successive days."""
     store = TableStore(spark, fresh_folder(spark, "alert-history"))

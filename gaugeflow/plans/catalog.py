@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import utc_now_second
+from gaugeflow.operators import catalog as C
 from gaugeflow.operators import integrity as G
+from gaugeflow.plans import jobs
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.schemas import STORED_TABLES, TABLES
 from gaugeflow.sources.store import TableStore
@@ -33,6 +35,18 @@ def cascade_delete(spark: SparkSession, root: str, environment_ids=(1, 2, 3)) ->
     return G.cascade_report(res)
 
 
+def decommission_sites(spark: SparkSession, root: str, environment_ids=(1, 2, 3)) -> DataFrame:
+    """Delete environments 1-3 after an ingest, with all that depends on them; each table is written without it."""
+    store = jobs.ingested_store(spark, root, fresh_folder(spark, "decommission"))
+    tables = _tables(spark, root, "environments", "alert_rules") | {
+        "gateways": C.contract_gateways(store.read_dim("gateways")), "sensors": C.contract_sensors(store.read_dim("sensors")),
+        "readings": store.read_fact("readings"), "logs": store.read_fact("logs")}
+    res = G.cascade_delete(tables, list(environment_ids))
+    left = TableStore(spark, fresh_folder(spark, "decommissioned"))
+    jobs.run_concurrently([lambda t=t: left.write_dim(t, res[t], 1) for t in tables])
+    return G.cascade_report(res)
+
+
 def retire_sensor_type(spark: SparkSession, root: str, type_id: int = 6) -> DataFrame:
     """Retire sensor type 6; the changed types, sensors and rules tables are written."""
     res = G.retire_sensor_type(_tables(spark, root, "sensor_types", "sensors", "alert_rules"), type_id)

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import epoch_seconds, ntz_literal
+from gaugeflow.functions.times import epoch_seconds, ntz_literal, utc_now_second
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
@@ -108,6 +108,23 @@ def ingested_store(spark: SparkSession, root: str, store_root: str) -> TableStor
     return store
 
 
+def import_devices(store: TableStore, gateways: DataFrame, sensors: DataFrame, namespace: str, version: int) -> DataFrame:
+    """Add supplied devices without ids to the stored catalog; returns them with the ids they have there.
+
+    Columns as in ``catalog.supplied_devices``. An import that runs again under its namespace adds nothing twice.
+    """
+    new = C.supplied_devices(gateways, sensors, namespace, ntz_literal(utc_now_second()))
+    for name, rows in zip(("gateways", "sensors"), new):
+        stored = store.read_dim(name, before=version)
+        added = rows.drop("ref").join(stored.select("id"), "id", "left_anti")
+        store.write_dim(name, stored.unionByName(added, allowMissingColumns=True), version)
+    report = [rows.select(F.lit(name).alias("table_name"), F.col("ref").alias("source_id"), "id",
+                          (F.col("gateway_id") if name == "sensors" else F.lit(None).cast("string")).alias("gateway_id"), "name",
+                          (F.col("type_id") if name == "sensors" else F.lit(None)).cast("int").alias("type_id"))
+              for name, rows in zip(("gateways", "sensors"), new)]
+    return report[0].unionByName(report[1])
+
+
 def extend_alert_history(store: TableStore, sensors: DataFrame, rules: DataFrame, labels: DataFrame, first_day: str, end_day: str) -> None:
     """Replay the alert timer over the days from ``first_day`` to before ``end_day`` and add them to the history.
 
@@ -164,6 +181,27 @@ def alert_tick(store: TableStore, rules: DataFrame, labels: DataFrame, subscribe
     return store.read_table("outbox")
 
 
+def queue_alerts(store: TableStore, messages: DataFrame, run: int) -> None:
+    """Queue messages (tick, rule_id, subscriber_id, code, message) until they are sent; other runs' messages stay."""
+    store.write_run("queue", messages.select("tick", "rule_id", "subscriber_id", "code", "message"), run)
+
+
+def send_alerts(store: TableStore, run: int, until: dt.datetime | None = None) -> DataFrame:
+    """Hand over the waiting messages, or those queued up to ``until``; returns them.
+
+    A run's messages are handed over by one commit of its part of the ``sent`` table, which records them too.
+    A run that stops before that has sent nothing, and no later run sends again what is recorded.
+    """
+    waiting = store.read_table("queue").drop("run")
+    if until is not None:
+        waiting = waiting.filter(F.col("tick") <= ntz_literal(until))
+    if store.exists(store.path("sent")):
+        sent = store.read_table("sent").filter(F.col("run") != run)
+        waiting = waiting.join(sent, ["tick", "rule_id", "subscriber_id"], "left_anti")
+    store.write_run("sent", waiting, run)
+    return store.read_run("sent", run)
+
+
 def export_report(pages: DataFrame, path: str) -> None:
     """Write the rule report as one CSV file set per page, with display headers."""
     out = pages.select("page", F.col("id").alias("ID"), F.col("sensor").alias("Sensor"),

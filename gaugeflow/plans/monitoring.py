@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import ntz_literal
+from gaugeflow.operators import catalog as C
+from gaugeflow.operators import forecast as FC
+from gaugeflow.operators import measurements as ME
 from gaugeflow.operators import monitoring as M
 from gaugeflow.operators import state as S
+from gaugeflow.plans import jobs
+from gaugeflow.session import fresh_folder
+from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
 
 
@@ -13,6 +23,32 @@ def _rs(spark, root):
     return read_table(spark, root, "readings"), read_table(spark, root, "sensors")
 
 
+def measurement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every usable reading after an ingest with its type, unit and site, and set the others aside.
+
+    One write sends each reading to the history or to the quarantine, each a folder of the measurements table.
+    """
+    store = jobs.ingested_store(spark, root, fresh_folder(spark, "measurements"))
+    sites = ME.sensor_sites(C.contract_sensors(store.read_dim("sensors")), C.contract_gateways(store.read_dim("gateways")),
+                            read_table(spark, root, "sensor_types"), read_table(spark, root, "environments"))
+    found = ME.measurements(store.read_fact("readings"), sites)
+    part = F.when(F.col("reason").isNull(), F.lit("history")).otherwise(F.lit("quarantine"))
+    store.write_run("measurements", found.withColumn("part", part), 1, "part")
+    return store.read_run("measurements", 1).filter("part = 'history'").drop("part", "reason")
+
+
+def reading_forecast(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
+    """Predict the alert types' readings of the last ``days`` days from all earlier ones; the model is stored."""
+    readings, sensors = _rs(spark, root)
+    last = readings.agg(F.max("created_at")).first()[0]
+    cut = ntz_literal((last or dt.datetime(1970, 1, 1)) - dt.timedelta(days=days))
+    typed = S.typed_readings(readings, sensors).filter(F.col("value").isNotNull() & F.col("type_id").isin(*S.ALERT_TYPES))
+    store = TableStore(spark, fresh_folder(spark, "forecast"))
+    store.write_dim("forecast_model", FC.hourly_sums(typed.filter(F.col("created_at") < cut)), 1)
+    found = FC.forecast(typed.filter(F.col("created_at") >= cut), store.read_dim("forecast_model"))
+    return found.select("id", "sensor_id", "type_id", "created_at", "predicted")
+
+
 def untyped_reading_share(spark: SparkSession, root: str) -> DataFrame:
     return M.untyped_reading_share(*_rs(spark, root))
 

@@ -172,7 +172,11 @@ class TableStore:
 
     def write_run(self, name: str, df: DataFrame, run: int, *by: str) -> None:
         """What one run of a job adds to a table; running it again replaces that."""
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(f"{self.path(name)}/run={run}")
+        out = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (out.partitionBy(*by) if by else out).parquet(f"{self.path(name)}/run={run}")
+
+    def read_run(self, name: str, run: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(name)}/run={run}")
 
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

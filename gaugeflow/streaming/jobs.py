@@ -119,7 +119,7 @@ def start_alerts(spark: SparkSession, store: TableStore, readings_folder: str, c
     A ``rate-micro-batch`` source is the clock: it yields a row on every trigger, so each tick runs
     even when no reading arrived. Readings are read as a stream and folded into a latest-per-sensor
     state table; the tick then evaluates the rules against that state and replaces the outbox.
-    ``current`` is called at every tick and reads alert_rules, sensor_labels, subscribers and sensors by
+    Each tick's messages are also queued until ``jobs.send_alerts`` sends them. ``current`` is called at every tick and reads alert_rules, sensor_labels, subscribers and sensors by
     name as they are then, so a changed rule counts from the next tick on. The first tick runs at start, then one
     every ``interval_seconds`` of processing time.
     """
@@ -141,7 +141,8 @@ def start_alerts(spark: SparkSession, store: TableStore, readings_folder: str, c
         rules, labels, subscribers, sensors = map(current, ("alert_rules", "sensor_labels", "subscribers", "sensors"))
         latest = S.latest_per_type_from_sensor_state(state, sensors)
         notes = A.notifications(A.fired_rules(rules, labels, latest), subscribers)
-        store.write_table("outbox", notes.select(ntz_literal(tick).alias("tick"), "rule_id", "code", "message"))
+        jobs.queue_alerts(store, notes.withColumn("tick", ntz_literal(tick)), b)
+        store.write_table("outbox", store.read_run("queue", b).select("tick", "rule_id", "code", "message"))
 
     trig = trigger or {"processingTime": f"{interval_seconds} seconds"}
     return (both.writeStream.foreachBatch(run).option("checkpointLocation", store.path("_checkpoints/alerts"))

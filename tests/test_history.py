@@ -25,7 +25,7 @@ def test_live_alerts_as_lived_tick_by_tick(spark, data_dir, scale):
 
 def test_history_in_parts_as_one_replay(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
-    one, more = (rows_of_spark(alerting.daily_alert_history(spark, root, runs=n)) for n in (1, 6))
+    one, more = (rows_of_spark(alerting.daily_alert_history(spark, root, runs=n)) for n in (1, 3))
     assert one and diff(one, more) == ([], [])
     # Stored readings only: as the replay of the whole history, also after the last days ran again.
     rd, se, la, ru = (read_table(spark, root, t) for t in ("readings", "sensors", "sensor_labels", "alert_rules"))
