@@ -18,6 +18,7 @@ A file is Parquet with one row per block:
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,6 +37,9 @@ BLOCK_TOKENS = 1_000_000
 PASSES, RULES_PER_PASS, LEAST_COUNT = 6, 4096, 24
 #: Counters of pairs by hash, a power of two.
 SLOTS = 1 << 20
+#: Texts encoded together, and the signs between the last letter of a word and white space.
+TOGETHER = 200
+LAST_SIGNS = re.compile(rb"(?<=[a-z])([.,!?;:]+)(?![^\x20\x09-\x0D])")
 BLOCK_SCHEMA = "part int, block int, tokens long, doc_ids array<long>, n_tokens array<int>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
 
 
@@ -103,10 +107,10 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
 
 
 class LibraryEncoder:
-    """Ids of whole texts by the tokenizers library, which is asked once per text for the words not met before.
+    """Ids of whole texts by the tokenizers library, which is asked for words not met before, many at a time.
 
-    The tokenizer must split at white space and mark the end of each piece of a word, as
-    ``word_bpe_49k.json`` does.
+    The tokenizer must lower-case texts, split them at white space and between letters and signs, and mark the
+    end of each piece of a word, as ``word_bpe_49k.json`` does.
     """
 
     def __init__(self, tokenizer: str) -> None:
@@ -125,26 +129,30 @@ class LibraryEncoder:
         """The ids of each word, found in one call and divided where the words' pieces end."""
         texts = [w.decode() for w in words]
         ids = self.ids(" ".join(texts))
+        if len(words) == 1:
+            return [ids.tobytes()]
         ends = np.concatenate([[0], np.flatnonzero(self.ends_piece[ids]) + 1])
         last = np.cumsum([0, *(1 if t.isascii() and t.isalpha() else len(PIECES(lower_case(t))) for t in texts)])
         if last[-1] != len(ends) - 1:  # the library sees some rare letter in another way
-            return [self.ids(t).tobytes() for t in texts]
+            half = len(words) // 2
+            return self.word_ids(words[:half]) + self.word_ids(words[half:])
         raw, cuts = ids.tobytes(), (4 * ends[last]).tolist()
         return [raw[a:b] for a, b in pairwise(cuts)]
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian 32-bit integers."""
-        if any(s in text for s in self.special):
-            return self.ids(text.decode()).tobytes()
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if not new:
-            return b"".join(map(self.known.__getitem__, words))
-        found = dict(zip(new, self.word_ids(new)))
-        ids = b"".join([found[w] if w in found else self.known[w] for w in words])
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of UTF-8 texts as little-endian 32-bit integers."""
+        # Without capitals and signs at their end, far fewer words are different.
+        split = [None if any(s in t for s in self.special) else LAST_SIGNS.sub(rb" \1", t.lower()).split() for t in texts]
+        new = list(set().union(*(w for w in split if w)).difference(self.known))
+        found = dict(zip(new, self.word_ids(new))) if new else {}
         if len(self.known) < REMEMBERED:
             self.known.update((w, i) for w, i in found.items() if len(w) <= REMEMBERED_BYTES)
-        return ids
+        known = self.known
+        if found.keys() <= known.keys():
+            joined = (words and b"".join(map(known.__getitem__, words)) for words in split)
+        else:
+            joined = (words and b"".join([found[w] if w in found else known[w] for w in words]) for words in split)
+        return [self.ids(t.decode()).tobytes() if ids is None else ids or b"" for t, ids in zip(texts, joined)]
 
 
 @lru_cache(maxsize=2)
@@ -170,15 +178,16 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1, id
         expanded = np.cumsum(np.where(symbols < first_rule, 1, lengths[np.where(symbols < first_rule, 0, symbols.astype(np.int64) - first_rule)] if len(lengths) else 1))
         ends = np.searchsorted(expanded, np.cumsum(sizes)) + 1
         return {"part": part, "block": number, "tokens": len(ids), "doc_ids": doc_ids, "n_tokens": sizes.tolist(), "ends": ends.tolist(), "first_rule": first_rule,
-                "symbols": symbols.tobytes(), "rules": rules.tobytes(), "lengths": lengths.tobytes()}
+                "symbols": symbols.tobytes(), "rules": rules.tobytes(), "lengths": lengths.tobytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = library_encoder(tokenizer.value).encode
         end, part, number = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or b"")
+            parts = (batch.slice(k, TOGETHER) for k in range(0, batch.num_rows, TOGETHER))
+            encoded = (x for p in parts for x in zip(p.column(0).to_pylist(), encode([t.as_py() or b"" for t in p.column(1)])))
+            for doc_id, ids in encoded:
                 doc_ids.append(doc_id), texts.append(ids + end)
                 size += len(ids) // 4 + 1
                 if size >= BLOCK_TOKENS:
