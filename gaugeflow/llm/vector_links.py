@@ -6,11 +6,14 @@ neighbours of the same vector are compared, since they are likely neighbours too
 sorts. Links may be rare, so recall is measured on probes: vectors added for the search that are just
 near enough to one of the table's. Rounds end once enough probes have found a link.
 
+Equal vectors are merged before the search and count as often as they occur.
+
 Links are the list entries above the threshold. A list can be saturated: all its entries are links and
 there may be more, also with other groups. So representatives of the groups that can fill a list search
 again, for groups other than their own, until no two groups are left that lie near each other. Groups
 near each other are compared whole, in blocks, and only counts and one link for each vector and group
-leave a task. Similarities are computed in double precision from the stored vectors.
+leave a task. Should the search find too few of the probes or of the links of some audited vectors, all
+vectors are compared in that way. Similarities are computed in double precision from the stored vectors.
 """
 
 from __future__ import annotations
@@ -180,8 +183,11 @@ def _probes(vectors: DataFrame, threshold: float) -> DataFrame:
     return frame.withColumn("vector", F.col("vector").cast(vectors.schema["vector"].dataType))
 
 
-def _near(vectors: DataFrame, threshold: float) -> DataFrame:
-    """(a, b): links between vectors (id, vector, root) of different roots, up to LIST nearest for each."""
+def _near(vectors: DataFrame, threshold: float) -> DataFrame | None:
+    """(a, b): links between vectors (id, vector, root) of different roots, up to LIST nearest for each.
+
+    None if too few probes have found a link after MOST_ROUNDS.
+    """
     probes = _probes(vectors, threshold).checkpoint()
     wanted, everything, lists = probes.count(), vectors.select("id", "vector", "root").unionByName(probes), None
     for turn in range(MOST_ROUNDS):
@@ -193,7 +199,7 @@ def _near(vectors: DataFrame, threshold: float) -> DataFrame:
             names = F.broadcast(probes.select("id"))
             real = links.join(names, F.col("src") == F.col("id"), "left_anti").join(names, F.col("dst") == F.col("id"), "left_anti")
             return real.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    raise RuntimeError(f"after {MOST_ROUNDS} rounds only {found} of {wanted} probes have found a link")
+    return None
 
 
 def _representatives(grouped: DataFrame) -> DataFrame:
@@ -210,16 +216,16 @@ def _representatives(grouped: DataFrame) -> DataFrame:
     return placed.withColumn("place", F.row_number().over(some)).where(F.col("place") <= EACH).select("id", "vector", "root")
 
 
-def _areas(grouped: DataFrame, threshold: float) -> DataFrame:
-    """(root, area): groups that may have links with each other share an area."""
+def _areas(grouped: DataFrame, threshold: float) -> DataFrame | None:
+    """(root, area): groups that may have links with each other share an area; None if the search fails."""
     # Twice the squared distance of a link: representatives need not be the nearest vectors of their groups.
     wide, chosen = 2 * threshold - 1, _representatives(grouped).checkpoint()
     areas, pairs = chosen.select("root").distinct().withColumn("area", F.col("root")), None
     while True:
         now = chosen.join(areas, "root").select("id", "vector", F.col("area").alias("root"))
-        new = _near(now, wide).checkpoint()
-        if new.isEmpty():
-            return areas
+        new = _near(now, wide)
+        if new is None or (new := new.checkpoint()).isEmpty():
+            return areas if new is not None else None
         of = chosen.select("id", "root")
         new = new.join(of.toDF("a", "ra"), "a").join(of.toDF("b", "rb"), "b").select(F.col("ra").alias("a"), F.col("rb").alias("b")).distinct()
         pairs = (pairs.unionByName(new) if pairs else new).checkpoint()
@@ -228,7 +234,7 @@ def _areas(grouped: DataFrame, threshold: float) -> DataFrame:
 
 
 def _audit(vectors: DataFrame, threshold: float) -> dict[int, int]:
-    """For at most AUDITED vectors, how many others link with them."""
+    """For at most AUDITED vectors, how many others link with them, copies included."""
     rows = _picked(vectors)
     by_size: dict[int, tuple[list, list]] = {}
     for r in rows:
@@ -243,14 +249,14 @@ def _audit(vectors: DataFrame, threshold: float) -> dict[int, int]:
                 part = batch.filter(pa.array(lengths == size)) if batch.num_rows else batch
                 if part.num_rows:
                     near = (units(part.column(1)) @ asked.T >= threshold) & (part.column(0).to_numpy()[:, None] != ids)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(0))], ["id", "links"])
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(part.column(2).to_numpy() @ near)], ["id", "links"])
 
-    found = vectors.select("id", "vector").mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    found = vectors.select("id", "vector", "copies").mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
     return {r["id"]: r["links"] for r in found.collect()}
 
 
 def _counts(grouped: DataFrame, threshold: float) -> DataFrame:
-    """(id, other, links) from (id, vector, root, area), where areas are compared whole.
+    """(id, other, links) from (id, vector, copies, root, area), where areas are compared whole.
 
     Rows without ``other`` have the links of a vector; the rest are pairs of groups that link.
     """
@@ -262,7 +268,7 @@ def _counts(grouped: DataFrame, threshold: float) -> DataFrame:
             for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
                 part = table.slice(start, end - start)
                 own, ids, roots = (part.column(k).to_numpy() for k in (3, 4, 5))
-                rows, (low, high) = units(part.column(6).combine_chunks()), keys[1:, start]
+                rows, copies, (low, high) = units(part.column(6).combine_chunks()), part.column(7).to_numpy(), keys[1:, start]
                 left = np.flatnonzero(own == low)
                 right = left if low == high else np.flatnonzero(own != low)
                 right = right[np.argsort(roots[right], kind="stable")]
@@ -271,8 +277,8 @@ def _counts(grouped: DataFrame, threshold: float) -> DataFrame:
                 for k in range(0, len(left) if len(right) else 0, 512):
                     here = left[k : k + 512]
                     near = (rows[here] @ rows[right].T >= threshold) & (ids[here][:, None] != ids[right])
-                    links[k : k + 512] = near.sum(1)
-                    back += near.sum(0)
+                    links[k : k + 512] = near @ copies[right]
+                    back += copies[here] @ near
                     a, b = np.nonzero(np.logical_or.reduceat(near, first, axis=1))
                     pairs.update((x, y) for x, y in zip(roots[here][a].tolist(), groups[b].tolist()) if x != y)
                 yield found(ids[left], None, links)
@@ -287,33 +293,51 @@ def _counts(grouped: DataFrame, threshold: float) -> DataFrame:
     sizes = grouped.groupBy("area").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pairs = grouped.join(sizes, "area").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    keyed = pairs.select("area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "root", "vector")
+    keyed = pairs.select("area", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "root", "vector", "copies")
     ordered = keyed.repartition("area", "low", "high").sortWithinPartitions("area", "low", "high")
     return ordered.mapInArrow(compare, "id long, other long, links long").groupBy("id", "other").agg(F.sum("links").alias("links")).checkpoint()
 
 
+def _linked(grouped: DataFrame, threshold: float) -> DataFrame:
+    """(id, root, n_links) of the vectors in ``grouped``, as ``_counts`` takes them, with groups that link joined."""
+    counts = _counts(grouped, threshold)
+    joined = components(counts.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")))
+    whole = grouped.select("id", "root").join(joined.select(F.col("node").alias("root"), F.col("root").alias("lowest")), "root", "left")
+    return whole.select("id", F.coalesce("lowest", "root").alias("root")).join(counts.where("other is null").select("id", F.col("links").alias("n_links")), "id").checkpoint()
+
+
 def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id (smallest id reachable by links), kept.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
     so do vectors of different lengths. Rows must have an id of their own: of rows that share one, one
     is compared and all get its result. Rows without an id have no links and no component. An empty
-    table gives an empty result. A search that does not find enough of the links is an error.
+    table gives an empty result.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    vectors = rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).dropDuplicates(["id"]).checkpoint()
-    groups = components(_near(vectors.withColumn("root", F.col("id")), threshold)).withColumnRenamed("node", "id").checkpoint()
-    grouped = vectors.join(groups, "id")
-    areas = _areas(grouped, threshold)
-    counts = _counts(grouped.join(areas, "root", "left").withColumn("area", F.coalesce("area", "root")), threshold)
-    joined = components(counts.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")))
-    whole = groups.join(joined.select(F.col("node").alias("root"), F.col("root").alias("lowest")), "root", "left").select("id", F.coalesce("lowest", "root").alias("root"))
-    found = whole.join(counts.where("other is null").select("id", F.col("links").alias("n_links")), "id")
-    true = _audit(vectors, threshold)
-    held, wanted = found.where(F.col("id").isin(list(true))).agg(F.coalesce(F.sum("n_links"), F.lit(0))).first()[0], sum(true.values())
-    # Of few links, some may be missing by chance.
-    if wanted - held > (1 - ENOUGH) * wanted + 3:
-        raise RuntimeError(f"only {held} of {wanted} links of the audited vectors have been found")
-    return rows.select("id").join(found, "id", "left").select(
+    usable_rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector"))).dropDuplicates(["id"]).checkpoint()
+    vectors = usable_rows.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    near = _near(vectors.withColumn("root", F.col("id")), threshold)
+    groups = components(near if near is not None else vectors.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
+    groups = groups.withColumnRenamed("node", "id").checkpoint()
+    true, found = _audit(vectors, threshold), None
+    if near is not None:
+        grouped = vectors.join(groups, "id")
+        areas = None if groups.isEmpty() else _areas(grouped, threshold)
+        if areas is not None:
+            found = _linked(grouped.join(areas, "root", "left").withColumn("area", F.coalesce("area", "root")), threshold)
+        elif groups.isEmpty():
+            found = groups.select("id", "root", F.lit(0).cast("long").alias("n_links"))
+        # Of few links, some may be missing by chance.
+        wanted = sum(true.values())
+        if found is not None and wanted - found.where(F.col("id").isin(list(true))).agg(F.coalesce(F.sum("n_links"), F.lit(0))).first()[0] > (1 - ENOUGH) * wanted + 3:
+            found = None
+    if found is None:
+        whole = vectors.join(groups, "id", "left").withColumn("root", F.coalesce("root", "id")).withColumn("area", F.size("vector").cast("long"))
+        found = _linked(whole, threshold)
+    same = usable_rows.join(vectors.select("vector", F.col("id").alias("same"), "copies"), "vector").select("id", "same", "copies")
+    placed = same.join(found.withColumnRenamed("id", "same"), "same", "left").select(
+        "id", F.coalesce("root", "same").alias("root"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return rows.select("id").join(placed, "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "id").alias("component_id"), (F.coalesce("root", "id") == F.col("id")).alias("kept")
     )

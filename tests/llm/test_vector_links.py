@@ -37,6 +37,8 @@ def test_groups_copies_and_odd_vectors(spark, monkeypatch):
     found = {r["vec_id"]: tuple(r)[1:] for r in vl.link_vectors(frame).collect()}
     assert found == expected
     assert vl.link_vectors(frame.limit(0)).count() == 0
+    monkeypatch.setattr(vl, "MOST_ROUNDS", 0)  # a search that finds too little is made up for by comparing all
+    assert {r["vec_id"]: tuple(r)[1:] for r in vl.link_vectors(frame).collect()} == expected
 
 
 def test_recall_on_stored_vectors(spark, data_dir):
