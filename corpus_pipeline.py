@@ -15,17 +15,25 @@ from gaugeflow.llm.queries import tokenizer_file
 from gaugeflow.session import fresh_folder
 
 
+def _kept(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to the shared folder and read back."""
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a number for each row, and that column's name; ids may be missing or repeated.
 
-    The rows are kept in the shared folder, since numbers would change if they were counted again.
+    The rows are written, since numbers would change if they were counted again.
     """
     number = max(docs.columns, key=len) + "_"
-    return docs.withColumn(number, F.monotonically_increasing_id()).checkpoint(), number
+    return _kept(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
 
 
 def _without(docs: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select(F.col("doc_id").alias(number)), number, "left_anti").drop(number)
+    """The rows that are not dropped. Once written, the dropped numbers have a known size, so few are broadcast."""
+    return docs.join(_kept(dropped.select(F.col("doc_id").alias(number)), "dropped"), number, "left_anti").drop(number)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
