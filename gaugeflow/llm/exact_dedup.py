@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from gaugeflow.session import fresh_folder
+from gaugeflow.session import fresh_folder, remove_folder
 
 #: Most bits of a hash that the directory looks at, so it never has more than 65,536 slots.
 MAX_DEPTH = 16
@@ -37,8 +37,8 @@ def normalised(text: bytes | None) -> bytes:
     return (b" " if text[:1].isspace() else b"") + inside + (b" " if inside and text[-1:].isspace() else b"")
 
 
-def gathered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hash_bits: int = 64) -> DataFrame:
-    """Write the distinct texts of each part of the table to the shared folder: key (hash), body, text_sha256, ids.
+def gathered(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text", hash_bits: int = 64) -> DataFrame:
+    """Write the distinct texts of each part of the table to a new folder: key (hash), body, text_sha256, ids.
 
     A key has the leading ``hash_bits`` of the text's hash.
     """
@@ -52,7 +52,6 @@ def gathered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ha
             columns = [pa.array(keys.view(np.int64)), pa.array(list(found), pa.binary()), pa.array([hashlib.sha256(t).hexdigest() for t in found], pa.string()), pa.array(list(found.values()), pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "body", "text_sha256", "ids"])
 
-    folder = fresh_folder(docs.sparkSession, "exact-texts")
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
     rows.mapInArrow(combine, "key long, body binary, text_sha256 string, ids array<long>").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
@@ -111,8 +110,8 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch_of([(*at, *entry) for entry in chain.values()])
 
 
-def build_index(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[DataFrame, DataFrame]:
-    """Write the index of ``gathered`` texts to the shared folder; return it and its directory.
+def build_index(texts: DataFrame, folder: str, bucket_texts: int = BUCKET_TEXTS) -> tuple[DataFrame, DataFrame]:
+    """Write the index of ``gathered`` texts to a new folder; return it and its directory.
 
     Index rows: bucket, key, text_sha256, keep_id (smallest id), group_size. Directory rows: slot, bucket.
     """
@@ -128,7 +127,6 @@ def build_index(texts: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> tuple[Dat
         .repartition("bucket")
         .sortWithinPartitions("bucket", "key")
     )
-    folder = fresh_folder(spark, "exact-index")
     dealt.mapInArrow(_chained, ENTRY_SCHEMA).write.partitionBy("bucket").parquet(folder)
     return spark.read.schema(ENTRY_SCHEMA).parquet(folder), directory
 
@@ -146,7 +144,18 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id share its fate. A row without an id stays only when no equal text has one. An empty table
     gives an empty result; other columns of ``docs`` are not read.
     """
-    texts = gathered(docs, id_col, text_col, hash_bits)
-    return look_up(texts, *build_index(texts, bucket_texts)).select(
+    texts = gathered(docs, fresh_folder(docs.sparkSession, "exact-texts"), id_col, text_col, hash_bits)
+    return look_up(texts, *build_index(texts, fresh_folder(docs.sparkSession, "exact-index"), bucket_texts)).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+
+
+def write_repeated(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Write the ids (doc_id) of the rows whose text another row keeps to a new folder; the index is removed."""
+    spark = docs.sparkSession
+    made = [fresh_folder(spark, "exact-texts"), fresh_folder(spark, "exact-index")]
+    texts = gathered(docs, made[0], id_col, text_col)
+    look_up(texts, *build_index(texts, made[1])).where("doc_id <> keep_id").select("doc_id").write.parquet(folder)
+    for used in made:
+        remove_folder(spark, used)
+    return spark.read.parquet(folder)
