@@ -8,6 +8,7 @@ repeated: every distinct text stays once. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gaugeflow.llm import bpe, exact_dedup, language, mixing, simhash
@@ -15,7 +16,7 @@ from gaugeflow.llm.queries import tokenizer_file
 from gaugeflow.session import fresh_folder
 
 
-def _kept(rows: DataFrame, name: str) -> DataFrame:
+def _written(rows: DataFrame, name: str) -> DataFrame:
     """The rows written to the shared folder and read back."""
     folder = fresh_folder(rows.sparkSession, name)
     rows.write.parquet(folder)
@@ -25,15 +26,25 @@ def _kept(rows: DataFrame, name: str) -> DataFrame:
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a number for each row, and that column's name; ids may be missing or repeated.
 
-    The rows are written, since numbers would change if they were counted again.
+    The number is made of the row's file and its place there, so it is the same whenever the row is read
+    again, however the files are split. Rows that do not come straight from files are written first.
     """
-    number = max(docs.columns, key=len) + "_"
-    return _kept(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = _written(docs, "rows")
+    number, file = max(docs.columns, key=len) + "_", max(docs.columns, key=len) + "__"
+    # As many names as the driver has listed to read the files.
+    names = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame([(name, k << 33) for k, name in enumerate(names)], f"`{file}` string, `{number}` long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(f"{file}_"))
+    joined = placed.join(F.broadcast(files), file)
+    return joined.select(*docs.columns, (F.col(number) + F.col(f"{file}_")).alias(number)), number
 
 
 def _without(docs: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
-    """The rows that are not dropped. Once written, the dropped numbers have a known size, so few are broadcast."""
-    return docs.join(_kept(dropped.select(F.col("doc_id").alias(number)), "dropped"), number, "left_anti").drop(number)
+    """The rows whose number is not in ``dropped``, which is written so that its size is known: few are broadcast."""
+    return docs.join(dropped.select(F.col("doc_id").alias(number)), number, "left_anti").drop(number)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
@@ -45,14 +56,14 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_root: str) -> Da
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """The first row of each group of equal texts; null counts as an empty text."""
     rows, number = _numbered(docs)
-    return _without(rows, number, exact_dedup.exact_groups(rows, id_col=number).where("not kept"))
+    return _without(rows, number, exact_dedup.write_repeated(rows, fresh_folder(spark, "repeated"), id_col=number))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """The first row of each group of near duplicates."""
     rows, number = _numbered(docs)
     groups = simhash.near_groups(rows, id_col=number, shingle_words=3, radius=2)
-    return _without(rows, number, groups.where("doc_id != component_id"))
+    return _without(rows, number, _written(groups.where("doc_id != component_id").select("doc_id"), "near"))
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:

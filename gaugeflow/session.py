@@ -43,6 +43,21 @@ def work_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+#: Folders given out by ``fresh_folder`` in this process, the only ones that ``remove_folder`` takes.
+_given: set[str] = set()
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _given.add(folder)
+    return folder
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``fresh_folder`` gave out, once nothing reads it any more."""
+    if folder not in _given:
+        raise ValueError(f"{folder} was not made in this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _given.remove(folder)
