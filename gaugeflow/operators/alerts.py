@@ -130,6 +130,11 @@ def alert_message(type_id: Column, condition: Column, threshold: Column, value:
 
 
 def notifications(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """(rule_id, code, message) of every fired rule for every active subscriber row."""
+    return addressed_alerts(fired, subscribers).select("rule_id", "code", "message")
+
+
+def addressed_alerts(fired: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Every fired rule addressed to every active subscriber row, with its text, and its tick if it has one.
 
     The result is by definition the product of the two sets (each alert goes to each

@@ -143,7 +143,7 @@ def deliver_alert_backlog(spark: SparkSession, root: str, outage_ticks: int = 14
     store = TableStore(spark, fresh_folder(spark, "backlog"))
     tick = dt.timedelta(seconds=A.TICK_SECONDS)
     outage = states if last is None else states.filter(F.col("tick") > ntz_literal(last - outage_ticks * tick))
-    jobs.queue_alerts(store, A.notifications(A.replay_fired(outage, ru, la), su), 1)
+    jobs.queue_alerts(store, A.addressed_alerts(A.replay_fired(outage, ru, la), su), 1)
     jobs.send_alerts(store, 1, until=last and last - outage_ticks // 2 * tick)
     jobs.send_alerts(store, 2)
     return store.read_table("sent").drop("run")

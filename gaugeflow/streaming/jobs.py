@@ -140,7 +140,7 @@ def start_alerts(spark: SparkSession, store: TableStore, readings_folder: str, c
         tick = utc_now_second()
         rules, labels, subscribers, sensors = map(current, ("alert_rules", "sensor_labels", "subscribers", "sensors"))
         latest = S.latest_per_type_from_sensor_state(state, sensors)
-        notes = A.notifications(A.fired_rules(rules, labels, latest), subscribers)
+        notes = A.addressed_alerts(A.fired_rules(rules, labels, latest), subscribers)
         jobs.queue_alerts(store, notes.withColumn("tick", ntz_literal(tick)), b)
         store.write_table("outbox", store.read_run("queue", b).select("tick", "rule_id", "code", "message"))
 
