@@ -46,8 +46,8 @@ ANNOUNCEMENTS = T.StructType([
 FACT_SCHEMAS = {"readings": TABLES["readings"], "logs": TABLES["logs"], "rejects": TABLES["rejects"],
                 "messages": MESSAGES, "announcements": ANNOUNCEMENTS}
 
-#: Versions kept of those a store wrote: the newest, the one a retry starts from, and one for running readers.
-KEPT_VERSIONS = 3
+#: Versions kept of those a store wrote: the newest, the one a retry starts from, and some for running readers.
+KEPT_VERSIONS = 10
 
 PARTITION_FIELDS = [T.StructField("arrival_date", T.DateType()), T.StructField("batch", T.LongType())]
 

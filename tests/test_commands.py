@@ -5,7 +5,7 @@ from compare import diff, rows_of_spark
 from pyspark.sql import functions as F
 
 from gaugeflow.plans import rules, streams
-from gaugeflow.sources.store import TableStore
+from gaugeflow.sources.store import KEPT_VERSIONS, TableStore
 from gaugeflow.sources.tables import read_table
 from gaugeflow.streaming.commands import REQUESTS, settle, start_commands
 
@@ -64,4 +64,4 @@ def test_lagging_streams_restarts_and_a_crash(spark, data_dir, tmp_path, seed):
     settle(store, labels)
     for name, rows in zip(("rules", "subscribers"), expected(spark, root)):
         assert diff(rows_of_spark(store.read_dim(name)), rows) == ([], []), name
-        assert len(store.versions(name)) <= 3
+        assert len(store.versions(name)) <= KEPT_VERSIONS
