@@ -47,15 +47,15 @@ def decode_utf8(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(payload), payload.cast("string")).otherwise(repaired.cast("string"))
 
 
-def parse_object(text: Column) -> Column:
-    """The envelope of a text that is exactly one JSON object, else NULL.
+def parse_object(text: Column, fields: T.StructType = ENVELOPE) -> Column:
+    """The top-level ``fields``, ``type`` among them, of a text that is exactly one JSON object, else NULL.
 
     JSON readers stop after the first value, whatever follows. So the text is parsed as the first
     element of an array that ends with a mark, the text's own hash: any further content either breaks
     the array or changes its length.
     """
     mark = F.md5(text)
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"type":"'), mark, F.lit('"}]')), T.ArrayType(ENVELOPE), STRICT_JSON)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',{"type":"'), mark, F.lit('"}]')), T.ArrayType(fields), STRICT_JSON)
     marked = F.try_variant_get(F.get(both, F.lit(1))["type"], "$", "string") == mark
     return F.when((F.size(both) == 2) & marked, F.get(both, F.lit(0)))
 

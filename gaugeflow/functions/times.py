@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-# Y-M-D before the first T, H:M:S after it up to the first dot; anything after the dot is ignored.
-DEVICE_TIME = r"(?s)^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\..*)?\z"
+# Y-M-D before the separator, H:M:S after it up to the first dot; anything after the dot is ignored.
+DEVICE_TIME = r"(?s)^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})%s([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\..*)?\z"
 
 MICROS = 1_000_000
 
@@ -42,14 +42,14 @@ def to_second(ts: Column) -> Column:
     return from_epoch_seconds(epoch_seconds(ts))
 
 
-def device_time(s: Column) -> Column:
-    """A device's ``gathered_at`` text as a TIMESTAMP_NTZ in whole seconds, NULL when invalid.
+def device_time(s: Column, separator: str = "T") -> Column:
+    """A device's text of date, ``separator`` and time as a TIMESTAMP_NTZ in whole seconds, NULL when invalid.
 
     Fields may be padded or not (``2026-2-3T4:5:6.7Z``); the fraction and any zone or offset after
     the first dot are ignored. The fields must form a real calendar date and time of years 1-9999.
     """
-    ok = s.rlike(DEVICE_TIME)
-    parts = F.split(F.translate(F.substring_index(s, ".", 1), "-T:", ",,,"), ",")
+    ok = s.rlike(DEVICE_TIME % separator)
+    parts = F.split(F.translate(F.substring_index(s, ".", 1), f"-{separator}:", ",,,"), ",")
     y, mo, d, h, mi, se = (F.get(parts, i).try_cast("int") for i in range(6))
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, se)
     return F.when(ok & (y >= F.lit(1)), ts)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import number_from_text, shortest_decimal
-from gaugeflow.functions.times import epoch_micros, from_epoch_seconds, MICROS
+from gaugeflow.functions.times import epoch_micros, from_epoch_seconds, tick_at_or_after, MICROS
 from gaugeflow.operators.state import ALERT_TYPES, typed_sensors
 
 CONDITIONS = ("IGUAL", "MENOR_QUE", "MAIOR_QUE")
@@ -346,3 +346,32 @@ def alert_load_per_code(per_tick: DataFrame, subscribers: DataFrame) -> DataFram
         totals["ticks"].cast("long").alias("ticks_alerted"),
         totals["peak"]["tick"].alias("peak_tick"),
         (F.col("_m") * F.coalesce(totals["peak"]["fired"], F.lit(0))).cast("long").alias("peak_notifications"))
+
+
+def preview_requests(states: DataFrame, validated: DataFrame, labels: DataFrame) -> DataFrame:
+    """How often each valid rule request would have fired, had it been a rule all along: ticks_fired and last_fired."""
+    asked = validated.filter("status = 'ok'").select("seq", "sensor_id", "condition", "value")
+    fired = fire_summary(states, asked.withColumnRenamed("seq", "id"), labels).select(F.col("rule_id").alias("seq"), "ticks_fired", F.col("last_tick").alias("last_fired"))
+    return asked.join(fired, "seq", "left").select("seq", "sensor_id", "condition", "value", F.coalesce("ticks_fired", F.lit(0)).cast("long").alias("ticks_fired"), "last_fired")
+
+
+def missed_alerts(readings: DataFrame, states: DataFrame, rules: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per rule whose own sensor passed the threshold: breaches, missed (no alert at the next tick) and last_missed.
+
+    At a tick the timer tests one value per label, so whether a breach is missed follows from the threshold,
+    the reading's value and the tested one. Readings are summed up by these two values before they meet the
+    thresholds: how many rows a sensor has there depends on the range of its values, not on its history.
+    """
+    thresholds = rules.select(F.col("id").alias("rule_id"), "sensor_id", "condition", (number_from_text(F.col("value")) + F.lit(0.0)).alias("threshold"))
+    thresholds = thresholds.filter(F.col("threshold").isNotNull() & F.col("condition").isin(*CONDITIONS))
+    watched = readings.filter("value is not null").join(thresholds.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    tick = tick_at_or_after(F.col("created_at"), TICK_SECONDS)
+    by_tick = watched.groupBy("sensor_id", tick.alias("tick"), "value").agg(F.count(F.lit(1)).alias("readings"), F.max("created_at").alias("last"))
+    tested = candidates(states, keys=("tick",)).select("tick", F.col("name_key").alias("label"), F.col("value").alias("tested"))
+    judged = by_tick.join(labels.select("sensor_id", "label"), "sensor_id", "left").join(tested, ["tick", "label"], "left")
+    pairs = judged.groupBy("sensor_id", "value", "tested").agg(F.sum("readings").alias("readings"), F.max("last").alias("last"))
+    key = ["sensor_id", "condition", "threshold"]
+    alerted = F.coalesce(met(F.col("condition"), F.col("tested"), F.col("threshold")), F.lit(False))
+    found = pairs.join(thresholds.select(*key).distinct(), "sensor_id").filter(met(F.col("condition"), F.col("value"), F.col("threshold"))).groupBy(*key).agg(
+        F.sum("readings").alias("breaches"), F.sum(F.when(alerted, 0).otherwise(F.col("readings"))).alias("missed"), F.max(F.when(~alerted, F.col("last"))).alias("last_missed"))
+    return thresholds.join(found, key).select("rule_id", "breaches", "missed", "last_missed")

@@ -27,7 +27,7 @@ DRIVER_TYPES = {"temperature": 1, "humidity": 2, "conductivity": 3, "ph": 4, "pr
 PLACEHOLDER_PREFIX = "temporary_name_"
 
 
-def _data_value(data: Column) -> tuple[Column, Column]:
+def data_value(data: Column) -> tuple[Column, Column]:
     """(present_and_not_null, finite double or NULL) for a publication's ``data`` variant."""
     present = data.isNotNull() & ~J.is_json_null(data)
     from_number = F.when(J.is_json_number(data), F.try_variant_get(data, "$", "double"))
@@ -58,7 +58,7 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     sensor_id = J.string_at(env["uuid"])
     gateway_id = J.string_at(env["gateway"], "$.uuid")
     gateway_name = J.string_at(env["gateway"], "$.name")
-    present, number = _data_value(env["data"])
+    present, number = data_value(env["data"])
     gathered_text = J.string_at(env["gathered_at"])
     gathered = device_time(gathered_text)
 

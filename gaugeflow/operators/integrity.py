@@ -51,6 +51,30 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: Keys that a migrated store enforces, by table in loading order: column and parent table.
+ENFORCED_KEYS = {
+    "environments": (), "sensor_types": (), "subscribers": (),
+    "gateways": (("environment_id", "environments"),),
+    "sensors": (("gateway_id", "gateways"), ("type_id", "sensor_types")),
+    "readings": (("sensor_id", "sensors"),),
+    "logs": (("gateway_id", "gateways"),),
+    "rules": (("sensor_id", "sensors"), ("type_id", "sensor_types")),
+}
+
+
+def with_failing_key(rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """The rows with ``fk_column``: the first of their keys that is set but is the id of no parent, else NULL.
+
+    ``parents`` has the parent table of each key column, in the order in which keys are tested.
+    """
+    columns, failing = rows.columns, [F.lit(None).cast("string")]
+    for key, parent in parents.items():
+        ids = parent.select(F.col("id").alias(f"{key}_found")).distinct()
+        rows = rows.join(ids, F.col(key) == F.col(f"{key}_found"), "left")
+        failing.append(F.when(F.col(key).isNotNull() & F.col(f"{key}_found").isNull(), F.lit(key)))
+    return rows.select(*columns, F.coalesce(*failing).alias("fk_column"))
+
+
 def cascade_delete(tables: dict[str, DataFrame], environment_ids: list[int]) -> dict[str, DataFrame]:
     """Delete environments and, level by level, the gateways, sensors, readings and rules under them.
 

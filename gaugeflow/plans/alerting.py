@@ -11,9 +11,11 @@ from gaugeflow.functions.times import ntz_literal, utc_now_second
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import history as H
+from gaugeflow.operators import rules as R
 from gaugeflow.operators import state as S
 from gaugeflow.plans import jobs
 from gaugeflow.plans.ingest import decoded_once
+from gaugeflow.plans.rules import VALIDATE_RULE_REQUESTS_SQL
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.store import TableStore
 from gaugeflow.sources.tables import read_table
@@ -126,6 +128,18 @@ def alert_load_per_code(spark: SparkSession, root: str) -> DataFrame:
     return A.alert_load_per_code(A.fired_per_tick(_states(spark, root), ru, la), su)
 
 
+def preview_rule_requests(spark: SparkSession, root: str) -> DataFrame:
+    """How often each requested rule would have alerted over the stored history, to help choose its threshold."""
+    rq, la = _t(spark, root, "rule_requests", "sensor_labels")
+    return A.preview_requests(_states(spark, root), R.validate_rule_requests(rq, la), la)
+
+
+def missed_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Rules whose own sensor passed the threshold, with the times when no alert followed."""
+    rd, ru, la = _t(spark, root, "readings", "alert_rules", "sensor_labels")
+    return A.missed_alerts(rd, _states(spark, root), ru, la)
+
+
 def live_alert_history(spark: SparkSession, root: str) -> DataFrame:
     """Which alerts went out at each tick while the landed messages came in, with the rules of that time."""
     rd, se, la, ru, su = _t(spark, root, "readings", "sensors", "sensor_labels", "alert_rules", "subscribers")
@@ -304,6 +318,23 @@ SELECT rule_id, count(*) AS ticks_fired, min(tick) AS first_tick, max(tick) AS l
 FROM ({ALERT_REPLAY_SQL}) GROUP BY rule_id
 """
 
+PREVIEW_RULE_REQUESTS_SQL = f"""
+WITH alert_rules AS (SELECT seq AS id, sensor_id, condition, value FROM ({VALIDATE_RULE_REQUESTS_SQL}) WHERE status = 'ok'),
+f AS (SELECT rule_id, count(*) AS ticks_fired, max(tick) AS last_fired FROM ({ALERT_REPLAY_SQL}) GROUP BY rule_id)
+SELECT id AS seq, sensor_id, condition, value, coalesce(ticks_fired, 0) AS ticks_fired, last_fired
+FROM alert_rules LEFT JOIN f ON rule_id = id
+"""
+
+MISSED_ALERTS_SQL = f"""
+WITH f AS (SELECT rule_id, tick FROM ({ALERT_REPLAY_SQL})),
+r AS (SELECT id AS rule_id, sensor_id, condition, {_NUM.format(v='value')} AS thr FROM alert_rules),
+b AS (SELECT r.rule_id, d.created_at, make_timestamp(CAST(ceil(epoch_us(d.created_at) / 600000000.0) AS BIGINT) * 600000000) AS tick
+      FROM r JOIN readings d ON d.sensor_id = r.sensor_id
+      WHERE (condition = 'IGUAL' AND d.value = thr) OR (condition = 'MENOR_QUE' AND d.value < thr) OR (condition = 'MAIOR_QUE' AND d.value > thr))
+SELECT b.rule_id, count(*) AS breaches, count(*) FILTER (WHERE f.tick IS NULL) AS missed, max(created_at) FILTER (WHERE f.tick IS NULL) AS last_missed
+FROM b LEFT JOIN f ON f.rule_id = b.rule_id AND f.tick = b.tick GROUP BY b.rule_id
+"""
+
 ALERT_EPISODES_SQL = f"""
 WITH f AS ({ALERT_REPLAY_SQL}),
 g AS (SELECT rule_id, tick, CASE WHEN lag(tick) OVER (PARTITION BY rule_id ORDER BY tick) = tick - INTERVAL 600 SECOND

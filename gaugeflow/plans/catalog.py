@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.times import utc_now_second
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import integrity as G
+from gaugeflow.operators import rules as R
 from gaugeflow.plans import jobs
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.schemas import STORED_TABLES, TABLES
@@ -47,6 +48,19 @@ def decommission_sites(spark: SparkSession, root: str, environment_ids=(1, 2, 3)
     return G.cascade_report(res)
 
 
+def migrate_store(spark: SparkSession, root: str) -> DataFrame:
+    """Move all tables, as an ingest and the bot's requests leave them, into a store with keys; the rows it refuses."""
+    store = jobs.ingested_store(spark, root, fresh_folder(spark, "before-migration"))
+    given = _tables(spark, root, "environments", "sensor_types", "alert_rules", "sensor_labels", "subscribers",
+                    "rule_requests", "delete_requests", "subscriber_requests")
+    return jobs.migrate(TableStore(spark, fresh_folder(spark, "migrated")), {
+        "environments": given["environments"], "sensor_types": given["sensor_types"],
+        "gateways": C.contract_gateways(store.read_dim("gateways")), "sensors": C.contract_sensors(store.read_dim("sensors")),
+        "readings": store.read_fact("readings"), "logs": store.read_fact("logs"),
+        "rules": R.apply_commands(given["rule_requests"], given["delete_requests"], given["sensor_labels"], given["alert_rules"]),
+        "subscribers": R.register_subscribers(given["subscriber_requests"], given["subscribers"])})
+
+
 def retire_sensor_type(spark: SparkSession, root: str, type_id: int = 6) -> DataFrame:
     """Retire sensor type 6; the changed types, sensors and rules tables are written."""
     res = G.retire_sensor_type(_tables(spark, root, "sensor_types", "sensors", "alert_rules"), type_id)

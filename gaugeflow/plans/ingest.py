@@ -171,6 +171,12 @@ def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     return jobs.ingest_counts(store)
 
 
+def ingest_other_format(spark: SparkSession, root: str) -> DataFrame:
+    """Take in the readings and logs of devices that speak the second message format, and register these devices."""
+    store = jobs.bootstrap_store(spark, root, fresh_folder(spark, "second-format"))
+    return jobs.ingest_second_format(store, read_table(spark, root, "raw_messages"), batch=1)
+
+
 def reingest_day(spark: SparkSession, root: str, day: str = "2026-02-25") -> DataFrame:
     """Rebuild one arrival day of readings from the landed messages, replacing only that day."""
     store = TableStore(spark, fresh_folder(spark, "reingest"))

@@ -12,9 +12,11 @@ from gaugeflow.functions.times import epoch_seconds, ntz_literal, utc_now_second
 from gaugeflow.operators import alerts as A
 from gaugeflow.operators import catalog as C
 from gaugeflow.operators import ingest as I
+from gaugeflow.operators import integrity as G
 from gaugeflow.operators import rules as R
+from gaugeflow.operators import second_format as SF
 from gaugeflow.operators import state as S
-from gaugeflow.sources.store import TableStore
+from gaugeflow.sources.store import ANNOUNCEMENTS, TableStore
 
 INGEST_OUTPUTS = ("readings", "logs", "rejects", "gateways", "sensors")
 
@@ -108,6 +110,49 @@ def ingested_store(spark: SparkSession, root: str, store_root: str) -> TableStor
     return store
 
 
+def ingest_second_format(store: TableStore, raw: DataFrame, batch: int) -> DataFrame:
+    """Add the readings and logs of second-format messages to the store and register their devices; returns them.
+
+    The batch has a number of its own, greater than that of the main ingest of these messages. Running it again
+    replaces its rows, and rows that an earlier batch stored are not added again.
+    """
+    found = store.stage(SF.decode(raw), batch)
+
+    def new(name: str, rows: DataFrame, arrival: str) -> DataFrame:
+        dated = rows.withColumn("arrival_date", F.to_date(arrival))
+        return dated.join(store.stored_before(name, batch), ["arrival_date", "id"], "left_anti")
+
+    readings = SF.readings(found)
+    announced = store.spark.createDataFrame([], ANNOUNCEMENTS)
+    sensors = C.merge_sensors(store.read_dim("sensors", before=batch), announced, readings)
+    gateways = C.merge_gateways(store.read_dim("gateways", before=batch), SF.gateway_candidates(found))
+    run_concurrently([
+        lambda: store.write_fact("readings", new("readings", readings, "created_at"), batch, "created_at"),
+        lambda: store.write_fact("logs", new("logs", SF.logs(found), "arrival"), batch, "arrival"),
+        lambda: store.write_dim("sensors", sensors, batch),
+        lambda: store.write_dim("gateways", gateways, batch),
+    ])
+    return found
+
+
+def migrate(store: TableStore, tables: dict[str, DataFrame], run: int = 1) -> DataFrame:
+    """Move tables into ``store`` under its declared keys; returns the refused rows: table_name, row_id, fk_column.
+
+    A row is refused if one of its keys has no parent that was itself loaded. One write sends each row of a
+    table to its loaded or its refused part, and the next tables are compared with what was loaded.
+    """
+    loaded, refused = {}, None
+    for name, keys in G.ENFORCED_KEYS.items():
+        judged = G.with_failing_key(tables[name], {key: loaded[parent] for key, parent in keys})
+        judged = judged.withColumn("part", F.when(F.col("fk_column").isNull(), F.lit("loaded")).otherwise(F.lit("refused")))
+        store.write_run(name, judged, run, "part")
+        written = store.read_run(name, run, judged.schema)
+        loaded[name] = written.filter("part = 'loaded'").drop("part", "fk_column")
+        rows = written.filter("part = 'refused'").select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"), "fk_column")
+        refused = rows if refused is None else refused.unionByName(rows)
+    return refused
+
+
 def import_devices(store: TableStore, gateways: DataFrame, sensors: DataFrame, namespace: str, version: int) -> DataFrame:
     """Add supplied devices without ids to the stored catalog; returns them with the ids they have there.
 

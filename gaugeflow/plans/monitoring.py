@@ -13,6 +13,7 @@ from gaugeflow.operators import forecast as FC
 from gaugeflow.operators import measurements as ME
 from gaugeflow.operators import monitoring as M
 from gaugeflow.operators import state as S
+from gaugeflow.operators import type_inference as TI
 from gaugeflow.plans import jobs
 from gaugeflow.session import fresh_folder
 from gaugeflow.sources.store import TableStore
@@ -37,6 +38,11 @@ def measurement_history(spark: SparkSession, root: str) -> DataFrame:
     return store.read_run("measurements", 1).filter("part = 'history'").drop("part", "reason")
 
 
+def infer_sensor_types(spark: SparkSession, root: str) -> DataFrame:
+    """The type that each sensor's values suggest, beside its stored one."""
+    return TI.infer_types(*(read_table(spark, root, t) for t in ("readings", "sensors", "sensor_types")))
+
+
 def reading_forecast(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
     """Predict the alert types' readings of the last ``days`` days from all earlier ones; the model is stored."""
     readings, sensors = _rs(spark, root)

@@ -56,6 +56,8 @@ ORACLES: dict[str, str] = {
     "suspect_device_clocks": monitoring.SUSPECT_DEVICE_CLOCKS_SQL,
     "duplicate_landings": ingest.DUPLICATE_LANDINGS_SQL,
     "out_of_order_landings": ingest.OUT_OF_ORDER_LANDINGS_SQL,
+    "preview_rule_requests": alerting.PREVIEW_RULE_REQUESTS_SQL,
+    "missed_alerts": alerting.MISSED_ALERTS_SQL,
     "flapping_rules": alerting.FLAPPING_RULES_SQL,
     "reservoir_levels_daily": monitoring.RESERVOIR_LEVELS_DAILY_SQL,
 }

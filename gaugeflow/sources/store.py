@@ -175,8 +175,18 @@ class TableStore:
         out = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (out.partitionBy(*by) if by else out).parquet(f"{self.path(name)}/run={run}")
 
-    def read_run(self, name: str, run: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(name)}/run={run}")
+    def read_run(self, name: str, run: int, schema: T.StructType | None = None) -> DataFrame:
+        """What a run wrote; with ``schema`` also if that was nothing."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.path(name)}/run={run}")
+
+    def stored_before(self, name: str, batch: int) -> DataFrame:
+        """(id, arrival_date) of the rows that earlier batches added to a fact table with ids."""
+        if not self.exists(self.path(name)):
+            return self.spark.createDataFrame([], "id long, arrival_date date")
+        full = T.StructType(list(FACT_SCHEMAS[name].fields) + PARTITION_FIELDS)
+        rows = self.spark.read.schema(full).option("basePath", self.path(name)).parquet(self.path(name))
+        return rows.filter(F.col("batch") < batch).select("id", "arrival_date")
 
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
