@@ -2,7 +2,7 @@
 
 The symbols of a word form a doubly linked list, and every adjacent pair that can merge waits in a
 priority queue of merge ranks. The lowest rank merges first; entries whose symbols have meanwhile
-merged otherwise are stale and skipped. Words repeat, so each worker remembers those it has encoded.
+merged otherwise are stale and skipped.
 
 Tokenizer files are of the ``tokenizers`` library's JSON format, with the steps of
 ``word_bpe_49k.json``: canonical composition, lower case, a split into letter runs, single digits and
@@ -15,6 +15,7 @@ import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import zip_longest
 from unicodedata import normalize
 
 import numpy as np
@@ -22,10 +23,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-#: Words remembered by each worker, the first ones it meets, and the longest worth remembering, in bytes.
-REMEMBERED, REMEMBERED_BYTES = 600_000, 60
+from gaugeflow.llm.word_ids import WordEncoder
+
 #: Bytes of ids or decoded text in a batch that goes back to Spark.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 2_000_000
 #: The pieces of a lower-case word.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+").findall
 
@@ -46,27 +47,17 @@ ID_BITS, PLACE_BITS, GONE = 24, 40, -1
 PLACES = (1 << PLACE_BITS) - 1
 
 
-class Words(dict):
-    """The ids of white-space separated words, as little-endian 32-bit integers; filled when asked."""
-
-    def __init__(self, encode) -> None:
-        self.encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encode(word.decode()), "<u4").tobytes()
-        if len(word) <= REMEMBERED_BYTES and len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
-
-
-class Bpe:
+class Bpe(WordEncoder):
     """Encoder and decoder for one tokenizer file, given as its JSON text."""
 
+    together = 500_000
+
     def __init__(self, tokenizer: str) -> None:
         spec = json.loads(tokenizer)
         vocab, model = spec["model"]["vocab"], spec["model"]
         self.end = model.get("end_of_word_suffix") or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        super().__init__(self.special)
         self.tokens = {i: t.encode() for t, i in [*vocab.items(), *self.special.items()]}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         # Two ids in one integer, and ranks above the place in a word, keep the merge loop short.
@@ -76,8 +67,6 @@ class Bpe:
         letters = byte_letters()
         self.inner, self.final = [vocab[c] for c in letters], [vocab[c + self.end] for c in letters]
         self.around = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, list[int]] = {}
-        self.words = Words(self.word_ids)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece of a word."""
@@ -104,24 +93,19 @@ class Bpe:
                 heappush(queue, r | h)
         return [s for s in symbols if s >= 0]
 
-    def word_ids(self, word: str) -> list[int]:
-        """The ids of a word without white space of the ASCII range."""
-        ids: list[int] = []
-        for piece in PIECES(lower_case(word)):
-            found = self.known.get(piece)
-            if found is None:
-                found = self.merge(piece.encode())
-                if len(piece) <= REMEMBERED_BYTES and len(self.known) < REMEMBERED:
-                    self.known[piece] = found
-            ids += found
-        return ids
+    def word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word without white space of the ASCII range."""
+        return [np.array([i for piece in PIECES(lower_case(w.decode())) for i in self.merge(piece.encode())], "<u4").tobytes() for w in words]
+
+    def marked_ids(self, text: bytes) -> bytes:
+        texts = self.around.split(text.decode())
+        between = self.plain_ids([t.encode() for t in texts[::2]])
+        marks = [np.array([self.special[t]], "<u4").tobytes() for t in texts[1::2]]
+        return b"".join(ids for pair in zip_longest(between, marks, fillvalue=b"") for ids in pair)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian 32-bit integers."""
-        if self.around and b"<|" in text:
-            parts = self.around.split(text.decode())
-            return b"".join(np.array([self.special[p]], "<u4").tobytes() if k % 2 else b"".join(map(self.words.__getitem__, p.encode().split())) for k, p in enumerate(parts))
-        return b"".join(map(self.words.__getitem__, text.split()))
+        return next(self.encode_all([text]))
 
     def decode(self, ids: bytes) -> bytes:
         """The vocabulary strings of the ids, joined by spaces as for a tokenizer without a decoder."""
@@ -158,7 +142,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     With ``decoded``, also the text that the ids decode to, found in the same pass. Null and empty texts
     have no ids. Texts are encoded whole. Repeated rows stay repeated.
     """
-    return _run(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")), tokenizer_file, Bpe.encode, decoded)
+    return _run(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")), tokenizer_file, Bpe.encode_all, decoded)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -166,14 +150,14 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return _run(encoded.select("doc_id", "ids"), tokenizer_file, lambda _, ids: ids, True)
 
 
-def _run(rows: DataFrame, tokenizer_file: str, to_ids: Callable[[Bpe, bytes], bytes], decoded: bool) -> DataFrame:
+def _run(rows: DataFrame, tokenizer_file: str, to_ids: Callable[[Bpe, Iterator[bytes]], Iterator[bytes]], decoded: bool) -> DataFrame:
     tokenizer = rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     fields = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.binary())]
     schema = pa.schema(fields if decoded else fields[:3])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(tokenizer.value)
-        ids = ((i.as_py(), to_ids(bpe, x.as_py() or b"")) for b in batches for i, x in zip(b.column(0), b.column(1)))
+        ids = (row for b in batches for row in zip(b.column(0).to_pylist(), to_ids(bpe, (x.as_py() or b"" for x in b.column(1)))))
         return in_batches(((i, len(x) // 4, x, *([bpe.decode(x)] if decoded else ())) for i, x in ids), schema, len(schema) - 1)
 
     found = rows.mapInArrow(run, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * decoded)

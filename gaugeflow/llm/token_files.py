@@ -18,7 +18,6 @@ A file is Parquet with one row per block:
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,16 +29,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.bpe import PIECES, REMEMBERED, REMEMBERED_BYTES, lower_case, read_tokenizer
+from gaugeflow.llm.bpe import PIECES, lower_case, read_tokenizer
+from gaugeflow.llm.word_ids import WordEncoder
 
 BLOCK_TOKENS = 1_000_000
 #: Passes over a block, new symbols per pass, and how often a pair must occur to become one.
 PASSES, RULES_PER_PASS, LEAST_COUNT = 6, 4096, 24
 #: Counters of pairs by hash, a power of two.
 SLOTS = 1 << 20
-#: Texts encoded together, and the signs between the last letter of a word and white space.
-TOGETHER = 200
-LAST_SIGNS = re.compile(rb"(?<=[a-z])([.,!?;:]+)(?![^\x20\x09-\x0D])")
 BLOCK_SCHEMA = "part int, block int, tokens long, doc_ids array<long>, n_tokens array<int>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
 
 
@@ -106,7 +103,7 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols.astype("<u4")
 
 
-class LibraryEncoder:
+class LibraryEncoder(WordEncoder):
     """Ids of whole texts by the tokenizers library, which is asked for words not met before, many at a time.
 
     The tokenizer must lower-case texts, split them at white space and between letters and signs, and mark the
@@ -119,8 +116,7 @@ class LibraryEncoder:
         suffix, vocab = json.loads(tokenizer)["model"]["end_of_word_suffix"], self.library.get_vocab()
         self.ends_piece = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_piece[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
-        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
+        super().__init__(t.content for t in self.library.get_added_tokens_decoder().values())
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -139,20 +135,8 @@ class LibraryEncoder:
         raw, cuts = ids.tobytes(), (4 * ends[last]).tolist()
         return [raw[a:b] for a, b in pairwise(cuts)]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of UTF-8 texts as little-endian 32-bit integers."""
-        # Without capitals and signs at their end, far fewer words are different.
-        split = [None if any(s in t for s in self.special) else LAST_SIGNS.sub(rb" \1", t.lower()).split() for t in texts]
-        new = list(set().union(*(w for w in split if w)).difference(self.known))
-        found = dict(zip(new, self.word_ids(new))) if new else {}
-        if len(self.known) < REMEMBERED:
-            self.known.update((w, i) for w, i in found.items() if len(w) <= REMEMBERED_BYTES)
-        known = self.known
-        if found.keys() <= known.keys():
-            joined = (words and b"".join(map(known.__getitem__, words)) for words in split)
-        else:
-            joined = (words and b"".join([found[w] if w in found else known[w] for w in words]) for words in split)
-        return [self.ids(t.decode()).tobytes() if ids is None else ids or b"" for t, ids in zip(texts, joined)]
+    def marked_ids(self, text: bytes) -> bytes:
+        return self.ids(text.decode()).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -181,13 +165,11 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 1, id
                 "symbols": symbols.tobytes(), "rules": rules.tobytes(), "lengths": lengths.tobytes()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = library_encoder(tokenizer.value).encode
+        encode = library_encoder(tokenizer.value).encode_all
         end, part, number = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
         for batch in batches:
-            parts = (batch.slice(k, TOGETHER) for k in range(0, batch.num_rows, TOGETHER))
-            encoded = (x for p in parts for x in zip(p.column(0).to_pylist(), encode([t.as_py() or b"" for t in p.column(1)])))
-            for doc_id, ids in encoded:
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(t.as_py() or b"" for t in batch.column(1))):
                 doc_ids.append(doc_id), texts.append(ids + end)
                 size += len(ids) // 4 + 1
                 if size >= BLOCK_TOKENS:
