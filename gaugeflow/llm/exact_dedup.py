@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from gaugeflow.session import fresh_folder, remove_folder
 MAX_DEPTH = 16
 #: Texts of a bucket, about, unless the directory is at its full depth.
 BUCKET_TEXTS = 4096
+#: Distinct texts in a batch that goes back to Spark.
+BATCH_TEXTS = 1000
 ENTRY_SCHEMA = "bucket int, key long, text_sha256 string, keep_id long, group_size long"
 
 
@@ -48,9 +51,11 @@ def gathered(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str
             found: dict[bytes, list[int | None]] = {}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found.setdefault(normalised(text.as_py()), []).append(doc_id)
-            keys = np.array([xxhash.xxh64_intdigest(t) >> (64 - hash_bits) << (64 - hash_bits) for t in found], np.uint64)
-            columns = [pa.array(keys.view(np.int64)), pa.array(list(found), pa.binary()), pa.array([hashlib.sha256(t).hexdigest() for t in found], pa.string()), pa.array(list(found.values()), pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "body", "text_sha256", "ids"])
+            for some in batched(found.items(), BATCH_TEXTS):
+                bodies, ids = zip(*some)
+                keys = np.array([xxhash.xxh64_intdigest(t) >> (64 - hash_bits) << (64 - hash_bits) for t in bodies], np.uint64)
+                columns = [pa.array(keys.view(np.int64)), pa.array(bodies, pa.binary()), pa.array([hashlib.sha256(t).hexdigest() for t in bodies], pa.string()), pa.array(ids, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "body", "text_sha256", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
     rows.mapInArrow(combine, "key long, body binary, text_sha256 string, ids array<long>").write.parquet(folder)
