@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from gaugeflow.llm.bpe import PIECES, lower_case, read_tokenizer
 from gaugeflow.llm.word_ids import WordEncoder
@@ -35,50 +36,62 @@ from gaugeflow.llm.word_ids import WordEncoder
 BLOCK_TOKENS = 1_000_000
 #: Passes over a block, new symbols per pass, and how often a pair must occur to become one.
 PASSES, RULES_PER_PASS, LEAST_COUNT = 6, 4096, 24
-#: Counters of pairs by hash, a power of two.
+#: Slots for frequent pairs by hash, a power of two.
 SLOTS = 1 << 20
 BLOCK_SCHEMA = "part int, block int, tokens long, doc_ids array<long>, n_tokens array<int>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
 
 
 def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return ((left * 0x9E3779B1) ^ right) & (SLOTS - 1)
+    return ((left * np.uint32(0x9E3779B1)) ^ right) & np.uint32(SLOTS - 1)
 
 
-def _kept_pairs(left: np.ndarray, right: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent pairs as codes, and for each place its pair's position among them or -1."""
-    slot = _slots(left, right)
-    often = (np.bincount(slot, minlength=SLOTS) >= LEAST_COUNT)[slot] & (left != end_id) & (right != end_id)
-    codes = (left << 32) | right
-    ordered = np.sort(codes[often])
-    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+def _frequent_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent pairs as codes, most frequent first, and for each place its pair's position among them.
+
+    Places of other pairs have -1, or ``len(pairs)`` where the pair may be frequent too.
+    """
+    codes = (left.astype(np.int64) << 32) | right
+    ordered = np.sort(codes)
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
     counts = np.diff(first, append=len(ordered))
-    best = np.argsort(-counts, kind="stable")[:RULES_PER_PASS]
-    pairs = ordered[first[best[counts[best] >= LEAST_COUNT]]]
+    often = np.flatnonzero(counts >= LEAST_COUNT)
+    pairs = ordered[first[often[np.argsort(-counts[often], kind="stable")]]]
     # Places find their pair through its slot; of pairs that share one, the most frequent stays for this pass.
-    taken, kept = np.unique(_slots(pairs >> 32, pairs & 0xFFFFFFFF), return_index=True)
-    pairs, number = pairs[kept], np.full(SLOTS, -1)
-    number[taken] = np.arange(len(taken))
-    place = number[slot]
-    return pairs, np.where(often & (np.append(pairs, -1)[place] == codes), place, -1)
+    slots = _slots((pairs >> 32).astype(np.uint32), pairs.astype(np.uint32))
+    kept = np.sort(np.unique(slots, return_index=True)[1])
+    pairs, number = pairs[kept], np.full(SLOTS, -1, np.int32)
+    number[slots[kept]] = np.arange(len(pairs))
+    place = number[_slots(left, right)]
+    return pairs, np.where((np.append(pairs, -1)[place] == codes) | (place < 0), place, np.int32(len(pairs)))
 
 
 def compress(ids: np.ndarray, end_id: int, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """(symbols, rules) of a block; rules has two symbols for each new one, from ``first_rule`` on."""
-    symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
+    symbols, rules = ids.astype(np.uint32), np.empty((0, 2), np.int64)
+    # Only at these places a pair may be frequent: rare pairs stay rare, so after a pass they are few.
+    open_ = np.ones(len(symbols), bool)
     for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
-        pairs, place = _kept_pairs(symbols[:-1], symbols[1:], end_id)
+        inner = symbols != end_id
+        at = np.flatnonzero(open_[:-1] & inner[:-1] & inner[1:])
+        pairs, place = _frequent_pairs(symbols[at], symbols[at + 1])
         if not len(pairs):
             break
+        pairs = pairs[:RULES_PER_PASS]
+        open_[:] = False
+        open_[at[np.flatnonzero(place >= 0)]] = True
+        new = np.flatnonzero((place >= 0) & (place < len(pairs)))
+        at, place = at[new], place[new]
         # Where pairs overlap, every other one is replaced, from the left.
-        taken = place >= 0
-        here = np.arange(len(taken))
-        run_start = np.maximum.accumulate(np.where(taken & ~np.concatenate([[False], taken[:-1]]), here, 0))
-        taken &= (here - run_start) % 2 == 0
-        at = np.flatnonzero(taken)
-        symbols[at] = first_rule + len(rules) + place[at]
-        symbols = np.delete(symbols, at + 1)
+        here = np.arange(len(at))
+        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, here, 0))
+        taken = np.flatnonzero(((here - run_start) & 1) == 0)
+        at = at[taken]
+        symbols[at] = first_rule + len(rules) + place[taken]
+        open_[at - 1] = True
+        stays = np.ones(len(symbols), bool)
+        stays[at + 1] = False
+        stays = np.flatnonzero(stays)
+        symbols, open_ = symbols[stays], open_[stays]
         rules = np.concatenate([rules, np.stack([pairs >> 32, pairs & 0xFFFFFFFF], axis=1)])
     return symbols.astype("<u4"), rules.astype("<u4")
 
@@ -110,28 +123,50 @@ class LibraryEncoder(WordEncoder):
     end of each piece of a word, as ``word_bpe_49k.json`` does.
     """
 
+    together, remembered = 4_000_000, 800_000
+
     def __init__(self, tokenizer: str) -> None:
         self.library = Tokenizer.from_str(tokenizer)
         self.library.no_truncation(), self.library.no_padding()
         suffix, vocab = json.loads(tokenizer)["model"]["end_of_word_suffix"], self.library.get_vocab()
         self.ends_piece = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_piece[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        # The same model without the steps that leave the letters a to z as they are.
+        self.letters = Tokenizer(self.library.model)
+        self.letters.pre_tokenizer = WhitespaceSplit()
         super().__init__(t.content for t in self.library.get_added_tokens_decoder().values())
 
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def piece_ends(self, ids: np.ndarray) -> np.ndarray:
+        """Where the pieces of words start and end among the ids."""
+        return np.concatenate([[0], np.flatnonzero(self.ends_piece[ids]) + 1])
+
     def word_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, found in one call and divided where the words' pieces end."""
+        """The ids of each word, found in one call for those of letters a to z and one for the others."""
+        plain = [w.isalpha() for w in words]  # of bytes: only A to Z and a to z
+        letters = iter(self.letter_ids([w for w, p in zip(words, plain) if p]))
+        others = iter(self.other_ids([w for w, p in zip(words, plain) if not p]))
+        return [next(letters if p else others) for p in plain]
+
+    def letter_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words of letters a to z, each of which is one piece."""
+        ids = np.array(self.letters.encode_batch_fast([b" ".join(words).lower().decode()], add_special_tokens=False)[0].ids, "<u4")
+        raw, cuts = ids.tobytes(), (4 * self.piece_ends(ids)).tolist()
+        return [raw[a:b] for a, b in pairwise(cuts)]
+
+    def other_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of any words, divided where the words' pieces end."""
         texts = [w.decode() for w in words]
         ids = self.ids(" ".join(texts))
         if len(words) == 1:
             return [ids.tobytes()]
-        ends = np.concatenate([[0], np.flatnonzero(self.ends_piece[ids]) + 1])
-        last = np.cumsum([0, *(1 if t.isascii() and t.isalpha() else len(PIECES(lower_case(t))) for t in texts)])
+        ends = self.piece_ends(ids)
+        last = np.cumsum([0, *(len(PIECES(lower_case(t))) for t in texts)])
         if last[-1] != len(ends) - 1:  # the library sees some rare letter in another way
             half = len(words) // 2
-            return self.word_ids(words[:half]) + self.word_ids(words[half:])
+            return self.other_ids(words[:half]) + self.other_ids(words[half:])
         raw, cuts = ids.tobytes(), (4 * ends[last]).tolist()
         return [raw[a:b] for a, b in pairwise(cuts)]
 

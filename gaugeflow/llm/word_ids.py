@@ -11,8 +11,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Words remembered by each worker, the first ones it meets, and the longest worth remembering, in bytes.
-REMEMBERED, REMEMBERED_BYTES = 200_000, 60
+#: The longest word worth remembering, in bytes.
+REMEMBERED_BYTES = 60
 
 SPACE, LETTER, SIGN, OTHER = range(4)
 #: The kind of each byte. An apostrophe may belong to the letters after it, so it is no plain sign.
@@ -59,6 +59,8 @@ class WordEncoder:
 
     #: Bytes of text whose words are looked up together.
     together = 2_000_000
+    #: Words remembered by each worker, the first ones it meets.
+    remembered = 200_000
 
     def __init__(self, special: Iterable[str]) -> None:
         self.marks = [s.lower().encode() for s in special]
@@ -77,13 +79,13 @@ class WordEncoder:
         if len(texts) == 1 and len(texts[0]) > 2 * self.together:
             return [b"".join(self.plain_ids([part])[0] for part in parts(texts[0], self.together))]
         words, bounds = split(texts)
-        different = words.dictionary.to_pylist()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.known.get, different))
         new = [k for k, ids in enumerate(found) if ids is None]
         if new:
             for k, ids in zip(new, self.word_ids([different[k] for k in new])):
                 found[k] = ids
-                if len(self.known) < REMEMBERED and len(different[k]) <= REMEMBERED_BYTES:
+                if len(self.known) < self.remembered and len(different[k]) <= REMEMBERED_BYTES:
                     self.known[different[k]] = ids
         placed = pa.array(found, pa.large_binary()).take(words.indices)
         if not len(placed):

@@ -34,6 +34,18 @@ def test_grammar_round_trip_and_single_documents(monkeypatch):
         assert [len(tf.expand(np.array([1000 + k]), rules, 1000)) for k in range(len(rules))] == lengths.tolist()
 
 
+def test_later_passes_look_only_where_a_pair_may_be_frequent(monkeypatch):
+    looked, find = [], tf._frequent_pairs
+    monkeypatch.setattr(tf, "_frequent_pairs", lambda left, right: looked.append(len(left)) or find(left, right))
+    rng = np.random.default_rng(5)
+    # One phrase that comes back among ids that hardly ever meet twice.
+    ids = np.concatenate([np.append(rng.integers(10, 40_000, 400), [2, 3, 4, 5]) for _ in range(100)])
+    symbols, rules = tf.compress(ids, 1, 50_000)
+    assert tf.expand(symbols, rules, 50_000).tolist() == ids.tolist()
+    assert len(symbols) == len(ids) - 300
+    assert looked[0] == len(ids) - 1 and max(looked[1:]) < 1000
+
+
 def test_one_document_of_a_block(spark, tokenizer_file, stored_docs):
     folder = fresh_folder(spark, "token-files")
     tf.write(stored_docs, folder, tokenizer_file)

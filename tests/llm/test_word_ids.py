@@ -26,6 +26,16 @@ def test_same_ids_as_one_text_at_a_time_by_the_library(tokenizer_file, encoder,
             assert np.frombuffer(ids, "<u4").tolist() == right, repr(text)
 
 
+def test_words_of_letters_skip_the_steps_that_leave_them_alone(tokenizer_file, monkeypatch):
+    encoder, whole = LibraryEncoder(read_tokenizer(tokenizer_file)), []
+    ids = encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda text: whole.append(text) or ids(text))
+    text = "The rain IN Spain, it's été 42 zzyzx"
+    right = encoder.library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(next(encoder.encode_all([text.encode()])), "<u4").tolist() == right
+    assert sorted(" ".join(whole).split()) == sorted([",", "it's", "été", "42"])
+
+
 def test_memory_does_not_grow_with_the_number_of_different_words(tokenizer_file):
     encoder, rng = Bpe(read_tokenizer(tokenizer_file)), random.Random(4)
     encoder.merge = lambda piece: [1] * 5  # only what is remembered counts here
